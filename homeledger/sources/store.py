@@ -39,14 +39,21 @@ def published(spark: SparkSession, folder: str) -> dict[str, DataFrame] | None:
     return {n: spark.read.parquet(f"{folder}/attempts/{attempt}/{n}") for n in names}
 
 
-def publish(spark: SparkSession, folder: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write all ``tables`` under ``folder`` and commit them together; reuse a committed run."""
+def publish(spark: SparkSession, folder: str, tables: dict[str, DataFrame],
+            partition_by: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
+    """Write all ``tables`` under ``folder`` and commit them together; reuse a committed run.
+
+    ``partition_by`` names, per table, columns to split its files by.
+    """
     done = published(spark, folder)
     if done is not None:
         return done
     attempt = uuid.uuid4().hex
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{folder}/attempts/{attempt}/{name}")
+        writer = df.write.mode("errorifexists")
+        if partition_by and partition_by.get(name):
+            writer = writer.partitionBy(*partition_by[name])
+        writer.parquet(f"{folder}/attempts/{attempt}/{name}")
     rows = [(attempt, name) for name in tables]
     marker = spark.createDataFrame(rows, "attempt string, table_name string").coalesce(1)
     marker.write.mode("append").parquet(f"{folder}/{MANIFEST}")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schema import SCHEMAS
@@ -67,6 +68,15 @@ class Tables(Mapping):
         except KeyError as exc:
             raise AttributeError(name) from exc
 
+    def __contains__(self, name: object) -> bool:
+        if name in self._frames:
+            return True
+        try:
+            self[name]
+        except (KeyError, AnalysisException):
+            return False
+        return True
+
     def __iter__(self):
         names = set(self._frames)
         if self.folder is not None:
