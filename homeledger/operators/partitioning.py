@@ -1,0 +1,36 @@
+"""Spreading inputs that arrive in too few partitions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has fewer partitions than cores.
+
+    A small table stored as one file with one row group is scanned by a single
+    task; before costly per-row work (splitting texts into pieces, exploding
+    pair blocks) it is worth one shuffle to use every core.  Inputs that already
+    have enough partitions, as any large table does, are left untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+# Largest row count a side may have to be broadcast to every task.
+BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast after counting it; beyond ``max_rows`` it stays a shuffle join side.
+
+    Used for sides whose size is bounded in practice but not by a promise (one row
+    per neighborhood name, say): the count is the check, and the shuffle join is
+    the way beyond it.
+    """
+    from pyspark.sql import functions as F
+
+    df = df.checkpoint()
+    return F.broadcast(df) if df.count() <= max_rows else df

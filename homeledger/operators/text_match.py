@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .partitioning import broadcast_if_small, spread
 from .ranking import first_per_group
 
 GRAM = 4
@@ -44,13 +45,13 @@ def _pattern_keys(p: DataFrame) -> DataFrame:
 
 
 def _text_pieces(texts: DataFrame, lengths: list[int]) -> DataFrame:
-    """Distinct pieces of each text for every key length in use."""
+    """Distinct pieces (_tid, _key) of each text for every key length in use."""
     frames = []
     for n in lengths:
         pieces = F.array_distinct(F.transform(
             F.sequence(F.lit(1), F.greatest(F.length("_t") - n + 1, F.lit(1))),
             lambda i: F.substring(F.col("_t"), i, n)))
-        frames.append(texts.where(F.length("_t") >= n).select("_tid", "_t", F.explode(pieces).alias("_key")))
+        frames.append(texts.where(F.length("_t") >= n).select("_tid", F.explode(pieces).alias("_key")))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -58,21 +59,26 @@ def _text_pieces(texts: DataFrame, lengths: list[int]) -> DataFrame:
 
 
 def _confirm(wildcards: bool):
+    """The full test on a candidate; names without a wildcard use a plain substring test."""
+    plain = F.contains(F.col("_t"), F.col("_p"))
     if wildcards:
-        return F.expr("_t LIKE concat('%', _p, '%')")
-    return F.contains(F.col("_t"), F.col("_p"))
+        wild = F.col("_p").contains("%") | F.col("_p").contains("_")
+        return F.when(wild, F.expr("_t LIKE concat('%', _p, '%')")).otherwise(plain)
+    return plain
 
 
 def _keyed_matches(t: DataFrame, p: DataFrame, wildcards: bool) -> DataFrame:
     """(_tid, _p) for patterns with at least one literal character."""
-    keys = _pattern_keys(p)
+    keys = broadcast_if_small(_pattern_keys(p))
     lengths = sorted({GRAM} | {r["_klen"] for r in keys.select("_klen").distinct().collect()})
-    cands = _text_pieces(t, lengths).join(keys.drop("_klen"), "_key")
-    return cands.where(_confirm(wildcards)).select("_tid", "_p")
+    # Pieces carry only the text id; candidates (a few per text) fetch the text back by id.
+    cands = _text_pieces(t, lengths).join(keys.drop("_klen"), "_key").select("_tid", "_p").distinct()
+    return cands.join(t, "_tid").where(_confirm(wildcards)).select("_tid", "_p")
 
 
 def _texts(texts: DataFrame, tid: str, text: str) -> DataFrame:
-    return texts.where(F.col(text).isNotNull()).select(F.col(tid).alias("_tid"), F.lower(F.col(text)).alias("_t"))
+    t = texts.where(F.col(text).isNotNull()).select(F.col(tid).alias("_tid"), F.lower(F.col(text)).alias("_t"))
+    return spread(t)
 
 
 def min_matching_id(texts: DataFrame, tid: str, text: str, patterns: DataFrame, pid: str, pat: str,
