@@ -21,7 +21,7 @@ from ..operators.numbering import global_positions
 from ..operators.ranking import first_per_group
 from ..schema import AVAILABLE, DEFAULT_INTEREST_RATE, DEFAULT_TERM_YEARS, LOAN_TO_PRICE, SCHEMAS, SOLD
 from ..session import job_folder
-from ..sources.store import publish
+from ..sources.store import publish, published
 from ..sources.tables import Tables, open_tables
 from .addresses import detected_neighborhoods
 from .mutations import max_id
@@ -122,9 +122,13 @@ def process_sale_requests(db: Tables, folder: str | None = None) -> DataFrame:
     Returns one verdict row per request.  With ``folder`` the four changed tables and the
     verdicts are published together.
     """
+    if folder is not None and (done := published(db["homes"].sparkSession, folder)) is not None:
+        return done["verdicts"]
     judged = judge_sales(db)
     if folder is None:
         return judged.select(*VERDICT_COLUMNS)
+    # Materialized once: the verdicts feed five written tables.
+    judged = judged.checkpoint()
     tables = sale_changes(db, judged)
     tables["verdicts"] = judged.select(*VERDICT_COLUMNS)
     return publish(db["homes"].sparkSession, folder, tables)["verdicts"]
@@ -155,7 +159,6 @@ def sale_audit_log(db: Tables, folder: str | None = None) -> DataFrame:
     """The audit rows the request feed's accepted sales write (the audit starting from ``db``'s)."""
     if folder is not None:
         process_sale_requests(db, folder)
-        from ..sources.store import published
         audit = published(db["homes"].sparkSession, folder)["transaction_audit"]
         return audit.join(_audit_table(db).select("id"), "id", "left_anti")
     judged = judge_sales(db)
@@ -201,6 +204,8 @@ def apply_request_batch(db: Tables, batch_day: dt.date = dt.date(2025, 6, 15), o
         raise ValueError("on_error must be 'abort' or 'reject'")
     req = requests_of(db, "sale").where(F.to_date("submitted_at") == F.lit(batch_day))
     judged = judge_sales(db, req)
+    if folder is not None:
+        judged = judged.checkpoint()
     summary = judged.agg(F.count(F.lit(1)).alias("n_requests"), F.count_if(~F.col("accepted")).alias("n_rejected"))
     committed = F.lit(on_error == "reject") | (F.col("n_rejected") == 0)
     result = summary.select(
@@ -272,9 +277,12 @@ def process_new_home_requests(db: Tables, folder: str | None = None) -> DataFram
     Without a given neighborhood the smallest id of a neighborhood named in the
     address is used (as in the neighborhood backfill), else it stays null.
     """
+    if folder is not None and (done := published(db["homes"].sparkSession, folder)) is not None:
+        return done["verdicts"]
     judged = judge_new_homes(db)
     if folder is None:
         return judged.select(*NEW_HOME_COLUMNS)
+    judged = judged.checkpoint()
     acc = judged.where(F.col("accepted"))
     homes = acc.select(*db["homes"].columns)
     listings = acc.select("listing_id", "property_id", "listing_date", F.lit(AVAILABLE).alias("status"))
@@ -336,9 +344,12 @@ RELIST_COLUMNS = ["request_id", "accepted", "reason", "listing_id", "listing_dat
 
 def process_relist_requests(db: Tables, folder: str | None = None) -> DataFrame:
     """Put homes back on the market, refusing a second active listing for the same home."""
+    if folder is not None and (done := published(db["homes"].sparkSession, folder)) is not None:
+        return done["verdicts"]
     judged = judge_relists(db)
     if folder is None:
         return judged.select(*RELIST_COLUMNS)
+    judged = judged.checkpoint()
     new = judged.where(F.col("accepted")).select("listing_id", "property_id", "listing_date",
                                                   F.lit(AVAILABLE).alias("status"))
     tables = {"listings": db["listings"].unionByName(new), "verdicts": judged.select(*RELIST_COLUMNS)}
@@ -466,9 +477,12 @@ def process_agent_handovers(db: Tables, folder: str | None = None) -> DataFrame:
 
     With ``folder`` the updated homes and agents tables are published with the verdicts.
     """
+    if folder is not None and (done := published(db["homes"].sparkSession, folder)) is not None:
+        return done["verdicts"]
     verdicts, moves, deleted = judge_handovers(db)
     if folder is None:
         return verdicts
+    verdicts, moves = verdicts.checkpoint(), moves.checkpoint()
     homes = db["homes"]
     has_move = moves.select(F.col("origin").alias("agent_id"), F.lit(True).alias("_m"), "final_agent")
     new_homes = homes.join(has_move, "agent_id", "left").withColumn(
