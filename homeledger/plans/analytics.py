@@ -248,8 +248,8 @@ def _homes_with_available(db: Tables) -> DataFrame:
 def idle_agents(db: Tables) -> DataFrame:
     """Agents with no home, or with at least one home lacking an available listing.
 
-    This is the statement as written, not as described: an agent with one listed
-    and one unlisted home is included.  One aggregate per agent decides it.
+    An agent with one listed and one unlisted home is included (``idle_agents_strict``
+    is the stricter reading).  One aggregate per agent decides it.
     """
     listed = _homes_with_available(db).withColumn("_listed", F.lit(True))
     homes = db["homes"].where(F.col("agent_id").isNotNull()).select("agent_id", "property_id")

@@ -67,7 +67,7 @@ def home_price_model(db: Tables, model_path: str | None = None) -> DataFrame:
     if model is None:
         model = train_price_model(db)
         if model_path is not None:
-            model.write().overwrite().save(model_path)
+            model.write().save(model_path)
     scored = model.transform(price_features(db["homes"]))
     return scored.select("property_id", F.exp("prediction").alias("predicted_price"))
 
@@ -135,7 +135,7 @@ def sale_likelihood_model(db: Tables, as_of: dt.date = AS_OF, model_path: str |
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01)])
         model = pipe.fit(train)
         if model_path is not None:
-            model.write().overwrite().save(model_path)
+            model.write().save(model_path)
     open_now = feats.where(F.col("status") == AVAILABLE)
     scored = model.transform(open_now)
     return scored.select("listing_id", "property_id",

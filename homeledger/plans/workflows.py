@@ -1,6 +1,6 @@
 """Request workflows: sales, new homes, relists and agent handovers from the desk feed.
 
-Each call of the original procedures becomes one row of ``desk_requests``.
+Each request from the agents' desk is one row of ``desk_requests``.
 A workflow judges all requests of its kind at once, rejects the invalid ones
 with a reason, assigns new ids in request order without gaps (global
 positions, not a single-task window) and derives every changed table from the

@@ -33,7 +33,7 @@ def test_matches_sql(spark, duck, name, fn, sql, folder):
 
 
 def simulate_handovers(requests, agents, homes, open_homes):
-    """Apply handover requests one by one, as the original procedure does (brute force)."""
+    """Apply handover requests one by one in submission order (brute force)."""
     agents = set(agents)
     owner = dict(homes)
     out = {}
