@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.numbering import global_positions
-from ..schema import AVAILABLE, RATING_RANGE, SOLD
+from ..schema import AVAILABLE, DOMAIN_RULES, FOREIGN_KEYS, LISTING_STATUSES, PRIMARY_KEYS, RATING_RANGE, SOLD, UNIQUE_COLUMNS
 from ..session import job_folder
 from ..sources.store import publish
 from ..sources.tables import Tables, open_tables
@@ -81,38 +81,53 @@ WHERE NOT coalesce(status = 'sold' AND listing_date < DATE '2025-07-01' - INTERV
 CASCADE_TABLES = ["listings", "home_sales", "mortgages", "inspections", "favorites"]
 
 
-def delete_homes(db: Tables, doomed: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Delete homes and their dependents; clear sellers' references.
+def delete_rows(db: Tables, table: str, doomed: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Delete rows of ``table`` by key, cascading or clearing every reference to them.
 
-    Returns the changed tables and one row of counts per table.  No cascade
-    target is itself a parent, so one level of anti joins is complete.
+    ``doomed`` holds the key column of the rows to delete.  Children whose foreign
+    key cascades lose their rows; children whose key is set null keep them with
+    the reference cleared.  No cascade target is itself a parent, so one level of
+    anti joins is complete.  Returns the changed tables and one row of counts per
+    table touched: table_name, rows_before, rows_deleted, refs_nulled.
     """
-    ids = doomed.select("property_id").where(F.col("property_id").isNotNull()).distinct()
-    hit = ids.withColumn("_hit", F.lit(True))
-    changed: dict[str, DataFrame] = {}
-    counts = []
-    names = ["homes", "sellers"] + CASCADE_TABLES
-    for name in names:
-        df = db[name]
-        tagged = df.join(hit, "property_id", "left")
-        is_hit = F.coalesce(F.col("_hit"), F.lit(False))
+    key = PRIMARY_KEYS[table][0]
+    ids = doomed.select(key).where(F.col(key).isNotNull()).distinct()
+    changed: dict[str, DataFrame] = {table: db[table].join(ids, key, "left_anti").select(*db[table].columns)}
+    counts = [db[table].join(ids.withColumn("_hit", F.lit(True)), key, "left").agg(
+        F.count(F.lit(1)).alias("rows_before"), F.count_if(F.col("_hit").isNotNull()).alias("rows_deleted"),
+        F.lit(0).cast("long").alias("refs_nulled")).select(F.lit(table).alias("table_name"), "*")]
+    children = [fk for fk in FOREIGN_KEYS if fk.parent == table]
+    for child in dict.fromkeys(fk.table for fk in children):
+        df = db[child]
+        tagged = df
+        cascade = F.lit(False)
+        nulled = F.lit(0)
+        for n, fk in enumerate(fk for fk in children if fk.table == child):
+            flag = f"_hit{n}"
+            tagged = tagged.join(ids.select(F.col(key).alias(fk.column), F.lit(True).alias(flag)), fk.column, "left")
+            hit = F.col(flag).isNotNull()
+            if fk.on_delete == "cascade":
+                cascade = cascade | hit
+            else:
+                nulled = nulled + hit.cast("int")
+                tagged = tagged.withColumn(fk.column, F.when(hit, F.lit(None).cast("long")).otherwise(F.col(fk.column)))
+        tagged = tagged.withColumn("_gone", cascade).withColumn("_nulled", nulled)
+        changed[child] = tagged.where(~F.col("_gone")).select(*df.columns)
         counts.append(tagged.agg(
-            F.count(F.lit(1)).alias("rows_before"),
-            (F.count_if(is_hit) if name != "sellers" else F.lit(0)).cast("long").alias("rows_deleted"),
-            (F.count_if(is_hit) if name == "sellers" else F.lit(0)).cast("long").alias("refs_nulled"),
-        ).select(F.lit(name).alias("table_name"), "rows_before", "rows_deleted", "refs_nulled"))
-        if name == "sellers":
-            changed[name] = tagged.withColumn(
-                "property_id", F.when(is_hit, F.lit(None).cast("long")).otherwise(F.col("property_id"))
-            ).select(*df.columns)
-        else:
-            changed[name] = df.join(ids, "property_id", "left_anti").select(*df.columns)
+            F.count(F.lit(1)).alias("rows_before"), F.count_if(F.col("_gone")).alias("rows_deleted"),
+            F.sum(F.when(F.col("_gone"), 0).otherwise(F.col("_nulled"))).cast("long").alias("refs_nulled"),
+        ).select(F.lit(child).alias("table_name"), "*"))
     report = counts[0]
     for c in counts[1:]:
         report = report.unionByName(c)
     return changed, report
 
 
+def delete_homes(db: Tables, doomed: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Delete homes and their dependents; clear sellers' references to them."""
+    return delete_rows(db, "homes", doomed)
+
+
 def delete_with_cascade(db: Tables, property_ids: Sequence[int] | None = None,
                         folder: str | None = None) -> DataFrame:
     """Delete homes (default: every home priced exactly 1.0) and everything depending on them.
@@ -188,6 +203,60 @@ FROM req r LEFT JOIN num ON num.property_id = r.property_id
 """
 
 
+# --------------------------------------------------------------------------- insert_rows
+
+def insert_rows(db: Tables, table: str, rows: DataFrame, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Append ``rows`` to ``table`` after the table's constraint checks.
+
+    A row is refused (first rule broken) for a null key part, a key already
+    present, a key repeated among the new rows, a value outside its domain, a
+    unique value already used or repeated, or a reference to a missing parent.
+    Null values pass every rule but the key.  Returns (resulting table, refused
+    rows with ``reason``); with ``folder`` both are published together.
+    """
+    current = db[table]
+    new = rows.select(*current.columns)
+    key = PRIMARY_KEYS[table]
+    null_key = F.lit(False)
+    for c in key:
+        null_key = null_key | F.col(c).isNull()
+    present = current.select(*key).distinct().withColumn("_present", F.lit(True))
+    copies = new.groupBy(*key).agg(F.count(F.lit(1)).alias("_copies"))
+    judged = new.join(present, key, "left").join(copies, key, "left")
+    checks = [(null_key, "null key"), (F.col("_present").isNotNull(), "key already present"),
+              (F.col("_copies") > 1, "key repeated in new rows")]
+    for t, column, kind in DOMAIN_RULES:
+        if t == table:
+            c = F.col(column)
+            ok = c.between(*RATING_RANGE) if kind == "rating" else c.isin(LISTING_STATUSES)
+            checks.append((c.isNotNull() & ~ok, f"domain:{column}"))
+    for n, (t, column) in enumerate(UNIQUE_COLUMNS):
+        if t != table:
+            continue
+        used = current.select(column).where(F.col(column).isNotNull()).distinct().withColumn(f"_u{n}", F.lit(True))
+        dup = new.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias(f"_d{n}"))
+        judged = judged.join(used, column, "left").join(dup, column, "left")
+        checks.append((F.col(f"_u{n}").isNotNull() | (F.col(f"_d{n}") > 1), f"unique:{column}"))
+    for n, fk in enumerate(FOREIGN_KEYS):
+        if fk.table != table:
+            continue
+        parent = db[fk.parent].select(F.col(fk.parent_column).alias(fk.column)).distinct().withColumn(
+            f"_p{n}", F.lit(True))
+        judged = judged.join(parent, fk.column, "left")
+        checks.append((F.col(fk.column).isNotNull() & F.col(f"_p{n}").isNull(), f"foreign_key:{fk.column}"))
+    reason = F.lit(None).cast("string")
+    for cond, name in reversed(checks):
+        reason = F.when(cond, F.lit(name)).otherwise(reason)
+    judged = judged.withColumn("reason", reason)
+    accepted = judged.where(F.col("reason").isNull()).select(*current.columns)
+    refused = judged.where(F.col("reason").isNotNull()).select(*current.columns, "reason")
+    result = current.unionByName(accepted)
+    if folder is not None:
+        out = publish(current.sparkSession, folder, {table: result, "refused": refused})
+        return out[table], out["refused"]
+    return result, refused
+
+
 # --------------------------------------------------------------------------- insert_neighborhoods
 
 def default_new_neighborhood(db: Tables) -> DataFrame:

@@ -13,7 +13,9 @@ from pyspark.sql.types import StructType
 from ..schema import SCHEMAS
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
-               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               # Timestamps keep their microseconds and zone offset.
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "dateFormat": "yyyy-MM-dd"}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -43,3 +45,27 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, multiline
 def read_csv_table(spark: SparkSession, folder: str, name: str, multiline: bool = False) -> DataFrame:
     """Read ``folder/<name>.csv`` with the table's declared schema, columns matched by header."""
     return read_csv(spark, f"{folder.rstrip('/')}/{name}.csv", SCHEMAS[name], multiline)
+
+
+def open_csv_tables(spark: SparkSession, folder: str, names=None, multiline: bool = False):
+    """A table mapping over ``folder/<name>.csv`` (files or folders of part files), schemas declared.
+
+    Homes stored before the neighborhood column existed are read with the seven
+    older columns and given a null ``neighborhood_id``.
+    """
+    from pyspark.sql import functions as F
+
+    from ..schema import HOMES_WITHOUT_NEIGHBORHOOD, RAW_TABLES
+    from .tables import Tables
+
+    frames = {}
+    for name in names or RAW_TABLES:
+        path = f"{folder.rstrip('/')}/{name}.csv"
+        if name == "homes":
+            header = spark.read.option("header", "true").csv(path).columns
+            if "neighborhood_id" not in header:
+                old = read_csv(spark, path, HOMES_WITHOUT_NEIGHBORHOOD, multiline)
+                frames[name] = old.withColumn("neighborhood_id", F.lit(None).cast("long"))
+                continue
+        frames[name] = read_csv_table(spark, folder, name, multiline)
+    return Tables(spark, None, frames)
