@@ -25,7 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.numeric import exact_sum, money, rounded_mean, rounded_ratio_pct
+from ..functions.numeric import money, rounded_mean, rounded_ratio_pct
+from ..operators.numbering import rank_desc
 from ..operators.ranking import desc_nulls_first_key, first_per_group
 from ..schema import AVAILABLE
 from ..sources.tables import Tables, open_tables
@@ -114,18 +115,16 @@ def neighborhood_price_rank(db: Tables) -> DataFrame:
 
     One row per neighborhood id used by a home and present in ``neighborhoods``.
     A neighborhood whose homes have no price has a null mean, which ranks first;
-    equal means share a rank with a gap after.  The ranking window runs on one row
-    per neighborhood.
+    equal means share a rank with a gap after.  The rank comes from range-split
+    global positions, so the number of neighborhoods never lands in one task.
     """
     means = db["homes"].where(F.col("neighborhood_id").isNotNull()).groupBy("neighborhood_id").agg(
         F.avg(money("price")).alias("_mean"))
     named = means.join(db["neighborhoods"].select("neighborhood_id", "name"), "neighborhood_id")
-    w = Window.orderBy(F.desc_nulls_first("_mean"))
-    return named.select(
+    ranked = rank_desc(named, "_mean", ["neighborhood_id", "name"], "price_rank")
+    return ranked.select(
         "neighborhood_id", "name",
-        F.round(F.col("_mean"), 0).cast("double").alias("avg_price"),
-        F.rank().over(w).cast("int").alias("price_rank"),
-    )
+        F.round(F.col("_mean"), 0).cast("double").alias("avg_price"), "price_rank")
 
 
 NEIGHBORHOOD_PRICE_RANK_SQL = """

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.numeric import exact_mean, exact_sum, money, monthly_payment
+from ..functions.numeric import exact_mean, exact_sum, monthly_payment
 from ..operators.numbering import global_positions, rank_desc, running_sum
 from ..operators.ranking import first_per_group
-from ..schema import AVAILABLE, SOLD
+from ..schema import SOLD
 from ..sources.tables import Tables, open_tables
 from .analytics import AS_OF, available_listings, distinct_favorites, open_unsold_listings
 
@@ -230,26 +230,27 @@ WHERE b.budget IS NOT NULL AND b.preferred_neighborhood_id IS NOT NULL
 def days_on_market(db: Tables) -> DataFrame:
     """For each sale, days since the home's latest listing dated on or before the sale.
 
-    Sales and listings of a home are interleaved in date order (listings first at
-    equal dates, larger listing id later) and each sale takes the last listing
-    before it: an as-of join as one window over a home's own history.
+    Sales and listings are sorted together by (home, date), listings first at
+    equal dates and larger listing ids later.  A running count of listings over
+    that order gives each sale the number of the last listing before it, so the
+    as-of match is an equality join on (home, count): no home's history is
+    gathered in one task.
     """
     sales = db["home_sales"].select("transaction_id", "property_id", "date")
     lst = db["listings"].dropDuplicates(["listing_id"]).where(
         F.col("property_id").isNotNull() & F.col("listing_date").isNotNull())
     events = sales.where(F.col("property_id").isNotNull() & F.col("date").isNotNull()).select(
-        "property_id", F.col("date").alias("_d"), F.lit(1).alias("_k"), F.col("transaction_id").alias("_id"),
-        F.lit(None).cast("long").alias("_lid"), F.lit(None).cast("date").alias("_ld")).unionByName(
-        lst.select("property_id", F.col("listing_date").alias("_d"), F.lit(0).alias("_k"),
-                   F.col("listing_id").alias("_id"), F.col("listing_id").alias("_lid"),
-                   F.col("listing_date").alias("_ld")))
-    w = Window.partitionBy("property_id").orderBy("_d", "_k", "_id").rowsBetween(Window.unboundedPreceding, 0)
-    listing = F.when(F.col("_lid").isNotNull(), F.struct(F.col("_lid").alias("l"), F.col("_ld").alias("d")))
-    last = F.last(listing, ignorenulls=True)
-    tagged = events.withColumn("_prev", last.over(w)).where(F.col("_k") == 1).select(
-        F.col("_id").alias("transaction_id"), F.col("_prev.l").alias("listing_id"),
-        F.datediff(F.col("_d"), F.col("_prev.d")).alias("days_on_market"))
-    out = sales.join(tagged, "transaction_id", "left")
+        "property_id", F.col("date").alias("_d"), F.lit(1).alias("_k"), F.col("transaction_id").alias("_id")
+    ).unionByName(lst.select("property_id", F.col("listing_date").alias("_d"), F.lit(0).alias("_k"),
+                             F.col("listing_id").alias("_id")))
+    order = [F.asc("property_id"), F.asc("_d"), F.asc("_k"), F.asc("_id")]
+    cum = running_sum(events, order, (F.col("_k") == 0).cast("long"), "_lc")
+    marks = cum.where(F.col("_k") == 0).select("property_id", "_lc", F.col("_id").alias("listing_id"),
+                                               F.col("_d").alias("_ld"))
+    asof = cum.where(F.col("_k") == 1).select(F.col("_id").alias("transaction_id"), "property_id", "_lc", "_d").join(
+        marks, ["property_id", "_lc"], "left").select(
+        "transaction_id", "listing_id", F.datediff(F.col("_d"), F.col("_ld")).alias("days_on_market"))
+    out = sales.join(asof, "transaction_id", "left")
     return out.select("transaction_id", "property_id", "listing_id", F.col("days_on_market").cast("int"))
 
 
@@ -314,16 +315,22 @@ WHERE s.date IS NOT NULL GROUP BY 1, 2
 # --------------------------------------------------------------------------- resale_history
 
 def resale_history(db: Tables) -> DataFrame:
-    """Consecutive sales of each home with days between them and the percent price change."""
-    s = db["home_sales"].where(F.col("property_id").isNotNull() & F.col("date").isNotNull())
-    w = Window.partitionBy("property_id").orderBy("date", "transaction_id")
-    prev = s.select(
-        "property_id", "transaction_id", "amount", "date",
-        F.lag("transaction_id").over(w).alias("prev_transaction_id"),
-        F.lag("amount").over(w).alias("prev_amount"), F.lag("date").over(w).alias("_pd"))
+    """Consecutive sales of each home with days between them and the percent price change.
+
+    Sales get global positions in (home, date, transaction) order; a sale's
+    predecessor is the row one position earlier when it belongs to the same home,
+    found by an equality join, so a home sold very often is not one task's work.
+    """
+    s = db["home_sales"].where(F.col("property_id").isNotNull() & F.col("date").isNotNull()).select(
+        "property_id", "transaction_id", "amount", "date")
+    pos = global_positions(s, [F.asc("property_id"), F.asc("date"), F.asc("transaction_id")], "_pos")
+    prev = pos.select("property_id", (F.col("_pos") + 1).alias("_pos"),
+                      F.col("transaction_id").alias("prev_transaction_id"),
+                      F.col("amount").alias("prev_amount"), F.col("date").alias("_pd"))
+    pairs = pos.join(prev, ["property_id", "_pos"])
     change = F.when(F.col("prev_amount").isNull() | F.col("amount").isNull() | (F.col("prev_amount") == 0),
                     F.lit(None)).otherwise((F.col("amount") - F.col("prev_amount")) / F.col("prev_amount") * 100)
-    return prev.where(F.col("prev_transaction_id").isNotNull()).select(
+    return pairs.select(
         "property_id", "prev_transaction_id", "transaction_id", "prev_amount", "amount",
         F.datediff("date", "_pd").cast("int").alias("days_between"), change.cast("double").alias("change_pct"))
 
