@@ -125,8 +125,10 @@ def check_foreign_keys(db: Tables) -> DataFrame:
     frames = []
     for fk in FOREIGN_KEYS:
         parent = db[fk.parent].select(F.col(fk.parent_column).alias(fk.column)).distinct()
-        child = db[fk.table].where(F.col(fk.column).isNotNull()).select(fk.column)
-        missing = child.join(parent, fk.column, "left_anti").groupBy(fk.column).agg(F.count(F.lit(1)).alias("n_rows"))
+        # Rows are counted per referenced id first: the anti join then sees each id once.
+        counts = db[fk.table].where(F.col(fk.column).isNotNull()).groupBy(fk.column).agg(
+            F.count(F.lit(1)).alias("n_rows"))
+        missing = counts.join(parent, fk.column, "left_anti")
         frames.append(missing.select(
             F.lit(fk.table).alias("table_name"), F.lit(fk.column).alias("column_name"),
             F.col(fk.column).alias("missing_id"), "n_rows"))

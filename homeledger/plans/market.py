@@ -108,8 +108,10 @@ def neighborhood_scorecard(db: Tables, as_of: dt.date = AS_OF) -> DataFrame:
         "property_id", "amount")
     sales = recent.join(homes.select("property_id", "neighborhood_id"), "property_id").groupBy(
         "neighborhood_id").agg(F.count(F.lit(1)).alias("_n12"), exact_sum("amount").alias("sales_value_12m"))
-    favs = distinct_favorites(db["favorites"]).join(homes.select("property_id", "neighborhood_id"), "property_id")
-    fav = favs.groupBy("neighborhood_id").agg(F.count(F.lit(1)).alias("_fc"))
+    # Saves are counted per home before the join, so a home saved by half of all buyers is one row.
+    per_home = distinct_favorites(db["favorites"]).groupBy("property_id").agg(F.count(F.lit(1)).alias("_n"))
+    favs = per_home.join(homes.select("property_id", "neighborhood_id"), "property_id")
+    fav = favs.groupBy("neighborhood_id").agg(F.sum("_n").alias("_fc"))
     out = (db["neighborhoods"].select("neighborhood_id", "name")
            .join(h, "neighborhood_id", "left").join(s, "neighborhood_id", "left")
            .join(sales, "neighborhood_id", "left").join(fav, "neighborhood_id", "left"))
