@@ -20,6 +20,7 @@ from ..schema import AVAILABLE, DOMAIN_RULES, FOREIGN_KEYS, LISTING_STATUSES, PR
 from ..session import job_folder
 from ..sources.store import publish
 from ..sources.tables import Tables, open_tables
+from ..operators.ranking import first_per_group
 from .analytics import AS_OF, distinct_favorites
 
 
@@ -346,6 +347,44 @@ FROM n
 """
 
 
+def assign_ids(db: Tables, rows: DataFrame, table: str, order: Sequence[str]) -> DataFrame:
+    """Give rows without an id new ids above the table's current maximum, in ``order``; keep explicit ids.
+
+    New ids count up from the larger of the stored maximum and the largest explicit
+    id among ``rows``, without gaps, whatever the partitioning.
+    """
+    key = PRIMARY_KEYS[table][0]
+    given = rows.where(F.col(key).isNotNull())
+    missing = rows.where(F.col(key).isNull())
+    base = F.greatest(max_id(db[table], key), max_id(given, key))
+    numbered = number_requests(missing.drop(key), [F.asc(c) for c in order])
+    fresh = numbered.withColumn(key, (base + F.col("_n")).cast("long")).drop("_n")
+    return given.unionByName(fresh.select(*rows.columns))
+
+
+def one_active_listing(db: Tables, changes: DataFrame, order: Sequence[str] = ("listing_id",)) -> DataFrame:
+    """Judge inserted or updated listings against the one-available-listing-per-home rule.
+
+    A change to status exactly 'available' is refused when its home has another
+    available listing (a different listing_id) among the stored rows not being
+    changed, or among earlier accepted changes of the batch in ``order``; the first
+    request wins.  A row never conflicts with itself and a null home never
+    conflicts.  Returns the changes with ``accepted`` and ``reason``.
+    """
+    stored = db["listings"].join(changes.select("listing_id"), "listing_id", "left_anti")
+    busy = stored.where((F.col("status") == AVAILABLE) & F.col("property_id").isNotNull()).select(
+        "property_id").distinct().withColumn("_busy", F.lit(True))
+    avail = (F.col("status") == AVAILABLE) & F.col("property_id").isNotNull()
+    wanting = changes.where(avail).join(busy, "property_id", "left")
+    free = wanting.where(F.col("_busy").isNull())
+    first = first_per_group(free, ["property_id"], [F.col(c) for c in order] + [F.col("listing_id")], ["listing_id"])
+    winners = first.select("listing_id").withColumn("_win", F.lit(True))
+    judged = changes.join(winners, "listing_id", "left")
+    refused = avail & F.col("_win").isNull()
+    return judged.select(*changes.columns, (~refused).alias("accepted"),
+                         F.when(refused, F.lit("active listing exists")).alias("reason"))
+
+
 # --------------------------------------------------------------------------- write_covering_extracts
 
 def covering_extract(db: Tables, min_beds: int = 3) -> DataFrame:

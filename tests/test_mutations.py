@@ -106,3 +106,28 @@ def test_export_reports(spark, duck, folder, scratch_dir):
         back = read_csv(spark, f"{scratch_dir}/export/{name}", df.schema, multiline=True)
         assert back.columns == df.columns
         assert_same_rows(spark_rows(back), spark_rows(df))
+
+
+def test_assign_ids_keeps_explicit_ids_and_fills_the_rest(spark):
+    # Made-up neighborhoods: two explicit ids, three without.
+    hoods = spark.createDataFrame([(5, "A")], "neighborhood_id bigint, name string")
+    rows = spark.createDataFrame([(None, "c"), (9, "x"), (None, "a"), (None, "b"), (7, "y")],
+                                 "neighborhood_id bigint, name string")
+    out = MU.assign_ids(from_frames(spark, neighborhoods=hoods), rows, "neighborhoods", ["name"])
+    assert sorted(tuple(r) for r in out.collect()) == [(7, "y"), (9, "x"), (10, "a"), (11, "b"), (12, "c")]
+
+
+def test_one_active_listing_rule(spark):
+    listings = spark.createDataFrame(
+        [(1, 10, None, "available"), (2, 20, None, "sold"), (3, 30, None, "available")],
+        "listing_id bigint, property_id bigint, listing_date date, status string")
+    changes = spark.createDataFrame(
+        [(1, 10, None, "available"),   # the active listing updated in place: no conflict with itself
+         (4, 10, None, "available"),   # a second available listing of home 10: refused
+         (5, 20, None, "available"), (6, 20, None, "available"),  # two in one batch: the first wins
+         (7, None, None, "available"), (3, 30, None, "sold")],
+        listings.schema)
+    got = {r["listing_id"]: (r["accepted"], r["reason"]) for r in
+           MU.one_active_listing(from_frames(spark, listings=listings), changes).collect()}
+    assert got == {1: (True, None), 4: (False, "active listing exists"), 5: (True, None),
+                   6: (False, "active listing exists"), 7: (True, None), 3: (True, None)}
