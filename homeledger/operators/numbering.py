@@ -2,9 +2,10 @@
 
 ``Window.orderBy`` without a partition moves every row into one task.  Here the
 rows are range-partitioned on the order (so a hot key is split across tasks),
-sorted inside each partition, and summed in one pass per partition with Arrow
-batches; each partition's total is then shifted by the totals of the
-partitions before it, a table with one row per partition.  The result is the
+sorted inside each partition, and numbered in the JVM from each row's place in
+its partition (weighted sums take one pass per partition over Arrow batches);
+each partition's total is then shifted by the totals of the partitions before
+it, a table with one row per partition.  The result is the
 same whatever the partition count: it depends only on the order.
 """
 
@@ -35,7 +36,17 @@ def running_sum(df: DataFrame, order: Sequence[Column], value: Column | None = N
     """
     checkpoint_dir(df.sparkSession)
     n = partitions or _target_partitions(df)
-    val = (value if value is not None else F.lit(1)).cast("long")
+    if value is None:
+        # Positions need no Python: after the sort, monotonically_increasing_id holds the
+        # partition index in its upper bits and the row's place within the partition below.
+        staged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                  .withColumn(PART, F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id()))
+        local = staged.withColumn(
+            "_local", F.col("_mid") - F.shiftleft(F.col(PART).cast("long"), 33) + 1
+        ).withColumn("_idx", F.col("_local")).withColumn("_val", F.lit(1).cast("long")).drop(
+            "_mid").checkpoint(eager=True)
+        return _shift(local, out)
+    val = value.cast("long")
     staged = (df.withColumn("_val", val).repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn(PART, F.spark_partition_id()))
     schema = StructType(staged.schema.fields + [StructField("_local", LongType(), False),
@@ -53,6 +64,11 @@ def running_sum(df: DataFrame, order: Sequence[Column], value: Column | None = N
             yield pdf
 
     local = staged.mapInPandas(local_cumsum, schema).checkpoint(eager=True)
+    return _shift(local, out)
+
+
+def _shift(local: DataFrame, out: str) -> DataFrame:
+    """Add the totals of all earlier partitions to each partition's local running sums."""
     totals = local.groupBy(PART).agg(F.max_by("_local", "_idx").alias("_tot"))
     # One row per partition: the prefix over partitions runs in a single small task.
     offsets = totals.select(
