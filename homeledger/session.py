@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
+import pathlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -62,9 +64,20 @@ def output_dir(spark: SparkSession) -> str:
     return checkpoint_dir(spark) + "/homeledger-output"
 
 
+@functools.lru_cache(maxsize=1)
+def code_digest() -> str:
+    """Digest of this package's source, so a changed job never reuses an older run's output."""
+    root = pathlib.Path(__file__).resolve().parent
+    h = hashlib.sha256()
+    for path in sorted(root.rglob("*.py")):
+        h.update(path.relative_to(root).as_posix().encode())
+        h.update(path.read_bytes())
+    return h.hexdigest()[:12]
+
+
 def run_key(*parts: object) -> str:
-    """A stable folder name for one job run, derived from its inputs and parameters."""
-    text = json.dumps([str(p) for p in parts], sort_keys=True)
+    """A stable folder name for one job run, derived from its inputs, parameters and code."""
+    text = json.dumps([code_digest()] + [str(p) for p in parts], sort_keys=True)
     return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
