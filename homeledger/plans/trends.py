@@ -98,3 +98,47 @@ def listing_funnel_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def neighborhood_sale_price_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighborhood_sale_price_trend(open_tables(spark, data_dir))
+
+
+def agent_workload_balance(db: Tables) -> DataFrame:
+    """Homes and open listings per agent against the brokerage's lower-median agent.
+
+    Every agent in ``agents`` gets a row, agents without homes included.  The
+    median is taken over all agents' home counts by the range-split global order,
+    so no single task holds every agent.  ``load_ratio`` is homes over that median
+    (null when the median is 0).
+    """
+    agents = db["agents"].select("agent_id", "name").dropDuplicates(["agent_id"])
+    homes = db["homes"].where(F.col("agent_id").isNotNull()).select("agent_id", "property_id")
+    open_homes = homes.join(db["listings"].where(F.col("status") == "available").select("property_id").distinct(),
+                            "property_id", "left_semi")
+    hc = homes.groupBy("agent_id").agg(F.count(F.lit(1)).alias("_h"))
+    oc = open_homes.groupBy("agent_id").agg(F.count(F.lit(1)).alias("_o"))
+    per = agents.join(hc, "agent_id", "left").join(oc, "agent_id", "left").select(
+        "agent_id", "name", F.coalesce("_h", F.lit(0)).cast("long").alias("homes"),
+        F.coalesce("_o", F.lit(0)).cast("long").alias("open_homes"))
+    med = lower_medians(per.select(F.lit(1).alias("_g"), F.col("homes").cast("double").alias("homes"), "agent_id"),
+                        "_g", "homes", "agent_id")
+    out = per.withColumn("median_homes", med.select("median_price").scalar())
+    ratio = F.when(F.col("median_homes") > 0, F.col("homes") / F.col("median_homes"))
+    return out.select("agent_id", "name", "homes", "open_homes", "median_homes", ratio.cast("double").alias("load_ratio"))
+
+
+AGENT_WORKLOAD_BALANCE_SQL = """
+WITH a AS (SELECT DISTINCT agent_id, name FROM agents),
+h AS (SELECT agent_id, count(*) AS c FROM homes WHERE agent_id IS NOT NULL GROUP BY 1),
+o AS (SELECT h.agent_id, count(*) AS c FROM homes h
+      WHERE h.agent_id IS NOT NULL AND h.property_id IN (SELECT property_id FROM listings WHERE status = 'available')
+      GROUP BY 1),
+p AS (SELECT a.agent_id, a.name, coalesce(h.c, 0) AS homes, coalesce(o.c, 0) AS open_homes
+      FROM a LEFT JOIN h ON h.agent_id = a.agent_id LEFT JOIN o ON o.agent_id = a.agent_id),
+r AS (SELECT homes, row_number() OVER (ORDER BY homes, agent_id) AS rn, count(*) OVER () AS n FROM p),
+m AS (SELECT CAST(homes AS DOUBLE) AS median_homes FROM r WHERE rn = CAST(ceil(n / 2.0) AS BIGINT))
+SELECT p.agent_id, p.name, p.homes, p.open_homes, m.median_homes,
+       CASE WHEN m.median_homes > 0 THEN p.homes / m.median_homes END AS load_ratio
+FROM p, m
+"""
+
+
+def agent_workload_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agent_workload_balance(open_tables(spark, data_dir))
