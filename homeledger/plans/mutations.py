@@ -395,13 +395,45 @@ def covering_extract(db: Tables, min_beds: int = 3) -> DataFrame:
 
 
 def write_covering_extracts(db: Tables, folder: str, min_beds: int = 3) -> DataFrame:
-    """Write the extract sorted by price (descending, nulls first) then id, and read it back.
-
-    The global sort range-partitions on price, so the files hold consecutive price
-    ranges and readers filtering on price skip files by their min/max statistics.
+    """Write the narrow extracts the ranking reports read, and return the family-homes one read back.
+
+    ``family_homes`` is stored sorted by price (descending, nulls first) then id: the
+    global sort range-partitions on price, so files hold consecutive price ranges and
+    readers filtering on price skip files by their min/max statistics.
+    ``neighborhood_prices`` keeps (neighborhood_id, price) of homes with a neighborhood,
+    sorted by neighborhood, for the neighborhood mean reports; ``agent_homes`` keeps
+    (agent_id, property_id, has_open_listing) for the idle-agent reports.  The homes
+    and listings tables are left unchanged.
     """
     ext = covering_extract(db, min_beds).orderBy(F.desc_nulls_first("price"), F.asc("property_id"))
-    return publish(db["homes"].sparkSession, folder, {"family_homes": ext})["family_homes"]
+    prices = db["homes"].where(F.col("neighborhood_id").isNotNull()).select("neighborhood_id", "price").orderBy(
+        "neighborhood_id")
+    open_homes = db["listings"].where(F.col("status") == AVAILABLE).select("property_id").distinct().withColumn(
+        "has_open_listing", F.lit(True))
+    agent_homes = db["homes"].where(F.col("agent_id").isNotNull()).select("agent_id", "property_id").join(
+        open_homes, "property_id", "left").select(
+        "agent_id", "property_id", F.coalesce("has_open_listing", F.lit(False)).alias("has_open_listing"))
+    out = publish(db["homes"].sparkSession, folder, {
+        "family_homes": ext, "neighborhood_prices": prices, "agent_homes": agent_homes.orderBy("agent_id")})
+    return out["family_homes"]
+
+
+def expensive_neighborhoods_from_extract(prices: DataFrame, neighborhoods: DataFrame,
+                                         min_avg: float = 500000.0) -> DataFrame:
+    """``expensive_neighborhoods`` over the (neighborhood_id, price) extract."""
+    from .analytics import expensive_neighborhoods
+    return expensive_neighborhoods(from_frames_like(prices, homes=prices, neighborhoods=neighborhoods), min_avg)
+
+
+def idle_agents_from_extract(agent_homes: DataFrame, agents: DataFrame) -> DataFrame:
+    """``idle_agents`` over the (agent_id, property_id, has_open_listing) extract."""
+    flags = agent_homes.groupBy("agent_id").agg(F.min("has_open_listing").alias("_all_listed"))
+    out = agents.select("agent_id", "name").join(flags, "agent_id", "left")
+    return out.where(F.col("_all_listed").isNull() | ~F.col("_all_listed")).select("agent_id", "name").distinct()
+
+
+def from_frames_like(df: DataFrame, **frames: DataFrame) -> Tables:
+    return Tables(df.sparkSession, None, frames)
 
 
 WRITE_COVERING_EXTRACTS_SQL = """

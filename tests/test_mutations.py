@@ -131,3 +131,17 @@ def test_one_active_listing_rule(spark):
            MU.one_active_listing(from_frames(spark, listings=listings), changes).collect()}
     assert got == {1: (True, None), 4: (False, "active listing exists"), 5: (True, None),
                    6: (False, "active listing exists"), 7: (True, None), 3: (True, None)}
+
+
+def test_reports_over_extracts_equal_reports_over_tables(spark, scratch_dir):
+    from homeledger.plans import analytics as A
+    from homeledger.sources.store import published
+    db = open_tables(spark, _path("odd"))
+    MU.write_covering_extracts(db, scratch_dir + "/ext")
+    ext = published(spark, scratch_dir + "/ext")
+    assert_same_rows(spark_rows(MU.top_family_homes_from_extract(ext["family_homes"], db["neighborhoods"], db["agents"])),
+                     spark_rows(A.top_family_homes(db)), ordered=True)
+    assert_same_rows(spark_rows(MU.expensive_neighborhoods_from_extract(ext["neighborhood_prices"], db["neighborhoods"])),
+                     spark_rows(A.expensive_neighborhoods(db)))
+    assert_same_rows(spark_rows(MU.idle_agents_from_extract(ext["agent_homes"], db["agents"])),
+                     spark_rows(A.idle_agents(db)))
