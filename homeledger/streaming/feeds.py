@@ -139,20 +139,28 @@ def desk_request_stream(db: Tables, source: str, out_dir: str, files_per_batch:
     log, so a resubmission is dropped even across restarts) to a request log.
     Ids and orders depend on the whole feed, so once the feed is consumed the
     four request jobs run over the log with ``db`` as the starting state and
-    publish their changes and verdicts.  Returns per-kind outcome counts.
+    publish their changes and verdicts under a folder named by the last logged
+    batch, so a restart that consumed more requests gets fresh results and one
+    that consumed none reuses the committed ones.  Returns per-kind outcome counts.
     """
     spark = db["homes"].sparkSession
     log = f"{out_dir}/log"
     _run(read_stream(spark, source, "desk_requests", files_per_batch), "append", _log_batch(spark, log),
          f"{out_dir}/checkpoint")
-    logged = spark.read.schema(SCHEMAS["desk_requests"]).parquet(log) if _exists(spark, log) else \
-        spark.createDataFrame([], SCHEMAS["desk_requests"])
-    state = db.replace(desk_requests=logged.select(*SCHEMAS["desk_requests"].fieldNames()))
+    if _exists(spark, log):
+        stored = spark.read.parquet(log)
+        # One number: the last logged batch names the state the jobs below see.
+        last = stored.agg(F.max("epoch")).collect()[0][0]
+        logged = stored.select(*SCHEMAS["desk_requests"].fieldNames())
+    else:
+        last, logged = -1, spark.createDataFrame([], SCHEMAS["desk_requests"])
+    state = db.replace(desk_requests=logged)
+    results = f"{out_dir}/results/through-batch-{last}"
     runs = {
-        "sale": workflows.process_sale_requests(state, f"{out_dir}/sale"),
-        "new_home": workflows.process_new_home_requests(state, f"{out_dir}/new_home"),
-        "relist": workflows.process_relist_requests(state, f"{out_dir}/relist"),
-        "handover": workflows.process_agent_handovers(state, f"{out_dir}/handover"),
+        "sale": workflows.process_sale_requests(state, f"{results}/sale"),
+        "new_home": workflows.process_new_home_requests(state, f"{results}/new_home"),
+        "relist": workflows.process_relist_requests(state, f"{results}/relist"),
+        "handover": workflows.process_agent_handovers(state, f"{results}/handover"),
     }
     out = None
     for kind in KINDS:

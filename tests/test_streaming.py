@@ -64,3 +64,22 @@ def test_desk_request_stream_equals_batch_jobs(spark, scratch_dir):
         rows = fn(db).collect()
         want.append((kind, len(rows), sum(r["accepted"] for r in rows), sum(not r["accepted"] for r in rows)))
     assert_same_rows(spark_rows(got), want)
+
+
+def test_desk_request_stream_restart_drops_resubmissions(spark, scratch_dir):
+    folder = _path("odd")
+    parts = _split(spark, folder, "desk_requests", scratch_dir + "/src", 3, ["received_at", "request_id"])
+    # A fourth file resubmits every request of the first file.
+    spark.read.parquet(parts[0]).write.parquet(scratch_dir + "/src/part4")
+    feed = scratch_dir + "/feed"
+    os.makedirs(feed)
+    for p in parts[:2]:
+        os.symlink(p, f"{feed}/{os.path.basename(p)}")
+    db = open_tables(spark, folder)
+    S.desk_request_stream(db, feed + "/*", scratch_dir + "/out", files_per_batch=1).collect()
+    for p in [parts[2], scratch_dir + "/src/part4"]:
+        os.symlink(p, f"{feed}/{os.path.basename(p)}")
+    got = S.desk_request_stream(db, feed + "/*", scratch_dir + "/out", files_per_batch=1)
+    totals = {r["kind"]: r["n_requests"] for r in got.collect()}
+    want = {r[0]: r[1] for r in db["desk_requests"].dropDuplicates(["request_id"]).groupBy("kind").count().collect()}
+    assert totals == want
