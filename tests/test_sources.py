@@ -38,3 +38,10 @@ def test_publish_is_all_or_nothing_and_reused(spark, scratch_dir):
     again = publish(spark, scratch_dir + "/p", {"a": a.where("x > 5")})
     assert again["a"].count() == 3
     assert published(spark, scratch_dir + "/none") is None
+
+
+def test_command_line_lists_every_job():
+    from homeledger.__main__ import jobs
+    names = jobs()
+    assert {"top_family_homes", "process_sale_requests", "monthly_sales_stream", "load_brokerage_tables"} <= set(names)
+    assert len(names) >= 84
