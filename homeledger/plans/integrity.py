@@ -31,15 +31,20 @@ def _stack(frames: list[DataFrame]) -> DataFrame:
 # --------------------------------------------------------------------------- primary keys
 
 def key_findings(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
-    """Repeated key values (identical rows included) and the count of rows with a null key part."""
+    """Repeated key values (identical rows included) and the count of rows with a null key part.
+
+    Rows are grouped on the key columns themselves; only the few repeated keys are
+    formatted as text.
+    """
     any_null = F.lit(False)
     for c in key:
         any_null = any_null | F.col(c).isNull()
+    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n_rows"))
     text = F.concat_ws(",", *[F.col(c).cast("string") for c in key])
-    tagged = df.select(F.when(any_null, F.lit(None)).otherwise(text).alias("key_value"), any_null.alias("_null"))
-    counts = tagged.groupBy("key_value", "_null").agg(F.count(F.lit(1)).alias("n_rows"))
-    bad = counts.where(F.col("_null") | (F.col("n_rows") > 1))
-    return bad.select(F.lit(table).alias("table_name"), "key_value", "n_rows")
+    repeated = counts.where(~any_null & (F.col("n_rows") > 1)).select(text.alias("key_value"), "n_rows")
+    nulls = counts.where(any_null).agg(F.sum("n_rows").cast("long").alias("n_rows")).where(
+        F.col("n_rows") > 0).select(F.lit(None).cast("string").alias("key_value"), "n_rows")
+    return repeated.unionByName(nulls).select(F.lit(table).alias("table_name"), "key_value", "n_rows")
 
 
 def check_primary_keys(db: Tables, tables: Sequence[str] = STATE_TABLES) -> DataFrame:

@@ -35,3 +35,13 @@ def test_integrity_report(spark, duck, folder, scratch_dir):
     assert_matches_sql(out, duck(path), I.INTEGRITY_REPORT_SQL)
     again = I.integrity_report(open_tables(spark, path), scratch_dir + "/report")
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
+
+
+def test_key_findings_on_made_up_rows(spark):
+    from homeledger.plans.integrity import key_findings
+    df = spark.createDataFrame([(1, 2), (1, 2), (None, 2), (3, None), (None, None), (4, 5)],
+                               "buyer_id bigint, property_id bigint")
+    got = sorted((r["key_value"] or "", r["n_rows"]) for r in key_findings(df, "favorites", ["buyer_id", "property_id"]).collect())
+    assert got == [("", 3), ("1,2", 2)]
+    clean = spark.createDataFrame([(1, 2)], "buyer_id bigint, property_id bigint")
+    assert key_findings(clean, "favorites", ["buyer_id", "property_id"]).count() == 0
