@@ -41,7 +41,8 @@ def simulate_handovers(requests, agents, homes, open_homes):
         if new is None or new not in agents:
             out[rid] = (False, "unknown new agent", 0, False)
             continue
-        held = [h for h, a in owner.items() if a == old]
+        # An old agent that is null or not (or no longer) an agent moves nothing.
+        held = [h for h, a in owner.items() if a == old] if old is not None and old in agents else []
         if old == new:
             if any(h in open_homes for h in held):
                 out[rid] = (False, "active listings remain", 0, False)
@@ -136,3 +137,19 @@ def test_refused_batch_publishes_nothing_but_the_verdict(spark, scratch_dir):
     rej = W.apply_request_batch(db, on_error="reject", folder=scratch_dir + "/r").collect()[0]
     assert rej["committed"] and rej["sales_written"] == rej["n_requests"] - rej["n_rejected"]
     assert published(spark, scratch_dir + "/r")["home_sales"].count() == db["home_sales"].count() + rej["sales_written"]
+
+
+def test_unknown_old_agent_moves_nothing_even_if_homes_name_it(spark, scratch_dir):
+    # Made-up rows: home 20 names agent 77, which is not in agents.
+    t0 = dt.datetime(2025, 6, 1)
+    reqs = spark.createDataFrame([(1, "handover", t0, 77, 2), (2, "handover", t0, None, 2)],
+                                 "request_id bigint, kind string, submitted_at timestamp, old_agent_id bigint, "
+                                 "new_agent_id bigint")
+    agents = spark.createDataFrame([(2, "B")], "agent_id bigint, name string")
+    homes = spark.createDataFrame([(20, 77), (21, None)], "property_id bigint, agent_id bigint")
+    listings = spark.createDataFrame([], "listing_id bigint, property_id bigint, listing_date date, status string")
+    db = from_frames(spark, desk_requests=reqs, agents=agents, homes=homes, listings=listings)
+    got = {r["request_id"]: tuple(r)[1:] for r in W.process_agent_handovers(db, scratch_dir + "/u").collect()}
+    assert got == {1: (True, None, 0, False), 2: (True, None, 0, False)}
+    t = published(spark, scratch_dir + "/u")
+    assert {r["property_id"]: r["agent_id"] for r in t["homes"].collect()} == {20: 77, 21: None}
