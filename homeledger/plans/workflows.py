@@ -193,17 +193,27 @@ SELECT * FROM ({SALE_AUDIT_LOG_SQL.strip()}) a ORDER BY id DESC LIMIT 1
 # --------------------------------------------------------------------------- apply_request_batch
 
 def apply_request_batch(db: Tables, batch_day: dt.date = dt.date(2025, 6, 15), on_error: str = "abort",
-                        folder: str | None = None) -> DataFrame:
-    """Apply one day's sale requests all or nothing.
-
-    ``abort`` refuses the whole batch when any request is invalid; ``reject`` drops
-    only the invalid ones.  A refused batch publishes nothing, so every table stays
-    as it was; an accepted one publishes all changed tables together.
+                        folder: str | None = None, kind: str = "sale") -> DataFrame:
+    """Apply one day's requests of one kind all or nothing.
+
+    ``kind`` is 'sale' (default), 'new_home' or 'relist'; the batch is that UTC day's
+    distinct requests, judged by that kind's rules.  ``abort`` refuses the whole
+    batch when any request is invalid; ``reject`` drops only the invalid ones.  A
+    refused batch publishes nothing but its summary, so every table stays as it
+    was; an accepted one publishes all changed tables together.
     """
     if on_error not in ("abort", "reject"):
         raise ValueError("on_error must be 'abort' or 'reject'")
-    req = requests_of(db, "sale").where(F.to_date("submitted_at") == F.lit(batch_day))
-    judged = judge_sales(db, req)
+    day = db["desk_requests"].where(F.to_date("submitted_at") == F.lit(batch_day))
+    if kind == "sale":
+        judged, changes, cols = judge_sales(db, requests_of(db.replace(desk_requests=day), "sale")), sale_changes, \
+            VERDICT_COLUMNS
+    elif kind == "new_home":
+        judged, changes, cols = judge_new_homes(db.replace(desk_requests=day)), new_home_changes, NEW_HOME_COLUMNS
+    elif kind == "relist":
+        judged, changes, cols = judge_relists(db.replace(desk_requests=day)), relist_changes, RELIST_COLUMNS
+    else:
+        raise ValueError("kind must be 'sale', 'new_home' or 'relist'")
     if folder is not None:
         judged = judged.checkpoint()
     summary = judged.agg(F.count(F.lit(1)).alias("n_requests"), F.count_if(~F.col("accepted")).alias("n_rejected"))
@@ -216,11 +226,13 @@ def apply_request_batch(db: Tables, batch_day: dt.date = dt.date(2025, 6, 15), o
     if folder is None:
         return result
     spark = db["homes"].sparkSession
+    if (done := published(spark, folder)) is not None:
+        return done["batch"]
     # The verdict is one row; the decision to publish is made on it.
     row = result.collect()[0]
     if row["committed"]:
-        tables = sale_changes(db, judged)
-        tables["verdicts"] = judged.select(*VERDICT_COLUMNS)
+        tables = changes(db, judged)
+        tables["verdicts"] = judged.select(*cols)
         tables["batch"] = result
         return publish(spark, folder, tables)["batch"]
     return publish(spark, folder, {"batch": result})["batch"]
@@ -283,12 +295,17 @@ def process_new_home_requests(db: Tables, folder: str | None = None) -> DataFram
     if folder is None:
         return judged.select(*NEW_HOME_COLUMNS)
     judged = judged.checkpoint()
+    tables = new_home_changes(db, judged)
+    tables["verdicts"] = judged.select(*NEW_HOME_COLUMNS)
+    return publish(db["homes"].sparkSession, folder, tables)["verdicts"]
+
+
+def new_home_changes(db: Tables, judged: DataFrame) -> dict[str, DataFrame]:
+    """Homes and listings after the accepted new-home requests."""
     acc = judged.where(F.col("accepted"))
     homes = acc.select(*db["homes"].columns)
     listings = acc.select("listing_id", "property_id", "listing_date", F.lit(AVAILABLE).alias("status"))
-    tables = {"homes": db["homes"].unionByName(homes), "listings": db["listings"].unionByName(listings),
-              "verdicts": judged.select(*NEW_HOME_COLUMNS)}
-    return publish(db["homes"].sparkSession, folder, tables)["verdicts"]
+    return {"homes": db["homes"].unionByName(homes), "listings": db["listings"].unionByName(listings)}
 
 
 PROCESS_NEW_HOME_REQUESTS_SQL = """
@@ -350,10 +367,16 @@ def process_relist_requests(db: Tables, folder: str | None = None) -> DataFrame:
     if folder is None:
         return judged.select(*RELIST_COLUMNS)
     judged = judged.checkpoint()
+    tables = relist_changes(db, judged)
+    tables["verdicts"] = judged.select(*RELIST_COLUMNS)
+    return publish(db["homes"].sparkSession, folder, tables)["verdicts"]
+
+
+def relist_changes(db: Tables, judged: DataFrame) -> dict[str, DataFrame]:
+    """Listings after the accepted relist requests."""
     new = judged.where(F.col("accepted")).select("listing_id", "property_id", "listing_date",
                                                   F.lit(AVAILABLE).alias("status"))
-    tables = {"listings": db["listings"].unionByName(new), "verdicts": judged.select(*RELIST_COLUMNS)}
-    return publish(db["homes"].sparkSession, folder, tables)["verdicts"]
+    return {"listings": db["listings"].unionByName(new)}
 
 
 PROCESS_RELIST_REQUESTS_SQL = """

@@ -153,3 +153,15 @@ def test_unknown_old_agent_moves_nothing_even_if_homes_name_it(spark, scratch_di
     assert got == {1: (True, None, 0, False), 2: (True, None, 0, False)}
     t = published(spark, scratch_dir + "/u")
     assert {r["property_id"]: r["agent_id"] for r in t["homes"].collect()} == {20: 77, 21: None}
+
+
+@pytest.mark.parametrize("kind", ["new_home", "relist"])
+def test_batches_of_other_kinds(spark, scratch_dir, kind):
+    db = open_tables(spark, _path("odd"))
+    day = db["desk_requests"].where(F.col("kind") == kind).select(F.to_date("submitted_at").alias("d")).first()["d"]
+    rej = W.apply_request_batch(db, day, "reject", scratch_dir + "/r", kind).collect()[0]
+    assert rej["committed"]
+    t = published(spark, scratch_dir + "/r")
+    assert t["listings"].count() == db["listings"].count() + rej["sales_written"]
+    ab = W.apply_request_batch(db, day, "abort", scratch_dir + "/a", kind).collect()[0]
+    assert ab["committed"] == (ab["n_rejected"] == 0)
