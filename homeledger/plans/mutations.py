@@ -21,7 +21,7 @@ from ..session import job_folder
 from ..sources.store import publish
 from ..sources.tables import Tables, open_tables
 from ..operators.ranking import first_per_group
-from .analytics import AS_OF, distinct_favorites
+from .analytics import AS_OF, distinct_favorites, expensive_neighborhoods
 
 
 def _published(df: DataFrame, folder: str | None, name: str, extra: dict | None = None) -> DataFrame:
@@ -421,7 +421,6 @@ def write_covering_extracts(db: Tables, folder: str, min_beds: int = 3) -> DataF
 def expensive_neighborhoods_from_extract(prices: DataFrame, neighborhoods: DataFrame,
                                          min_avg: float = 500000.0) -> DataFrame:
     """``expensive_neighborhoods`` over the (neighborhood_id, price) extract."""
-    from .analytics import expensive_neighborhoods
     return expensive_neighborhoods(from_frames_like(prices, homes=prices, neighborhoods=neighborhoods), min_avg)
 
 

@@ -8,9 +8,11 @@ empty field, so the two stay distinct on the way back in.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..schema import SCHEMAS
+from ..schema import HOMES_WITHOUT_NEIGHBORHOOD, RAW_TABLES, SCHEMAS
+from .tables import Tables
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
@@ -53,11 +55,6 @@ def open_csv_tables(spark: SparkSession, folder: str, names=None, multiline: boo
     Homes stored before the neighborhood column existed are read with the seven
     older columns and given a null ``neighborhood_id``.
     """
-    from pyspark.sql import functions as F
-
-    from ..schema import HOMES_WITHOUT_NEIGHBORHOOD, RAW_TABLES
-    from .tables import Tables
-
     frames = {}
     for name in names or RAW_TABLES:
         path = f"{folder.rstrip('/')}/{name}.csv"
