@@ -105,6 +105,7 @@ SELECT name, listing_cnt,
        CAST(sign(s) * ((2 * abs(s) * 100 + c * 1000000) // (2 * c * 1000000)) AS DOUBLE) / 100 AS avg_price
 FROM g
 WHERE c > 0 AND s > 500000::HUGEINT * 1000000 * c
+ORDER BY avg_price DESC, name ASC NULLS LAST
 """
 
 
@@ -317,7 +318,7 @@ def monthly_sales_growth(db: Tables) -> DataFrame:
         F.col("_prev").cast("double").alias("prev_month"),
         rounded_ratio_pct(F.col("_total").cast("decimal(22,6)"), F.col("_prev").cast("decimal(22,6)"), 2)
         .alias("pct_change"),
-    )
+    ).orderBy(F.asc_nulls_last("month"))
 
 
 MONTHLY_SALES_GROWTH_SQL = """
@@ -332,6 +333,7 @@ SELECT month, CAST(t AS DOUBLE) / 1000000 AS total_sales, CAST(p AS DOUBLE) / 10
             ELSE CAST(sign(t - p) * sign(p) * ((2 * abs(t - p) * 10000 + abs(p)) // (2 * abs(p))) AS DOUBLE) / 100
        END AS pct_change
 FROM l
+ORDER BY month ASC NULLS LAST
 """
 
 

@@ -38,3 +38,17 @@ def test_report_matches_sql(spark, duck, name, fn, sql, folder):
     import os
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_matches_sql(fn(open_tables(spark, path)), duck(path), sql)
+
+
+@pytest.mark.parametrize("name,fn,sql", [
+    ("monthly_sales_growth", A.monthly_sales_growth, A.MONTHLY_SALES_GROWTH_SQL),
+    ("expensive_neighborhoods", A.expensive_neighborhoods, A.EXPENSIVE_NEIGHBORHOODS_SQL),
+    ("top_family_homes", A.top_family_homes, A.TOP_FAMILY_HOMES_SQL),
+    ("most_favorited", A.most_favorited, A.MOST_FAVORITED_SQL),
+    ("recent_large_sales", A.recent_large_sales, A.RECENT_LARGE_SALES_SQL),
+    ("mortgage_history", A.mortgage_history, A.MORTGAGE_HISTORY_SQL),
+], ids=lambda v: v if isinstance(v, str) else "")
+def test_ordered_reports_keep_their_order(spark, duck, name, fn, sql):
+    import os
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    assert_matches_sql(fn(open_tables(spark, path)), duck(path), sql, ordered=True)
