@@ -95,6 +95,15 @@ class Tables(Mapping):
     def subset(self, names: Iterable[str]) -> dict[str, DataFrame]:
         return {n: self[n] for n in names}
 
+    def register_views(self, names: Iterable[str] | None = None) -> list[str]:
+        """Register the tables as session temp views, so ``spark.sql`` can query them by name."""
+        done = []
+        for name in names if names is not None else list(self):
+            if name in self:
+                self[name].createOrReplaceTempView(name)
+                done.append(name)
+        return done
+
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)

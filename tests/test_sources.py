@@ -45,3 +45,11 @@ def test_command_line_lists_every_job():
     names = jobs()
     assert {"top_family_homes", "process_sale_requests", "monthly_sales_stream", "load_brokerage_tables"} <= set(names)
     assert len(names) >= 84
+
+
+def test_tables_as_sql_views(spark):
+    db = open_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    names = db.register_views(["homes", "neighborhoods"])
+    assert names == ["homes", "neighborhoods"]
+    n = spark.sql("SELECT count(*) FROM homes h JOIN neighborhoods n USING (neighborhood_id)").first()[0]
+    assert n == db["homes"].join(db["neighborhoods"], "neighborhood_id").count()
