@@ -523,8 +523,9 @@ def resolve_handover_chains(db: Tables) -> DataFrame:
 
     Pointer jumping: every round composes each agent's jump with the jump of its
     target, doubling the hops covered, so chains of any length resolve in
-    log2(edges) + 1 rounds of one self-join each.  Agents still unresolved after
-    that lie on or lead into a cycle.
+    log2(edges) + 1 rounds of one self-join each, and the loop stops early once
+    every chain has ended.  Agents still unresolved after the last round lie on
+    or lead into a cycle.
     """
     req = requests_of(db, "handover").where(
         F.col("old_agent_id").isNotNull() & F.col("new_agent_id").isNotNull()
@@ -544,6 +545,9 @@ def resolve_handover_chains(db: Tables) -> DataFrame:
         advanced = todo.join(step, "target").select("agent_id", F.col("_t2").alias("target"),
                                                     (F.col("hops") + F.col("_h2")).alias("hops"))
         jump = done.unionByName(advanced).checkpoint()
+        # Stop as soon as every chain has reached an agent without an edge.
+        if jump.join(has_edge, "target", "left_semi").isEmpty():
+            break
     final = jump.join(has_edge, "target", "left")
     cyc = F.col("_open").isNotNull()
     return final.select(

@@ -165,3 +165,18 @@ def test_batches_of_other_kinds(spark, scratch_dir, kind):
     assert t["listings"].count() == db["listings"].count() + rej["sales_written"]
     ab = W.apply_request_batch(db, day, "abort", scratch_dir + "/a", kind).collect()[0]
     assert ab["committed"] == (ab["n_rejected"] == 0)
+
+
+def test_chain_resolution_with_cycles_and_long_chains(spark):
+    # Made-up handovers: a 12-step chain, a 3-cycle, a chain into the cycle, and a superseded edge.
+    t0 = dt.datetime(2025, 6, 1)
+    rows = [(i, "handover", t0 + dt.timedelta(minutes=i), i, i + 1) for i in range(1, 13)]
+    rows += [(101, "handover", t0, 101, 102), (102, "handover", t0, 102, 103), (103, "handover", t0, 103, 101),
+             (104, "handover", t0, 104, 101),
+             (200, "handover", t0, 200, 201), (201, "handover", t0 + dt.timedelta(hours=1), 200, 202)]
+    reqs = spark.createDataFrame(rows, "request_id bigint, kind string, submitted_at timestamp, "
+                                       "old_agent_id bigint, new_agent_id bigint")
+    got = {r["agent_id"]: tuple(r)[1:] for r in W.resolve_handover_chains(from_frames(spark, desk_requests=reqs)).collect()}
+    assert got[1] == (13, 12, False) and got[12] == (13, 1, False)
+    assert all(got[a] == (None, None, True) for a in (101, 102, 103, 104))
+    assert got[200] == (202, 1, False)
