@@ -12,6 +12,8 @@ loaded and never writes one twice.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,34 +61,54 @@ def tag_rows(table: str, raw: DataFrame, parents: dict[str, DataFrame]) -> DataF
     return tagged.select(*cols, rule.alias("rule"))
 
 
+def load_levels() -> list[list[str]]:
+    """Tables grouped so that every table's parents sit in an earlier group."""
+    level: dict[str, int] = {}
+    for table in LOAD_ORDER:
+        parents = [fk.parent for fk in FOREIGN_KEYS if fk.table == table and table != "desk_requests"]
+        level[table] = 1 + max((level[p] for p in parents), default=-1)
+    return [[t for t in LOAD_ORDER if level[t] == n] for n in range(max(level.values()) + 1)]
+
+
+def _load_one(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str, table: str,
+              parents: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Load one table; returns (its clean rows as stored, its row of counts)."""
+    if fmt == "csv":
+        raw = read_csv_table(spark, raw_dir, table)
+    else:
+        raw = read_table(spark, raw_dir, table, check=True)
+    tagged = tag_rows(table, raw, parents).withColumn(
+        STATUS, F.when(F.col("rule").isNull(), "clean").otherwise("quarantined"))
+    stored = publish(spark, f"{out_dir}/{table}", {"rows": tagged}, {"rows": [STATUS]})["rows"]
+    clean = stored.where(F.col(STATUS) == "clean").select(*SCHEMAS[table].fieldNames())
+    summary = stored.groupBy().agg(
+        F.count_if(F.col(STATUS) == "clean").alias("rows_loaded"),
+        F.count_if(F.col(STATUS) == "quarantined").alias("rows_quarantined"))
+    rows_read = raw.agg(F.count(F.lit(1))).scalar()
+    counts = summary.select(
+        F.lit(table).alias("table_name"), rows_read.alias("rows_read"),
+        (rows_read - F.col("rows_loaded") - F.col("rows_quarantined")).alias("duplicates_dropped"),
+        "rows_quarantined", "rows_loaded")
+    return clean, counts
+
+
 def load_brokerage_tables(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
     """Load the twelve raw tables into ``out_dir``; one row of counts per table.
 
     ``fmt`` is 'parquet' (files ``<name>.parquet``) or 'csv' (headed ``<name>.csv``).
+    Tables whose parents are all loaded are submitted together from driver threads,
+    so Spark runs their jobs side by side; each table is still committed on its own.
     """
     parents: dict[str, DataFrame] = {}
-    counts = []
+    counts: dict[str, DataFrame] = {}
+    for group in load_levels():
+        with ThreadPoolExecutor(max_workers=len(group)) as pool:
+            futures = {t: pool.submit(_load_one, spark, raw_dir, out_dir, fmt, t, dict(parents)) for t in group}
+            for table, fut in futures.items():
+                parents[table], counts[table] = fut.result()
+    out = None
     for table in LOAD_ORDER:
-        if fmt == "csv":
-            raw = read_csv_table(spark, raw_dir, table)
-        else:
-            raw = read_table(spark, raw_dir, table, check=True)
-        tagged = tag_rows(table, raw, parents).withColumn(
-            STATUS, F.when(F.col("rule").isNull(), "clean").otherwise("quarantined"))
-        stored = publish(spark, f"{out_dir}/{table}", {"rows": tagged}, {"rows": [STATUS]})["rows"]
-        clean = stored.where(F.col(STATUS) == "clean").select(*SCHEMAS[table].fieldNames())
-        parents[table] = clean
-        summary = stored.groupBy().agg(
-            F.count_if(F.col(STATUS) == "clean").alias("rows_loaded"),
-            F.count_if(F.col(STATUS) == "quarantined").alias("rows_quarantined"))
-        rows_read = raw.agg(F.count(F.lit(1))).scalar()
-        counts.append(summary.select(
-            F.lit(table).alias("table_name"), rows_read.alias("rows_read"),
-            (rows_read - F.col("rows_loaded") - F.col("rows_quarantined")).alias("duplicates_dropped"),
-            "rows_quarantined", "rows_loaded"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
+        out = counts[table] if out is None else out.unionByName(counts[table])
     return out
 
 
