@@ -11,6 +11,7 @@ overwritten.  This assumes one writer per folder.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -49,11 +50,18 @@ def publish(spark: SparkSession, folder: str, tables: dict[str, DataFrame],
     if done is not None:
         return done
     attempt = uuid.uuid4().hex
-    for name, df in tables.items():
-        writer = df.write.mode("errorifexists")
+
+    def write(name: str) -> None:
+        writer = tables[name].write.mode("errorifexists")
         if partition_by and partition_by.get(name):
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(f"{folder}/attempts/{attempt}/{name}")
+
+    # The tables are independent writes; Spark runs their jobs side by side.  The
+    # manifest is written only after every one of them has finished.
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(tables)))) as pool:
+        for fut in [pool.submit(write, name) for name in tables]:
+            fut.result()
     rows = [(attempt, name) for name in tables]
     marker = spark.createDataFrame(rows, "attempt string, table_name string").coalesce(1)
     marker.write.mode("append").parquet(f"{folder}/{MANIFEST}")
