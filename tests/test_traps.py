@@ -167,3 +167,34 @@ def test_means_round_half_away_from_zero(spark):
                                    {"property_id": 2, "neighborhood_id": 1, "price": 1.005}])
     db = from_frames(spark, homes=homes, neighborhoods=hoods)
     assert A.expensive_neighborhoods(db, min_avg=0.0).collect()[0]["avg_price"] == 1.01
+
+
+def test_integrity_values_compare_exactly(spark):
+    from homeledger.plans import integrity as I
+    agents = frame(spark, "agents", [{"agent_id": 1, "email": "a@x.io"}, {"agent_id": 2, "email": "A@x.io"},
+                                     {"agent_id": 3, "email": None}, {"agent_id": 4, "email": None},
+                                     {"agent_id": 5, "email": "b@x.io"}, {"agent_id": 6, "email": "b@x.io"}])
+    empty_b, empty_s = empty(spark, "buyers"), empty(spark, "sellers")
+    got = [tuple(r) for r in I.check_unique(from_frames(spark, agents=agents, buyers=empty_b, sellers=empty_s)).collect()]
+    assert got == [("agents", "email", "b@x.io", 2)]
+    listings = frame(spark, "listings", [{"listing_id": 1, "status": "available "}, {"listing_id": 1, "status": "available "},
+                                         {"listing_id": 2, "status": "Sold"}, {"listing_id": 3, "status": None},
+                                         {"listing_id": 4, "status": "sold"}])
+    hoods = frame(spark, "neighborhoods", [{"neighborhood_id": 1, "school_rating": 0}, {"neighborhood_id": 2, "school_rating": 10}])
+    db = from_frames(spark, listings=listings, neighborhoods=hoods, schools=empty(spark, "schools"))
+    got = sorted(tuple(r) for r in I.check_domains(db).collect())
+    assert got == [("listings", "status", 1, "available "), ("listings", "status", 2, "Sold"),
+                   ("neighborhoods", "school_rating", 1, "0")]
+
+
+def test_reconciliation_counts_null_status_as_open(spark):
+    from homeledger.plans import market as M
+    sales = frame(spark, "home_sales", [{"transaction_id": 1, "property_id": 10}, {"transaction_id": 2, "property_id": 20},
+                                        {"transaction_id": 3, "property_id": None}])
+    morts = frame(spark, "mortgages", [{"mortgage_id": 1}, {"mortgage_id": 2}])
+    listings = frame(spark, "listings", [{"listing_id": 5, "property_id": 10, "status": "sold"},
+                                         {"listing_id": 6, "property_id": 20, "status": None},
+                                         {"listing_id": 6, "property_id": 20, "status": None}])
+    got = sorted(tuple(r) for r in M.sale_reconciliation(
+        from_frames(spark, home_sales=sales, mortgages=morts, listings=listings)).collect())
+    assert got == [(2, 20, True, 1), (3, None, False, 0)]
