@@ -52,3 +52,12 @@ def test_ordered_reports_keep_their_order(spark, duck, name, fn, sql):
     import os
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     assert_matches_sql(fn(open_tables(spark, path)), duck(path), sql, ordered=True)
+
+
+@pytest.mark.parametrize("k", [3, 25])
+def test_affordable_listings_for_larger_k(spark, duck, k):
+    import os
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    sql = A.AFFORDABLE_LISTINGS_SQL.replace("WHERE rn <= 1", f"WHERE rn <= {k}")
+    assert sql != A.AFFORDABLE_LISTINGS_SQL
+    assert_matches_sql(A.affordable_listings(open_tables(spark, path), k=k), duck(path), sql)
