@@ -112,3 +112,11 @@ def test_sale_likelihood_scores_open_listings(spark, scratch_dir):
         "listing_id").distinct().count()
     assert out.count() == n_open
     assert out.where((F.col("sale_probability") < 0) | (F.col("sale_probability") > 1)).count() == 0
+
+
+def test_similar_homes_with_other_parameters(spark, duck):
+    path = _path("sf0.01")
+    sql = RE.SIMILAR_HOMES_BY_FAVORITES_SQL.replace("HAVING count(*) >= 2", "HAVING count(*) >= 3").replace(
+        "WHERE rank <= 5", "WHERE rank <= 12")
+    got = RE.similar_homes_by_favorites(open_tables(spark, path), k=12, min_common=3)
+    assert_matches_sql(got, duck(path), sql)

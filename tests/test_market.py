@@ -50,3 +50,9 @@ def test_repeat_sales_index_matches_dense_least_squares(spark, duck):
     for m, i in idx.items():
         assert abs(got[m][0] - 100 * np.exp(b[i])) < 1e-6 * max(1.0, got[m][0])
     assert got[months[0]][0] == pytest.approx(100.0)
+
+
+def test_price_outliers_with_another_factor(spark, duck):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    sql = M.PRICE_OUTLIERS_SQL.replace("med.med * 3", "med.med * 2").replace("med.med / 3", "med.med / 2")
+    assert_matches_sql(M.price_outliers(open_tables(spark, path), factor=2.0), duck(path), sql)
