@@ -145,3 +145,17 @@ def test_reports_over_extracts_equal_reports_over_tables(spark, scratch_dir):
                      spark_rows(A.expensive_neighborhoods(db)))
     assert_same_rows(spark_rows(MU.idle_agents_from_extract(ext["agent_homes"], db["agents"])),
                      spark_rows(A.idle_agents(db)))
+
+
+def test_discount_with_a_wider_band(spark, duck):
+    path = _path("sf0.01")
+    db = open_tables(spark, path)
+    nid = db["homes"].groupBy("neighborhood_id").count().where("neighborhood_id is not null").orderBy(
+        F.desc("count")).first()["neighborhood_id"]
+    sql = MU.DISCOUNT_PRICES_SQL.replace("neighborhood_id = 12", f"neighborhood_id = {nid}").replace(
+        "BETWEEN 400000 AND 600000", "BETWEEN 100000 AND 900000").replace("0.97::DOUBLE", "0.9::DOUBLE")
+    out = MU.discount_prices(db, nid=nid, lo=100000.0, hi=900000.0, factor=0.9)
+    assert_matches_sql(out, duck(path), sql)
+    changed = out.join(db["homes"].select("property_id", F.col("price").alias("_old")), "property_id").where(
+        "price <> _old").count()
+    assert changed > 0
