@@ -45,3 +45,15 @@ def test_key_findings_on_made_up_rows(spark):
     assert got == [("", 3), ("1,2", 2)]
     clean = spark.createDataFrame([(1, 2)], "buyer_id bigint, property_id bigint")
     assert key_findings(clean, "favorites", ["buyer_id", "property_id"]).count() == 0
+
+
+def test_kpis_for_chosen_ids_keep_unknown_ids(spark, duck):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    db = open_tables(spark, path)
+    got = {r["neighborhood_id"]: r for r in K.neighborhood_stats(db, [1, 2, 2, 987654]).collect()}
+    assert set(got) == {1, 2, 987654}
+    assert got[987654]["property_cnt"] == 0 and got[987654]["avg_price"] is None and got[987654]["avg_school"] is None
+    full = {r["neighborhood_id"]: tuple(r) for r in K.neighborhood_stats(db).collect()}
+    assert tuple(got[1]) == full[1] and tuple(got[2]) == full[2]
+    buyers = {r["buyer_id"]: tuple(r) for r in K.buyer_activity_summary(db, [5, 424242]).collect()}
+    assert buyers[424242] == (424242, 0, 0, None, None, None)
