@@ -198,3 +198,21 @@ def test_reconciliation_counts_null_status_as_open(spark):
     got = sorted(tuple(r) for r in M.sale_reconciliation(
         from_frames(spark, home_sales=sales, mortgages=morts, listings=listings)).collect())
     assert got == [(2, 20, True, 1), (3, None, False, 0)]
+
+
+def test_property_card_and_active_counts_for_chosen_homes(spark):
+    homes = frame(spark, "homes", [{"property_id": 1, "address": "1 Rue Érable, Crème Fields, Town", "neighborhood_id": 9},
+                                   {"property_id": 2, "address": "1 Rue Erable, Creme Fields, Town"},
+                                   {"property_id": 3, "address": "3 Lone St"}])
+    listings = frame(spark, "listings", [{"listing_id": 10, "property_id": 1, "status": "available"},
+                                         {"listing_id": 10, "property_id": 1, "status": "available"},
+                                         {"listing_id": 11, "property_id": 1, "status": "sold"},
+                                         {"listing_id": 12, "property_id": 2, "status": "available"}])
+    hoods = frame(spark, "neighborhoods", [{"neighborhood_id": 9, "name": "Crème Fields"}])
+    db = from_frames(spark, homes=homes, listings=listings, neighborhoods=hoods)
+    card = sorted((r["property_id"], r["listing_id"], r["neighborhood"]) for r in
+                  A.property_card(db, "1 Rue Érable, Crème Fields, Town").collect())
+    assert card == [(1, 10, "Crème Fields"), (1, 11, "Crème Fields")]
+    assert A.property_card(db, "3 Lone St").count() == 0
+    counts = {r[0]: r[1] for r in A.active_listing_count(db, [1, 2, 3, 99, 1]).collect()}
+    assert counts == {1: 1, 2: 1, 3: 0, 99: 0}
