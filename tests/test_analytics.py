@@ -61,3 +61,17 @@ def test_affordable_listings_for_larger_k(spark, duck, k):
     sql = A.AFFORDABLE_LISTINGS_SQL.replace("WHERE rn <= 1", f"WHERE rn <= {k}")
     assert sql != A.AFFORDABLE_LISTINGS_SQL
     assert_matches_sql(A.affordable_listings(open_tables(spark, path), k=k), duck(path), sql)
+
+
+def test_headline_reports_with_other_parameters(spark, duck):
+    import datetime as dt
+    import os
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    db, con = open_tables(spark, path), duck(path)
+    sql = A.TOP_FAMILY_HOMES_SQL.replace("school_rating >= 8", "school_rating >= 5").replace(
+        "bedrooms >= 3", "bedrooms >= 2").replace("LIMIT 10", "LIMIT 40")
+    assert_matches_sql(A.top_family_homes(db, min_rating=5, min_beds=2, k=40), con, sql, ordered=True)
+    sql = A.RECENT_LARGE_SALES_SQL.replace("DATE '2025-07-01' - 30", "DATE '2025-03-01' - 90").replace(
+        "amount > 400000", "amount > 150000")
+    got = A.recent_large_sales(db, as_of=dt.date(2025, 3, 1), days=90, min_amount=150000.0)
+    assert_matches_sql(got, con, sql, ordered=True)
