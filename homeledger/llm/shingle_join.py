@@ -37,6 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
+from .membership import may_be_among
 from .shingles import mix, shingle_sets
 from .storage import materialize, read_table
 
@@ -324,7 +325,9 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
                 [*[batch.column(c) for c in ("cluster", "size", "set_id")], pa.array(blobs, pa.binary())],
                 ["cluster", "size", "set_id", "elements"])
 
-    texts = docs.select(F.col("doc_id").alias("_id"), "text").join(wanted, F.col("_id") == F.col("_doc"))
+    # Most documents are in no cluster: they are left out before the texts are shuffled.
+    likely = docs.filter(may_be_among(wanted.select("_doc"), F.col("doc_id")))
+    texts = likely.select(F.col("doc_id").alias("_id"), "text").join(wanted, F.col("_id") == F.col("_doc"))
     sets = materialize(texts.select("cluster", "size", "set_id", "text").mapInArrow(
         collect_sets, "cluster long, size long, set_id long, elements binary"), "sets")
     linked = _linked_sets(sets, percent)
