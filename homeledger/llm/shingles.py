@@ -88,7 +88,7 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
         hashes = word_hashes(own, at)
         runs = np.zeros(max(0, len(hashes) - words + 1), dtype=np.uint64)
         for k in range(words):
-            runs += hashes[k:len(hashes) - words + 1 + k] * _PLACE_WEIGHTS[k]
+            runs += hashes[k:k + len(runs)] * _PLACE_WEIGHTS[k]
         runs = mix(runs)
         for i in range(end - first):
             lo, hi = int(before[i]), int(before[i + 1])
