@@ -34,11 +34,13 @@ def exact_mean(col: str | Column) -> Column:
 
 def rounded_ratio_pct(num: Column, den: Column, places: int) -> Column:
     """(num - den) / den x 100, rounded half away from zero; null when den is null or 0."""
-    n = num.cast("decimal(38,6)")
-    d = den.cast("decimal(38,6)")
+    # Whole millionths on both sides: the quotient is rounded once, by adding half the divisor.
+    n = (num.cast(MONEY) * 1_000_000).cast("decimal(24,0)")
+    d = (den.cast(MONEY) * 1_000_000).cast("decimal(24,0)")
+    scaled = F.abs(n - d) * F.lit(2 * 10 ** (places + 2)).cast("decimal(10,0)") + F.abs(d)
+    whole = F.call_function("div", scaled, F.abs(d) * 2)
     return F.when(d.isNull() | (d == 0) | n.isNull(), F.lit(None)).otherwise(
-        F.round((n - d) * 100 / d, places)
-    ).cast("double")
+        F.signum(n - d) * F.signum(d) * whole / 10 ** places).cast("double")
 
 
 def monthly_payment(loan: Column, annual_rate_pct: Column, years: Column) -> Column:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .partitioning import broadcast_if_small, spread
+from ..sources.store import staged
 from .ranking import first_per_group
 
 GRAM = 4
@@ -63,13 +63,16 @@ def _confirm(wildcards: bool):
     plain = F.contains(F.col("_t"), F.col("_p"))
     if wildcards:
         wild = F.col("_p").contains("%") | F.col("_p").contains("_")
-        return F.when(wild, F.expr("_t LIKE concat('%', _p, '%')")).otherwise(plain)
+        # A backslash in a name stands for itself, so it is doubled for LIKE.
+        literal = F.replace(F.col("_p"), F.lit("\\"), F.lit("\\\\"))
+        return F.when(wild, F.like(F.col("_t"), F.concat(F.lit("%"), literal, F.lit("%")))).otherwise(plain)
     return plain
 
 
 def _keyed_matches(t: DataFrame, p: DataFrame, wildcards: bool) -> DataFrame:
     """(_tid, _p) for patterns with at least one literal character."""
-    keys = broadcast_if_small(_pattern_keys(p))
+    # Read back from storage: Spark broadcasts the keys only if their size is below its own limit.
+    keys = staged(_pattern_keys(p), "pattern-keys")
     lengths = sorted({GRAM} | {r["_klen"] for r in keys.select("_klen").distinct().collect()})
     # Pieces carry only the text id; candidates (a few per text) fetch the text back by id.
     cands = _text_pieces(t, lengths).join(keys.drop("_klen"), "_key").select("_tid", "_p").distinct()
@@ -77,8 +80,7 @@ def _keyed_matches(t: DataFrame, p: DataFrame, wildcards: bool) -> DataFrame:
 
 
 def _texts(texts: DataFrame, tid: str, text: str) -> DataFrame:
-    t = texts.where(F.col(text).isNotNull()).select(F.col(tid).alias("_tid"), F.lower(F.col(text)).alias("_t"))
-    return spread(t)
+    return texts.where(F.col(text).isNotNull()).select(F.col(tid).alias("_tid"), F.lower(F.col(text)).alias("_t"))
 
 
 def min_matching_id(texts: DataFrame, tid: str, text: str, patterns: DataFrame, pid: str, pat: str,

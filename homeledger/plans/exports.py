@@ -25,20 +25,6 @@ REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
     "mortgage_history": A.mortgage_history,
 }
 
-REPORT_SQL: dict[str, str] = {
-    "top_family_homes": A.TOP_FAMILY_HOMES_SQL,
-    "expensive_neighborhoods": A.EXPENSIVE_NEIGHBORHOODS_SQL,
-    "neighborhood_price_rank": A.NEIGHBORHOOD_PRICE_RANK_SQL,
-    "high_budget_buyers": A.HIGH_BUDGET_BUYERS_SQL,
-    "undervalued_homes": A.UNDERVALUED_HOMES_SQL,
-    "priciest_per_neighborhood": A.PRICIEST_PER_NEIGHBORHOOD_SQL,
-    "most_favorited": A.MOST_FAVORITED_SQL,
-    "idle_agents": A.IDLE_AGENTS_SQL,
-    "buyer_leads": A.BUYER_LEADS_SQL,
-    "monthly_sales_growth": A.MONTHLY_SALES_GROWTH_SQL,
-    "mortgage_history": A.MORTGAGE_HISTORY_SQL,
-}
-
 
 def export_report_results(db: Tables, folder: str, reports: Sequence[str] | None = None,
                           mode: str = "overwrite") -> DataFrame:
@@ -58,10 +44,5 @@ def export_report_results(db: Tables, folder: str, reports: Sequence[str] | None
     return spark.createDataFrame(written, "report_name string, rows_written bigint")
 
 
-EXPORT_REPORT_RESULTS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS report_name, count(*) AS rows_written FROM ({sql.strip()}) AS r{i}"
-    for i, (name, sql) in enumerate(REPORT_SQL.items()))
-
-
 def export_report_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_report_results(open_tables(spark, data_dir), job_folder(spark, "export_report_results", data_dir))

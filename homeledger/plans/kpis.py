@@ -141,18 +141,6 @@ def buyer_activity_summary(db: Tables, ids: Sequence[int] | None = None) -> Data
         "total_purchased", "last_inspection", "last_purchase")
 
 
-BUYER_ACTIVITY_SUMMARY_SQL = """
-SELECT b.buyer_id,
-       (SELECT count(*) FROM (SELECT DISTINCT buyer_id, property_id FROM favorites) f
-         WHERE f.buyer_id = b.buyer_id) AS favourite_cnt,
-       (SELECT count(*) FROM inspections i WHERE i.buyer_id = b.buyer_id) AS inspection_cnt,
-       (SELECT sum(amount) FROM home_sales s WHERE s.buyer_id = b.buyer_id) AS total_purchased,
-       (SELECT max(date) FROM inspections i WHERE i.buyer_id = b.buyer_id) AS last_inspection,
-       (SELECT max(date) FROM home_sales s WHERE s.buyer_id = b.buyer_id) AS last_purchase
-FROM (SELECT DISTINCT buyer_id FROM buyers) b
-"""
-
-
 def neighborhood_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighborhood_stats(open_tables(spark, data_dir))
 

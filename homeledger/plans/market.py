@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import utc_date
 from ..functions.numeric import exact_mean, exact_sum, monthly_payment
 from ..operators.numbering import global_positions, rank_desc, running_sum
 from ..operators.ranking import first_per_group
@@ -448,7 +449,7 @@ def request_arrival_lag(db: Tables) -> DataFrame:
     """Daily desk requests per kind, how many arrived over an hour late, and the worst delay."""
     r = db["desk_requests"].dropDuplicates(["request_id"])
     lag = F.unix_micros("received_at") - F.unix_micros("submitted_at")
-    return r.groupBy(F.to_date("submitted_at").alias("day"), "kind").agg(
+    return r.groupBy(utc_date("submitted_at").alias("day"), "kind").agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.count_if(lag > 3600 * 1000000).alias("n_late"),
         (F.max(lag) / 1e6).cast("double").alias("max_lag_seconds"))

@@ -18,12 +18,24 @@ from pyspark.sql import functions as F
 
 from ..schema import AVAILABLE
 from ..session import job_folder
+from ..sources.store import publish, published
 from ..sources.tables import Tables, open_tables
 from .analytics import AS_OF, distinct_favorites
 
 HOLDOUT_MOD = 10
 
 
+def saved_model(spark: SparkSession, path: str) -> PipelineModel | None:
+    """The model saved at ``path``, or None unless saving it was finished."""
+    return PipelineModel.load(path) if published(spark, f"{path}-saved") else None
+
+
+def save_model(model: PipelineModel, spark: SparkSession, path: str) -> None:
+    """Save ``model``, replacing what a stopped run left, and mark it as complete."""
+    model.write().overwrite().save(path)
+    publish(spark, f"{path}-saved", {"done": spark.range(1)})
+
+
 # --------------------------------------------------------------------------- home_price_model
 
 def price_features(homes: DataFrame) -> DataFrame:
@@ -58,16 +70,12 @@ def home_price_model(db: Tables, model_path: str | None = None) -> DataFrame:
 
     With ``model_path`` a saved model is reused, or the fitted one is saved there.
     """
-    model = None
-    if model_path is not None:
-        try:
-            model = PipelineModel.load(model_path)
-        except Exception:
-            model = None
+    spark = db["homes"].sparkSession
+    model = saved_model(spark, model_path) if model_path is not None else None
     if model is None:
         model = train_price_model(db)
         if model_path is not None:
-            model.write().save(model_path)
+            save_model(model, spark, model_path)
     scored = model.transform(price_features(db["homes"]))
     return scored.select("property_id", F.exp("prediction").alias("predicted_price"))
 
@@ -123,19 +131,15 @@ def sale_likelihood_model(db: Tables, as_of: dt.date = AS_OF, model_path: str |
     feats = listing_features(db, as_of)
     known = feats.where(F.col("listing_date") <= F.date_sub(F.lit(as_of), SELL_WINDOW_DAYS))
     train = sold_within(db, known, SELL_WINDOW_DAYS)
-    model = None
-    if model_path is not None:
-        try:
-            model = PipelineModel.load(model_path)
-        except Exception:
-            model = None
+    spark = db["homes"].sparkSession
+    model = saved_model(spark, model_path) if model_path is not None else None
     if model is None:
         pipe = Pipeline(stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01)])
         model = pipe.fit(train)
         if model_path is not None:
-            model.write().save(model_path)
+            save_model(model, spark, model_path)
     open_now = feats.where(F.col("status") == AVAILABLE)
     scored = model.transform(open_now)
     return scored.select("listing_id", "property_id",

@@ -71,28 +71,33 @@ def buyer_interactions(db: Tables) -> DataFrame:
     return u.groupBy("buyer_id", "property_id").agg(F.max("weight").alias("weight"))
 
 
-def buyer_home_recommendations(db: Tables, k: int = 5, neighbors: int = 20, min_common: int = 2) -> DataFrame:
-    """Up to k open, never-sold homes within budget per buyer, scored from what they did.
-
-    score(buyer, home) = sum over the buyer's interacted homes a of
-    weight(buyer, a) x common(a, home), where common comes from each home's
-    ``neighbors`` most co-saved homes.  Homes the buyer already touched are skipped.
-    Candidates come only through the co-saved lists, so work grows with interactions
-    times list length, never with buyers times homes.
+def buyer_home_recommendations(db: Tables, k: int = 5, min_common: int = 2) -> DataFrame:
+    """Up to k open, never-sold homes per buyer that others saved along with the buyer's own homes.
+
+    score(buyer, home) is the strongest link from a home the buyer touched: weight(buyer, a) x
+    common(a, home). Homes the buyer touched themself are skipped. In the list of a home's most
+    co-saved open homes, everything ahead of an entry scores at least as high for the same buyer.
+    So a buyer's k best lie within the first k + (homes they touched) entries of each list, and
+    reading only those loses nothing. ``within_budget`` tells whether the price fits; it is null
+    where the budget or the price is unknown.
     """
     inter = buyer_interactions(db)
-    sim = similar_homes_by_favorites(db, neighbors, min_common).select(
-        F.col("property_id").alias("_a"), F.col("similar_property_id").alias("property_id"), "common")
-    cand = inter.select("buyer_id", F.col("property_id").alias("_a"), "weight").join(sim, "_a")
-    scored = cand.groupBy("buyer_id", "property_id").agg(F.sum(F.col("weight") * F.col("common")).alias("score"))
+    touched = inter.groupBy("buyer_id").agg(F.count(F.lit(1)).alias("_touched"))
+    longest = touched.agg(F.max("_touched")).first()[0] or 0
+    homes = open_unsold_listings(db).select("property_id", "price").distinct()
+    counts = co_saved_counts(db["favorites"]).where(F.col("common") >= min_common).join(
+        homes.select(F.col("property_id").alias("similar_property_id")), "similar_property_id", "left_semi")
+    lists = top_k_per_group(counts, ["property_id"], [F.desc("common"), F.asc("similar_property_id")],
+                            k + longest, "_place").select(
+        F.col("property_id").alias("_a"), F.col("similar_property_id").alias("property_id"), "common", "_place")
+    near = inter.join(touched, "buyer_id").withColumnRenamed("property_id", "_a").join(lists, "_a").where(
+        F.col("_place") <= F.col("_touched") + k)
+    scored = near.groupBy("buyer_id", "property_id").agg(F.max(F.col("weight") * F.col("common")).alias("score"))
     scored = scored.join(inter.select("buyer_id", "property_id"), ["buyer_id", "property_id"], "left_anti")
-    open_homes = open_unsold_listings(db).select("property_id", "price").distinct()
-    buyers = db["buyers"].select("buyer_id", "budget")
-    ok = scored.join(open_homes, "property_id").join(buyers, "buyer_id").where(
-        F.col("budget").isNull() | (F.col("price") <= F.col("budget")))
-    ranked = top_k_per_group(ok, ["buyer_id"], [F.desc("score"), F.asc("property_id")], k, "rank")
-    return ranked.select("buyer_id", "property_id", F.col("score").cast("double"), "price",
-                         F.col("rank").cast("int"))
+    best = top_k_per_group(scored, ["buyer_id"], [F.desc("score"), F.asc("property_id")], k, "rank")
+    return best.join(homes, "property_id").join(db["buyers"].select("buyer_id", "budget"), "buyer_id").select(
+        "buyer_id", "property_id", F.col("score").cast("double"), "price", F.col("rank").cast("int"),
+        (F.col("price") <= F.col("budget")).alias("within_budget"))
 
 
 def similar_homes_by_favorites_job(spark: SparkSession, data_dir: str) -> DataFrame:

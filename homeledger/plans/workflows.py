@@ -17,6 +17,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import utc_date
 from ..operators.numbering import global_positions
 from ..operators.ranking import first_per_group
 from ..schema import AVAILABLE, DEFAULT_INTEREST_RATE, DEFAULT_TERM_YEARS, LOAN_TO_PRICE, SCHEMAS, SOLD
@@ -73,7 +74,7 @@ def judge_sales(db: Tables, requests: DataFrame | None = None) -> DataFrame:
     return out.select(
         "request_id", acc.alias("accepted"), "reason",
         keep(F.col("_tx")).alias("transaction_id"),
-        keep(F.to_date("submitted_at")).alias("sale_date"),
+        keep(utc_date("submitted_at")).alias("sale_date"),
         keep(F.col("amount")).alias("amount"),
         keep(F.lit(LOAN_TO_PRICE) * F.col("amount")).alias("loan_amount"),
         keep(F.coalesce(F.col("interest_rate"), F.lit(DEFAULT_INTEREST_RATE))).alias("interest_rate"),
@@ -204,7 +205,7 @@ def apply_request_batch(db: Tables, batch_day: dt.date = dt.date(2025, 6, 15), o
     """
     if on_error not in ("abort", "reject"):
         raise ValueError("on_error must be 'abort' or 'reject'")
-    day = db["desk_requests"].where(F.to_date("submitted_at") == F.lit(batch_day))
+    day = db["desk_requests"].where(utc_date("submitted_at") == F.lit(batch_day))
     if kind == "sale":
         judged, changes, cols = judge_sales(db, requests_of(db.replace(desk_requests=day), "sale")), sale_changes, \
             VERDICT_COLUMNS
@@ -276,7 +277,7 @@ def judge_new_homes(db: Tables) -> DataFrame:
         F.when(acc, hbase + F.col("_n")).alias("property_id"),
         F.when(acc, lbase + F.col("_n")).alias("listing_id"),
         F.when(acc, F.coalesce(F.col("neighborhood_id"), F.col("match_id"))).alias("neighborhood_id"),
-        F.when(acc, F.coalesce(F.col("listing_date"), F.to_date("submitted_at"))).alias("listing_date"),
+        F.when(acc, F.coalesce(F.col("listing_date"), utc_date("submitted_at"))).alias("listing_date"),
         "address", "price", "bedrooms", "bathrooms", "area_sqft", "agent_id")
 
 
@@ -352,7 +353,7 @@ def judge_relists(db: Tables) -> DataFrame:
     return out.select(
         "request_id", acc.alias("accepted"), "reason",
         F.when(acc, base + F.col("_n")).alias("listing_id"),
-        F.when(acc, F.coalesce(F.col("listing_date"), F.to_date("submitted_at"))).alias("listing_date"),
+        F.when(acc, F.coalesce(F.col("listing_date"), utc_date("submitted_at"))).alias("listing_date"),
         "property_id")
 
 
@@ -422,7 +423,7 @@ def _handover_paths(edges: DataFrame, origins: DataFrame, max_steps: int) -> Dat
     raise RuntimeError("handover paths did not end; edges form a loop")
 
 
-def judge_handovers(db: Tables, max_rounds: int = 64) -> tuple[DataFrame, DataFrame, DataFrame]:
+def judge_handovers(db: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Verdicts of handover requests applied one after another, plus final homes-to-agent moves.
 
     Returns (verdicts, origin_moves, deleted_agents).  A request's verdict depends only
@@ -448,7 +449,8 @@ def judge_handovers(db: Tables, max_rounds: int = 64) -> tuple[DataFrame, DataFr
             .withColumn("_self", F.col("old_agent_id") == F.col("new_agent_id"))).checkpoint()
     acc = base.select("request_id", F.col("_static").alias("accepted")).checkpoint()
     n_req = max(1, base.count())
-    for _ in range(max_rounds):
+    # Every round settles at least the earliest open request, so this ends.
+    while True:
         cur = base.join(acc, "request_id")
         edges = first_per_group(
             cur.where(F.col("accepted") & F.col("_old_ok").isNotNull()),
@@ -472,8 +474,6 @@ def judge_handovers(db: Tables, max_rounds: int = 64) -> tuple[DataFrame, DataFr
         if changed.isEmpty():
             break
         acc = new_acc
-    else:
-        raise RuntimeError("handover verdicts did not settle")
     # Final verdicts, home moves and deletions from the settled edges.
     cur = base.join(acc, "request_id")
     gone = edges.select(F.col("agent").alias("new_agent_id"), F.col("t").alias("_gone_at"))

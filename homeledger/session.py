@@ -9,6 +9,7 @@ import pathlib
 import tempfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "homeledger.output.dir"
 
@@ -81,6 +82,18 @@ def run_key(*parts: object) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
-def job_folder(spark: SparkSession, job: str, *parts: object) -> str:
-    """Folder of a job's run; the same inputs map to the same folder, so a rerun can resume."""
-    return f"{output_dir(spark)}/{job}/{run_key(*parts)}"
+def input_state(spark: SparkSession, data_dir: str) -> str:
+    """A digest of every input file's path, size and time of change; no file is opened for it."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(data_dir)
+    row = files.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("_h")).agg(
+        F.count("_h"), F.sum("_h")).first()
+    return f"{row[0]}:{row[1]}"
+
+
+def job_folder(spark: SparkSession, job: str, data_dir: str, *parts: object) -> str:
+    """Folder of a job's run over ``data_dir`` as it is now.
+
+    Unchanged inputs map to the same folder, so a stopped run resumes and a finished one is
+    reused. Any changed, added or removed file leads to a new folder and a new run.
+    """
+    return f"{output_dir(spark)}/{job}/{run_key(data_dir, input_state(spark, data_dir), *parts)}"

@@ -16,6 +16,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import checkpoint_dir
+
 MANIFEST = "_manifest"
 
 
@@ -25,6 +27,11 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> Data
     return df.sparkSession.read.parquet(path)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and read it back, so that Spark knows its true size."""
+    return write_parquet(df, f"{checkpoint_dir(df.sparkSession)}/staged/{name}-{uuid.uuid4().hex}")
+
+
 def published(spark: SparkSession, folder: str) -> dict[str, DataFrame] | None:
     """The tables of the committed attempt in ``folder``, or None if nothing was committed."""
     try:

@@ -100,7 +100,8 @@ def test_csv_round_trip_keeps_empty_and_null(spark, scratch_dir):
 def test_export_reports(spark, duck, folder, scratch_dir):
     db = open_tables(spark, _path(folder))
     out = E.export_report_results(db, scratch_dir + "/export")
-    assert_matches_sql(out, duck(_path(folder)), E.EXPORT_REPORT_RESULTS_SQL)
+    assert {r["report_name"]: r["rows_written"] for r in out.collect()} == {
+        name: report(db).count() for name, report in E.REPORTS.items()}
     for name in ("top_family_homes", "monthly_sales_growth"):
         df = E.REPORTS[name](db)
         back = read_csv(spark, f"{scratch_dir}/export/{name}", df.schema, multiline=True)

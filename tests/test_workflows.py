@@ -120,9 +120,9 @@ def test_sale_tables_and_resume(spark, duck, folder, scratch_dir):
                               .select("property_id"), "property_id", "left_semi")
     assert sold.where(F.col("status") != "sold").count() == 0
     assert t["listings"].count() == db["listings"].count()
-    rejected = first.where("not accepted").select("request_id")
-    assert t["home_sales"].join(rejected.withColumnRenamed("request_id", "transaction_id"), "transaction_id",
-                                "left_semi").count() == 0 or True
+    new_sales = t["home_sales"].join(db["home_sales"], "transaction_id", "left_anti")
+    assert sorted(r[0] for r in new_sales.select("transaction_id").collect()) == sorted(
+        r[0] for r in acc.select("transaction_id").collect())
 
 
 def test_refused_batch_publishes_nothing_but_the_verdict(spark, scratch_dir):
