@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import hashlib
 import os
 from collections.abc import Iterator
 
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from .shingles import mix, slices, utf8_parts
 from .storage import read_table
-from .word_blocks import ask_words, block_rows, bucket_count, distinct_words, put_back, unpack, write_blocks
+from .word_blocks import SCHEMA, ask_words, block_rows, bucket_count, distinct_words, join_answers, pack, put_back, unpack
 
 # The split pattern that the vocabularies are made for.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -90,7 +91,7 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _cut(buckets: int):
+def _cut(buckets: int, only: str):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, starts = utf8_parts(batch.column("text"))
@@ -104,7 +105,7 @@ def _cut(buckets: int):
                 counts = np.diff(np.searchsorted(begins, texts))
                 at = np.append(leads, len(own))[np.append(begins, len(codes))]
                 yield block_rows(doc_ids[first:end], counts, _hashes(codes, begins),
-                                 lambda i: own[at[i]:at[i + 1]].tobytes(), buckets)
+                                 lambda i: own[at[i]:at[i + 1]].tobytes(), buckets, only=only)
     return cut
 
 
@@ -117,8 +118,12 @@ def _hashes(codes: np.ndarray, begins: np.ndarray) -> np.ndarray:
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Per document: doc_id and token_ids, as one call of the tokenizer on the whole text gives them."""
-    blocks = write_blocks(docs.select(F.col("doc_id").cast("long"), "text"), _cut(bucket_count(docs)))
+    """Per document: doc_id and token_ids, as one call of the tokenizer on the whole text gives them.
+
+    ``docs`` is read twice and must yield the same batches both times, as files do.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    words, positions = (texts.mapInArrow(_cut(bucket_count(docs), only), SCHEMA) for only in ("words", "positions"))
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def encode_words(table: pa.Table) -> pa.Table:
@@ -131,28 +136,36 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         rows = []
         for block, numbers, own, _ in asked:
             size = lengths[own]
-            rows.append({"block": block, "numbers": numbers.tobytes(), "sizes": size.astype(np.uint32).tobytes(),
-                         "token_ids": flat[_spans(firsts[own], size)].tobytes()})
+            rows.append({"block": block, "numbers": pack(numbers), "sizes": pack(size.astype(np.uint32)),
+                         "token_ids": pack(flat[_spans(firsts[own], size)])})
         return pa.Table.from_pylist(rows, pa.schema(
             [("block", pa.int64()), ("numbers", pa.binary()), ("sizes", pa.binary()), ("token_ids", pa.binary())]))
 
-    def reassemble(block: pa.Table, answers: pa.Table) -> pa.Table:
-        row = block.to_pylist()[0]
-        numbers, sizes, flat = (np.frombuffer(b"".join(answers.column(c).to_pylist()), dtype=np.uint32)
+    def reassemble(table: pa.Table, answers: pa.Table) -> pa.Table:
+        numbers, sizes, flat = ([unpack(x, "<u4") for x in answers.column(c).to_pylist()]
                                 for c in ("numbers", "sizes", "token_ids"))
-        size, first = np.zeros((2, len(numbers)), dtype=np.int64)
-        size[numbers] = sizes
-        first[numbers] = np.cumsum(sizes, dtype=np.int64) - sizes
-        positions = unpack(row["positions"], "<u4")
-        each = size[positions]
-        ids = flat[_spans(first[positions], each)].astype(np.int32)
-        words_before = np.append(0, np.cumsum(unpack(row["counts"], "<i8")))
-        offsets = np.append(0, np.cumsum(each))[words_before]
-        return pa.table({"doc_id": pa.array(unpack(row["doc_ids"], "<i8")),
-                         "token_ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))})
-
-    answers = ask_words(blocks, encode_words, "block long, numbers binary, sizes binary, token_ids binary")
-    return put_back(blocks, answers, reassemble, "doc_id long, token_ids array<int>")
+        if table.num_rows and not numbers and any(unpack(x, "<i8").any() for x in table.column("counts").to_pylist()):
+            raise RuntimeError("the documents changed between two readings: write them to a table first")
+        numbers, flat = np.concatenate([*numbers, np.zeros(0, np.uint32)]), np.concatenate([*flat, np.zeros(0, np.uint32)])
+        ends = np.cumsum(np.concatenate([*sizes, np.zeros(0, np.uint32)]), dtype=np.int64)
+        size = join_answers([*sizes, np.zeros(0, np.uint32)], numbers).astype(np.int64)
+        first = join_answers([ends], numbers) - size
+        ids, lengths, tokens = [], [], []
+        for row in table.to_pylist():
+            positions = unpack(row["positions"], "<u4")
+            each = size[positions]
+            tokens.append(flat[_spans(first[positions], each)].astype(np.int32))
+            before = np.append(0, np.cumsum(unpack(row["counts"], "<i8")))
+            lengths.append(np.diff(np.append(0, np.cumsum(each))[before]))
+            ids.append(unpack(row["doc_ids"], "<i8"))
+        if not ids:
+            raise RuntimeError("the documents changed between two readings: write them to a table first")
+        offsets = np.append(0, np.cumsum(np.concatenate(lengths)))
+        return pa.table({"doc_id": pa.array(np.concatenate(ids)), "token_ids": pa.ListArray.from_arrays(
+            pa.array(offsets, pa.int32()), pa.array(np.concatenate(tokens), pa.int32()))})
+
+    answers = ask_words(words, encode_words, "block long, numbers binary, sizes binary, token_ids binary")
+    return put_back(positions, answers, reassemble, "doc_id long, token_ids array<int>")
 
 
 def _spans(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -177,10 +190,22 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Per document: doc_id, n_tokens, and the digests of its token ids and of what they decode to."""
-    return decode(encode(docs, ranks), ranks).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    shared = docs.sparkSession.sparkContext.broadcast({i: token for token, i in ranks.items()})
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decimal = {i: b" %d" % i for i in shared.value}
+        for batch in batches:
+            rows = []
+            for ids in batch.column("token_ids"):
+                ids = ids.values.to_pylist()
+                listed, text = (b"".join(map(t.__getitem__, ids)) for t in (decimal, shared.value))
+                rows.append((len(ids), hashlib.sha256(listed[1:]).hexdigest(), hashlib.sha256(text).hexdigest()))
+            counts, listed, texts = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(listed, pa.string()), pa.array(texts, pa.string())],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return encode(docs, ranks).mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def byte_pair_job(spark: SparkSession, data_dir: str) -> DataFrame:

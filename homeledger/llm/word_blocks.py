@@ -6,13 +6,14 @@ shuffled by their hash, packed per block, so that equal words of all blocks meet
 are dealt with once. The answers return to the block and are put back by position.
 
 A word that stands everywhere costs one entry a block, and what moves is the distinct words and
-the compressed positions, never a row per word. The blocks are written to shared storage first:
-numbers and words always come from the same pass.
+the compressed positions, never a row per word. A block is named by its contents. It may be cut
+twice, once for its words and once for its positions, if its table yields the same batches each
+time, as files do; otherwise keep the blocks with ``write_blocks`` first.
 """
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -41,8 +42,9 @@ def unpack(data: bytes, kind: str) -> np.ndarray:
 
 
 def block_rows(doc_ids: np.ndarray, counts: np.ndarray, hashes: np.ndarray, word: Callable[[int], bytes],
-               buckets: int, tallied: np.ndarray | None = None, weights: np.ndarray | None = None) -> pa.RecordBatch:
-    """The rows of one block.
+               buckets: int, tallied: np.ndarray | None = None, weights: np.ndarray | None = None,
+               only: str | None = None) -> pa.RecordBatch:
+    """The rows of one block; ``only`` its "words" or its "positions" if the other half isn't wanted.
 
     ``counts`` are words per document, ``hashes`` has one entry per word by position, and ``word``
     gives the bytes of the word at a position. ``tallied`` marks the positions that a word's tally
@@ -60,17 +62,21 @@ def block_rows(doc_ids: np.ndarray, counts: np.ndarray, hashes: np.ndarray, word
     bucket = (distinct % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    block = uuid.uuid4().int >> 65
-    rows = [(block, -1, pack(doc_ids), pack(counts), pack(positions), b"" if weights is None else pack(weights),
-             b"", b"", b"", b"")]
-    for b in np.flatnonzero(np.diff(ends)):
+    name = hashlib.blake2b(doc_ids.tobytes() + counts.tobytes() + positions.tobytes() + distinct.tobytes(), digest_size=8)
+    block = int.from_bytes(name.digest(), "little") >> 1
+    rows = []
+    if only != "words":
+        rows.append((block, -1, pack(doc_ids), pack(counts), pack(positions), b"" if weights is None else pack(weights),
+                     b"", b"", b"", b""))
+    for b in np.flatnonzero(np.diff(ends)) if only != "positions" else ():
         own = order[ends[b]:ends[b + 1]]
         words = [word(i) for i in first[own].tolist()]
         rows.append((block, int(b), b"", b"", b"", b"", pack(own.astype(np.uint32)),
                      pack(np.array([len(w) for w in words], dtype=np.uint32)),
                      zstandard.compress(b"".join(words), 3), pack(tallies[own])))
     kinds = [pa.int64()] * 2 + [pa.binary()] * 8
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], NAMES)
+    columns = zip(*rows) if rows else [()] * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], NAMES)
 
 
 def write_blocks(docs: DataFrame, cut: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
@@ -103,6 +109,14 @@ def ask_words(blocks: DataFrame, answer: Callable[[pa.Table], pa.Table], schema:
         "bucket").applyInArrow(answer, schema)
 
 
+def join_answers(parts: list[np.ndarray], numbers: np.ndarray) -> np.ndarray:
+    """Answers by the number of the word they are for."""
+    values = np.concatenate(parts)
+    found = np.zeros(int(numbers.max()) + 1 if len(numbers) else 0, dtype=values.dtype)
+    found[numbers] = values
+    return found
+
+
 def put_back(blocks: DataFrame, answers: DataFrame, combine: Callable[[pa.Table, pa.Table], pa.Table],
              schema: str) -> DataFrame:
     """Give each block's own row and its answers to ``combine``."""
