@@ -88,9 +88,9 @@ def test_recommendations_follow_their_definition(spark):
     db = from_frames(spark, favorites=fav, homes=homes, listings=listings, buyers=buyers,
                      inspections=empty_i, home_sales=empty_s)
     got = {(r["buyer_id"], r["property_id"]): r["score"] for r in RE.buyer_home_recommendations(db).collect()}
-    # common: (10,11)=2, (10,12)=2, (11,12)=2; buyer 1 saved 10 and 11 -> 12 scores 2 + 2.
-    # Buyer 3 (budget 250) saved 10 and 12 -> 11 scores 4 and fits; buyer 4 -> 10 scores 4.
-    assert got == {(1, 12): 4.0, (3, 11): 4.0, (4, 10): 4.0}
+    # common: (10,11)=2, (10,12)=2, (11,12)=2. A home scores by its strongest link, so each of the
+    # three homes that a buyer hasn't touched scores 2.
+    assert got == {(1, 12): 2.0, (3, 11): 2.0, (4, 10): 2.0}
 
 
 def test_price_model_quality_and_reuse(spark, scratch_dir):
