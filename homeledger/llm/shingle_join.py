@@ -14,8 +14,11 @@ The boundary between small and large lies where a set's subsets cost more than i
 lists. Runs that a great share of all documents use are left out of the parts: differences can only
 get fewer, so nothing is missed, and common lines don't fill the lists.
 
-Sets that share a key, directly or through others, form a cluster. Inside each cluster the sets
-themselves are compared, in blocks, and only a spanning forest of the links leaves a task. In a
+Sets that share a key, directly or through others, form a cluster. Documents that quote the same
+passages can chain many groups of copies into one cluster. Such a large cluster is split again by
+inverted lists of its sets' rarest runs, which similar sets must share and which quotes seldom reach.
+
+Inside each cluster the sets themselves are compared, in blocks, and only a spanning forest of the links leaves a task. In a
 large cluster everything is first compared with one block; after that only sets outside its largest
 component still need comparing. So a group of any number of near copies is neither expanded into
 pairs nor gathered in one task.
@@ -266,6 +269,44 @@ def _compare(cells: DataFrame, percent: int) -> DataFrame:
     return cells.groupBy("cell").applyInArrow(compare, "a long, b long")
 
 
+def split_large(sets: DataFrame, percent: int) -> DataFrame:
+    """``sets`` (cluster, size, set_id, elements) with their large clusters split; sets left alone there are gone.
+
+    With runs ordered by their use in the cluster, rarest first, two similar sets have one in common
+    among the first of each: as many as may be missing from the other, and one more.
+    """
+    large = sets.filter(F.col("size") > BLOCK_SETS)
+
+    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), BLOCK_SETS):
+                own = batch.slice(start, BLOCK_SETS)
+                held = [np.frombuffer(x.as_buffer(), dtype=np.int64) for x in own.column("elements")]
+                n = np.array([len(x) for x in held], dtype=np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(own.column(c).to_numpy(), n)) for c in ("cluster", "set_id")]
+                    + [pa.array(np.repeat(n, n)), pa.array(np.concatenate(held))], ["cluster", "set_id", "n", "run"])
+
+    runs = large.select("cluster", "set_id", "elements").mapInArrow(
+        list_runs, "cluster long, set_id long, n long, run long")
+    # A run that no other set has takes up a place among a set's first, but leads nowhere.
+    uses = runs.groupBy("cluster", "run").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1")
+    held = runs.join(uses, ["cluster", "run"]).groupBy("cluster", "set_id", "n").agg(
+        F.array_sort(F.collect_list(F.struct("uses", "run"))).alias("_held"))
+    first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    places = (first - F.col("n") + F.size("_held")).cast("int")
+    lists = materialize(held.filter(places > 0).select(
+        "cluster", "set_id", F.explode(F.slice("_held", F.lit(1), places)).alias("_run")).select(
+        "cluster", "set_id", "_run.run"), "rare-runs")
+    lowest = lists.groupBy("cluster", "run").agg(F.min("set_id").alias("b"))
+    parts = connected_components(lists.join(lowest, ["cluster", "run"]).select(F.col("set_id").alias("a"), "b"))
+    sizes = parts.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    named = materialize(parts.join(sizes, "component").select(
+        F.col("component").alias("cluster"), "size", F.col("node").alias("set_id")), "split-clusters")
+    return sets.filter(F.col("size") <= BLOCK_SETS).unionByName(
+        large.select("set_id", "elements").join(named, "set_id").select(*sets.columns))
+
+
 def _linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     """(node, component) of the sets (cluster, size, set_id, elements) that links connect."""
     blocks = F.ceil(F.col("size") / BLOCK_SETS)
@@ -320,17 +361,19 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
 
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blobs = [s.tobytes() for s in shingle_sets(batch.column("text"), words)]
+            sets = list(shingle_sets(batch.column("text"), words))
+            # Another text with the same doc_id isn't the set that was asked for.
+            own = pa.array([len(s) > 0 and _set_id(s) == i for s, i in zip(sets, batch.column("set_id").to_pylist())], pa.bool_())
             yield pa.RecordBatch.from_arrays(
-                [*[batch.column(c) for c in ("cluster", "size", "set_id")], pa.array(blobs, pa.binary())],
-                ["cluster", "size", "set_id", "elements"])
+                [*[batch.column(c) for c in ("cluster", "size", "set_id")], pa.array([s.tobytes() for s in sets], pa.binary())],
+                ["cluster", "size", "set_id", "elements"]).filter(own)
 
     # Most documents are in no cluster: they are left out before the texts are shuffled.
     likely = docs.filter(may_be_among(wanted.select("_doc"), F.col("doc_id")))
     texts = likely.select(F.col("doc_id").alias("_id"), "text").join(wanted, F.col("_id") == F.col("_doc"))
     sets = materialize(texts.select("cluster", "size", "set_id", "text").mapInArrow(
         collect_sets, "cluster long, size long, set_id long, elements binary"), "sets")
-    linked = _linked_sets(sets, percent)
+    linked = _linked_sets(split_large(sets, percent), percent)
     named = stands.join(linked, F.col("set_id") == F.col("node"), "left").select(
         "set_id", "_first", F.coalesce("component", "set_id").alias("component"))
     lowest = named.groupBy("component").agg(F.min("_first").alias("component_id"))
