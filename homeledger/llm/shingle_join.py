@@ -50,6 +50,8 @@ LIST_ENTRY_COST = 8
 LEVEL_RATIO = 1.5
 # Runs in at least this share of all documents, and in this many, are left out of the parts.
 COMMON_SHARE, COMMON_LEAST = 0.001, 50
+# Documents whose keys are sorted together before they leave a task.
+EMIT_ROWS = 2500
 # Sets per block of a comparison.
 BLOCK_SETS = 256
 
@@ -144,15 +146,23 @@ def profile_sets(docs: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch.column("text"), words))
-            met, n = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64),) * 2
-            often = n >= max(2, COMMON_SHARE * len(sets))
+            sizes, names, runs = [], [], [np.zeros(0, np.uint64)]
+            for elements in shingle_sets(batch.column("text"), words):
+                sizes.append(len(elements))
+                names.append(_set_id(elements))
+                runs.append(elements)
+            runs = np.concatenate(runs)
+            runs.sort()
+            # A sorted run that equals the one ``least`` - 1 places on is there so many times.
+            least = max(2, math.ceil(COMMON_SHARE * len(sizes)))
+            met = np.unique(runs[:1 - least][runs[:1 - least] == runs[least - 1:]])
+            n = np.searchsorted(runs, met, side="right") - np.searchsorted(runs, met)
             yield pa.RecordBatch.from_arrays([
                 pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                pa.array([[len(s) for s in sets]], pa.list_(pa.int64())),
-                pa.array([[_set_id(s) for s in sets]], pa.list_(pa.int64())),
-                pa.array([met[often].view(np.int64)], pa.list_(pa.int64())),
-                pa.array([n[often].astype(np.int64)], pa.list_(pa.int64()))],
+                pa.array([sizes], pa.list_(pa.int64())),
+                pa.array([names], pa.list_(pa.int64())),
+                pa.array([met.view(np.int64)], pa.list_(pa.int64())),
+                pa.array([n.astype(np.int64)], pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "set_id", "shingle", "n"])
 
     profiles = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -170,7 +180,7 @@ def candidate_edges(docs: DataFrame, words: int, percent: int, common: np.ndarra
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, EMIT_ROWS) for b in batches for i in range(0, len(b), EMIT_ROWS)):
             seen, keys, ids = set(), [], []
             for elements in shingle_sets(batch.column("text"), words):
                 if len(elements) and (name := _set_id(elements)) not in seen:

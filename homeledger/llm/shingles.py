@@ -10,6 +10,8 @@ import pyarrow as pa
 SPACES = b" \t\n\x0b\x0c\r"
 # Texts are hashed in slices of about this many bytes, which bounds the memory of the arrays.
 SLICE_BYTES = 1 << 21
+# Shingles need several arrays of eight times that, so they take smaller slices.
+SHINGLE_SLICE_BYTES = 1 << 18
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -36,11 +38,11 @@ def utf8_parts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", dtype=np.uint8), starts
 
 
-def slices(starts: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of values of about ``SLICE_BYTES`` together; a longer value is a range of its own."""
+def slices(starts: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of values of about ``size`` bytes together; a longer value is a range of its own."""
     first = 0
     while first < len(starts) - 1:
-        end = int(np.searchsorted(starts, starts[first] + SLICE_BYTES, side="right")) - 1
+        end = int(np.searchsorted(starts, starts[first] + size, side="right")) - 1
         end = max(first + 1, end)
         yield first, end
         first = end
@@ -81,7 +83,7 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
     A shorter text is one run; one without words has none. Letters A to Z count as small.
     """
     data, starts = utf8_parts(column)
-    for first, end in slices(starts):
+    for first, end in slices(starts, SHINGLE_SLICE_BYTES):
         base = starts[first]
         own = data[base:starts[end]]
         at, before = word_starts(own, starts[first:end + 1] - base)
