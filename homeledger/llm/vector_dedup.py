@@ -50,7 +50,13 @@ def distinct_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def projection_keys(vectors: DataFrame, passes: int = PASSES, seed: int = 7) -> DataFrame:
-    """Each vector once a pass, with its key in that pass."""
+    """Each vector once a pass, with its key in that pass.
+
+    Vectors keep their own number type, as single precision takes half the room in the shuffle.
+    """
+    kind = vectors.schema["vector"].dataType.simpleString()
+    if kind not in ("array<float>", "array<double>"):
+        kind = "array<double>"
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,8 +74,8 @@ def projection_keys(vectors: DataFrame, passes: int = PASSES, seed: int = 7) ->
                         ["pass", "label", "length", "key", "node", "vector"])
 
     return vectors.select(F.col("label").cast("string"), F.size("vector").alias("length"), "node", F.col(
-        "vector").cast("array<double>")).mapInArrow(
-        keys, "pass long, label string, length int, key long, node long, vector array<double>")
+        "vector").cast(kind)).mapInArrow(
+        keys, f"pass long, label string, length int, key long, node long, vector {kind}")
 
 
 def window_links(keyed: DataFrame, threshold: float, window: int = WINDOW) -> DataFrame:
