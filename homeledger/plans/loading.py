@@ -17,11 +17,16 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..schema import DOMAIN_RULES, FOREIGN_KEYS, LISTING_STATUSES, LOAD_ORDER, PRIMARY_KEYS, RATING_RANGE, SCHEMAS
+from ..schema import (
+    DOMAIN_RULES, FOREIGN_KEYS, HOMES_WITHOUT_NEIGHBORHOOD, LISTING_STATUSES, LOAD_ORDER, PRIMARY_KEYS, RATING_RANGE,
+    SCHEMAS, STATE_TABLES,
+)
 from ..session import job_folder
-from ..sources.csv_io import read_csv_table
-from ..sources.store import publish, published
-from ..sources.tables import read_table
+from ..sources.csv_io import open_csv_tables, read_csv
+from ..sources.store import publish, published, staged
+from ..sources.tables import Tables, read_table
+from .addresses import backfill_home_neighborhoods
+from .integrity import next_ids
 
 STATUS = "load_status"
 
@@ -70,14 +75,15 @@ def load_levels() -> list[list[str]]:
     return [[t for t in LOAD_ORDER if level[t] == n] for n in range(max(level.values()) + 1)]
 
 
-def _load_one(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str, table: str,
+def load_table(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str, table: str,
               parents: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Load one table; returns (its clean rows as stored, its row of counts)."""
     if fmt == "csv":
-        raw = read_csv_table(spark, raw_dir, table)
+        # Line breaks may stand in quoted text; homes may still lack their neighborhood column.
+        raw = open_csv_tables(spark, raw_dir, [table], multiline=True)[table]
     else:
         raw = read_table(spark, raw_dir, table, check=True)
-    tagged = tag_rows(table, raw, parents).withColumn(
+    tagged = tag_rows(table, raw, parents).withColumn("table_name", F.lit(table)).withColumn(
         STATUS, F.when(F.col("rule").isNull(), "clean").otherwise("quarantined"))
     stored = publish(spark, f"{out_dir}/{table}", {"rows": tagged}, {"rows": [STATUS]})["rows"]
     clean = stored.where(F.col(STATUS) == "clean").select(*SCHEMAS[table].fieldNames())
@@ -103,7 +109,7 @@ def load_brokerage_tables(spark: SparkSession, raw_dir: str, out_dir: str, fmt:
     counts: dict[str, DataFrame] = {}
     for group in load_levels():
         with ThreadPoolExecutor(max_workers=len(group)) as pool:
-            futures = {t: pool.submit(_load_one, spark, raw_dir, out_dir, fmt, t, dict(parents)) for t in group}
+            futures = {t: pool.submit(load_table, spark, raw_dir, out_dir, fmt, t, dict(parents)) for t in group}
             for table, fut in futures.items():
                 parents[table], counts[table] = fut.result()
     out = None
@@ -124,7 +130,29 @@ def quarantine(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """A loaded table's quarantined rows with the rule each broke."""
     stored = published(spark, f"{out_dir}/{table}")
     return stored["rows"].where(F.col(STATUS) == "quarantined").select(
-        F.lit(table).alias("table_name"), "rule", *SCHEMAS[table].fieldNames())
+        "table_name", "rule", *SCHEMAS[table].fieldNames())
+
+
+def set_up_from_csv(spark: SparkSession, csv_dir: str, folder: str) -> DataFrame:
+    """Set up the brokerage's eleven tables from headed CSV files and find each home's neighborhood.
+
+    Columns are taken by position.  Homes come in their older form without a neighborhood, which is
+    found from the address.  A row with too few or too many fields, or with a value that doesn't fit
+    its column, stops the run with an error that names the file, and no table is published.  Returns
+    the homes; ``next_ids`` in ``folder``'s "ids" run holds the next free id of each table.
+    """
+    tables = {}
+    for name in STATE_TABLES:
+        schema = HOMES_WITHOUT_NEIGHBORHOOD if name == "homes" else SCHEMAS[name]
+        tables[name] = read_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", schema, multiline=True, by_position=True)
+    if (done := published(spark, folder)) is None:
+        # Addresses are matched on parsed rows: a scan of two columns wouldn't notice a bad row.
+        for name in ("homes", "neighborhoods"):
+            tables[name] = staged(tables[name], f"{name}-from-csv")
+        tables["homes"] = backfill_home_neighborhoods(Tables(spark, None, tables))
+        done = publish(spark, folder, tables)
+    publish(spark, f"{folder}/ids", {"next_ids": next_ids(Tables(spark, None, done))})
+    return done["homes"]
 
 
 def _load_sql() -> str:

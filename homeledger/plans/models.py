@@ -13,14 +13,16 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import utc_date
 from ..schema import AVAILABLE
 from ..session import job_folder
 from ..sources.store import publish, published
 from ..sources.tables import Tables, open_tables
-from .analytics import AS_OF, distinct_favorites
+from .analytics import AS_OF
+from .listing_log import listing_status_history
 
 HOLDOUT_MOD = 10
 
@@ -87,63 +89,69 @@ def home_price_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- sale_likelihood_model
 
 SELL_WINDOW_DAYS = 90
+# Days in the past on which the listings open then are observed, one window apart.
+SNAPSHOTS = 8
+FEATURES = ["days_open", "log_days_open", "log_price", "log_area", "beds", "baths"]
 
 
-def listing_features(db: Tables, as_of: dt.date) -> DataFrame:
-    """Per distinct listing: home traits, buyer interest before ``as_of`` and the listing's age."""
-    listings = db["listings"].dropDuplicates(["listing_id"]).where(
-        F.col("property_id").isNotNull() & F.col("listing_date").isNotNull())
-    homes = db["homes"].select("property_id", "price", "area_sqft", "bedrooms", "bathrooms")
-    favs = distinct_favorites(db["favorites"]).groupBy("property_id").agg(F.count(F.lit(1)).alias("saves"))
-    insp = db["inspections"].groupBy("property_id").agg(F.count(F.lit(1)).alias("inspections"))
-    j = listings.join(homes, "property_id", "left").join(favs, "property_id", "left").join(insp, "property_id", "left")
-    return j.select(
-        "listing_id", "property_id", "listing_date", "status",
-        F.log1p(F.coalesce(F.col("price"), F.lit(0.0))).alias("log_price"),
-        F.log1p(F.coalesce(F.col("area_sqft"), F.lit(0.0))).alias("log_area"),
-        F.coalesce(F.col("bedrooms"), F.lit(0)).cast("double").alias("beds"),
-        F.coalesce(F.col("bathrooms"), F.lit(0)).cast("double").alias("baths"),
-        F.log1p(F.coalesce(F.col("saves"), F.lit(0))).alias("log_saves"),
-        F.log1p(F.coalesce(F.col("inspections"), F.lit(0))).alias("log_inspections"),
-        F.month("listing_date").cast("double").alias("month"))
+def _with_features(open_listings: DataFrame, homes: DataFrame) -> DataFrame:
+    """Model inputs of open listings (property_id, days_open); an unknown home has zeros."""
+    traits = homes.select("property_id", "price", "area_sqft", "bedrooms", "bathrooms")
 
+    def known(column: str) -> Column:
+        return F.greatest(F.coalesce(F.col(column).cast("double"), F.lit(0.0)), F.lit(0.0))
 
-def sold_within(db: Tables, listings: DataFrame, days: int) -> DataFrame:
-    """Label: 1 when the home has a sale dated within ``days`` after the listing date."""
-    sales = db["home_sales"].where(F.col("date").isNotNull()).select("property_id", F.col("date").alias("_sd"))
-    hit = listings.select("listing_id", "property_id", "listing_date").join(sales, "property_id").where(
-        (F.col("_sd") >= F.col("listing_date")) & (F.col("_sd") <= F.date_add("listing_date", days))
-    ).select("listing_id").distinct().withColumn("label", F.lit(1.0))
-    return listings.join(hit, "listing_id", "left").withColumn("label", F.coalesce("label", F.lit(0.0)))
+    return open_listings.join(traits, "property_id", "left").withColumns({
+        "log_days_open": F.log1p("days_open"), "log_price": F.log1p(known("price")), "log_area": F.log1p(known("area_sqft")),
+        "beds": known("bedrooms"), "baths": known("bathrooms")})
 
 
-FEATURES = ["log_price", "log_area", "beds", "baths", "log_saves", "log_inspections", "month"]
+def observed_listings(db: Tables, as_of: dt.date) -> DataFrame:
+    """Listings that were open on past days, with ``label`` 1 if they sold within the window that followed.
+
+    Only what was known on the day goes into the inputs.
+    """
+    days = F.array(*(F.lit(as_of - dt.timedelta(days=SELL_WINDOW_DAYS * k)) for k in range(1, SNAPSHOTS + 1)))
+    stays = listing_status_history(db["listing_changes"]).select(
+        "listing_id", utc_date("available_at").alias("_opened"), utc_date("sold_at").alias("_sold"), F.explode(days).alias("day"))
+    still_open = (F.col("_opened") <= F.col("day")) & (F.col("_sold").isNull() | (F.col("_sold") > F.col("day")))
+    seen = stays.where(still_open).select(
+        "listing_id", "day", F.date_diff("day", "_opened").cast("double").alias("days_open"),
+        F.coalesce(F.col("_sold") <= F.date_add("day", SELL_WINDOW_DAYS), F.lit(False)).cast("double").alias("label"))
+    return _with_features(seen.join(db["listings"].select("listing_id", "property_id").distinct(), "listing_id"), db["homes"])
+
+
+def open_listings(db: Tables, as_of: dt.date) -> DataFrame:
+    """Every listing whose status is exactly 'available', with the days since it last came on the market.
+
+    The listing date counts where the log has no opening; without either, the listing counts as a year old.
+    """
+    opened = listing_status_history(db["listing_changes"]).groupBy("listing_id").agg(
+        utc_date(F.max("available_at")).alias("_opened"))
+    listings = db["listings"].where(F.col("status") == AVAILABLE).dropDuplicates(["listing_id"])
+    age = F.date_diff(F.lit(as_of), F.coalesce("_opened", "listing_date"))
+    return _with_features(listings.join(opened, "listing_id", "left").select(
+        "listing_id", "property_id", F.greatest(F.coalesce(age, F.lit(365)), F.lit(0)).cast("double").alias("days_open")),
+        db["homes"])
 
 
 def sale_likelihood_model(db: Tables, as_of: dt.date = AS_OF, model_path: str | None = None) -> DataFrame:
-    """Probability that each open listing sells within 90 days.
+    """Probability that each open listing sells within 90 days: listing_id, property_id, sale_probability.
 
-    Trained on listings old enough for their outcome to be known (listed at least
-    90 days before ``as_of``), with a logistic regression; applied to the listings
-    whose status is exactly 'available'.  Returns listing_id, property_id,
-    sale_probability.
+    A logistic regression learns from the listings that were open on past days.  One listing in ten
+    is held out of training.
     """
-    feats = listing_features(db, as_of)
-    known = feats.where(F.col("listing_date") <= F.date_sub(F.lit(as_of), SELL_WINDOW_DAYS))
-    train = sold_within(db, known, SELL_WINDOW_DAYS)
     spark = db["homes"].sparkSession
     model = saved_model(spark, model_path) if model_path is not None else None
     if model is None:
-        pipe = Pipeline(stages=[
+        model = Pipeline(stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01)])
-        model = pipe.fit(train)
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001)]).fit(
+            observed_listings(db, as_of).where(F.col("listing_id") % HOLDOUT_MOD != 0))
         if model_path is not None:
             save_model(model, spark, model_path)
-    open_now = feats.where(F.col("status") == AVAILABLE)
-    scored = model.transform(open_now)
-    return scored.select("listing_id", "property_id",
-                         vector_to_array("probability")[1].alias("sale_probability"))
+    return model.transform(open_listings(db, as_of)).select(
+        "listing_id", "property_id", vector_to_array("probability")[1].alias("sale_probability"))
 
 
 def sale_likelihood_model_job(spark: SparkSession, data_dir: str) -> DataFrame:

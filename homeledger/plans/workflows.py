@@ -197,7 +197,7 @@ def apply_request_batch(db: Tables, batch_day: dt.date = dt.date(2025, 6, 15), o
                         folder: str | None = None, kind: str = "sale") -> DataFrame:
     """Apply one day's requests of one kind all or nothing.
 
-    ``kind`` is 'sale' (default), 'new_home' or 'relist'; the batch is that UTC day's
+    ``kind`` is 'sale' (default), 'new_home', 'relist' or 'handover'; the batch is that UTC day's
     distinct requests, judged by that kind's rules.  ``abort`` refuses the whole
     batch when any request is invalid; ``reject`` drops only the invalid ones.  A
     refused batch publishes nothing but its summary, so every table stays as it
@@ -213,8 +213,14 @@ def apply_request_batch(db: Tables, batch_day: dt.date = dt.date(2025, 6, 15), o
         judged, changes, cols = judge_new_homes(db.replace(desk_requests=day)), new_home_changes, NEW_HOME_COLUMNS
     elif kind == "relist":
         judged, changes, cols = judge_relists(db.replace(desk_requests=day)), relist_changes, RELIST_COLUMNS
+    elif kind == "handover":
+        judged, moves, deleted = judge_handovers(db.replace(desk_requests=day))
+        cols = judged.columns
+
+        def changes(state: Tables, _: DataFrame) -> dict[str, DataFrame]:
+            return handover_changes(state, moves, deleted)
     else:
-        raise ValueError("kind must be 'sale', 'new_home' or 'relist'")
+        raise ValueError("kind must be 'sale', 'new_home', 'relist' or 'handover'")
     if folder is not None:
         judged = judged.checkpoint()
     summary = judged.agg(F.count(F.lit(1)).alias("n_requests"), F.count_if(~F.col("accepted")).alias("n_rejected"))
@@ -439,7 +445,8 @@ def judge_handovers(db: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     homes = db["homes"].where(F.col("agent_id").isNotNull()).select("property_id", "agent_id")
     open_homes = homes.join(db["listings"].where(F.col("status") == AVAILABLE).select("property_id"),
                             "property_id", "left_semi")
-    active_origin = open_homes.select(F.col("agent_id").alias("origin")).distinct().withColumn("_active", F.lit(True))
+    active_origin = open_homes.select(F.col("agent_id").alias("origin")).distinct().withColumn(
+        "_active", F.lit(True)).checkpoint()  # one row per agent, read in every round
     home_counts = homes.groupBy(F.col("agent_id").alias("origin")).agg(F.count(F.lit(1)).alias("_homes"))
     base = (req.join(agents.withColumnRenamed("agent_id", "new_agent_id").withColumnRenamed("_exists", "_new_ok"),
                      "new_agent_id", "left")
@@ -506,14 +513,19 @@ def process_agent_handovers(db: Tables, folder: str | None = None) -> DataFrame:
     if folder is None:
         return verdicts
     verdicts, moves = verdicts.checkpoint(), moves.checkpoint()
+    tables = handover_changes(db, moves, deleted)
+    return publish(db["homes"].sparkSession, folder, tables | {"verdicts": verdicts})["verdicts"]
+
+
+def handover_changes(db: Tables, moves: DataFrame, deleted: DataFrame) -> dict[str, DataFrame]:
+    """Homes and agents after the accepted handovers."""
     homes = db["homes"]
     has_move = moves.select(F.col("origin").alias("agent_id"), F.lit(True).alias("_m"), "final_agent")
     new_homes = homes.join(has_move, "agent_id", "left").withColumn(
         "agent_id", F.when(F.col("_m").isNotNull(), F.col("final_agent")).otherwise(F.col("agent_id"))
     ).select(*homes.columns)
     agents = db["agents"].join(deleted.withColumnRenamed("agent", "agent_id"), "agent_id", "left_anti")
-    tables = {"homes": new_homes, "agents": agents, "verdicts": verdicts}
-    return publish(homes.sparkSession, folder, tables)["verdicts"]
+    return {"homes": new_homes, "agents": agents}
 
 
 # --------------------------------------------------------------------------- resolve_handover_chains

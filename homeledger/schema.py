@@ -63,6 +63,9 @@ SCHEMAS: dict[str, StructType] = {
         ("agent_id", L), ("neighborhood_id", L), ("listing_date", DT),
         ("old_agent_id", L), ("new_agent_id", L),
     ),
+    "listing_changes": _struct(
+        ("change_id", L), ("listing_id", L), ("changed_at", TS), ("status", S), ("list_price", D), ("transaction_id", L),
+    ),
     "transaction_audit": _struct(("id", L), ("tx_id", L), ("note", S), ("logged_at", TS)),
 }
 

@@ -28,9 +28,10 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, multiline: bool = False,
-             failfast: bool = True) -> DataFrame:
+             failfast: bool = True, by_position: bool = False) -> DataFrame:
     """Read headed CSV with a declared schema, never inferred; a malformed row fails the read.
 
+    The headers must be the schema's names, unless columns are taken ``by_position``.
     ``multiline`` allows newlines inside quoted fields but stops a file from being split.
     """
     opts = dict(CSV_OPTIONS)
@@ -40,7 +41,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, multiline
     opts["nullValue"] = "\u0000"
     opts["mode"] = "FAILFAST" if failfast else "PERMISSIVE"
     opts["multiLine"] = "true" if multiline else "false"
-    opts["enforceSchema"] = "false"
+    opts["enforceSchema"] = "true" if by_position else "false"
     return spark.read.schema(schema).options(**opts).csv(path)
 
 

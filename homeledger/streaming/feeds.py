@@ -179,8 +179,51 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+# --------------------------------------------------------------------------- current_listings_stream
+
+def current_listings_stream(listings: DataFrame, source: str, out_dir: str,
+                            files_per_batch: int | None = None) -> DataFrame:
+    """Keep each listing's status and asking price current as its changes stream in.
+
+    Each batch writes the listings it changes, as of their latest change in the batch.  The latest
+    written row of a listing is its current one, so late, repeated and replayed changes do no harm
+    and the stream needs no state of its own.  Listings without changes keep their stored status.
+    """
+    spark = listings.sparkSession
+    stored = listings.dropDuplicates(["listing_id"])
+    latest = F.max(F.struct("changed_at", "change_id", "status", "list_price")).alias("_last")
+    updates = f"{out_dir}/updates"
+    _run(read_stream(spark, source, "listing_changes", files_per_batch), "append", _epoch_writer(
+        updates, lambda batch: stored.select("listing_id", "property_id", "listing_date").join(
+            batch.groupBy("listing_id").agg(latest), "listing_id").select(
+            "listing_id", "property_id", "listing_date", "_last.*")), f"{out_dir}/checkpoint")
+    written = _read_epochs(spark, updates, "listing_id bigint, property_id bigint, listing_date date, "
+                                           "changed_at timestamp, change_id bigint, status string, list_price double")
+    newest = written.groupBy("listing_id").agg(latest)
+    return stored.join(newest, "listing_id", "left").select(
+        "listing_id", "property_id", "listing_date",
+        F.when(F.col("_last").isNull(), F.col("status")).otherwise(F.col("_last.status")).alias("status"),
+        F.col("_last.list_price").alias("list_price"), F.col("_last.changed_at").alias("changed_at"))
+
+
+CURRENT_LISTINGS_STREAM_SQL = """
+WITH c AS (
+  SELECT listing_id, arg_max({'s': status, 'p': list_price, 't': changed_at}, (changed_at, change_id)) AS x
+  FROM listing_changes GROUP BY listing_id
+)
+SELECT l.listing_id, l.property_id, l.listing_date, CASE WHEN c.listing_id IS NULL THEN l.status ELSE c.x.s END AS status,
+       c.x.p AS list_price, c.x.t AS changed_at
+FROM (SELECT DISTINCT * FROM listings) l LEFT JOIN c ON c.listing_id = l.listing_id
+"""
+
+
 # --------------------------------------------------------------------------- jobs
 
+def current_listings_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_listings_stream(open_tables(spark, data_dir)["listings"], table_stream_path(data_dir, "listing_changes"),
+                                   job_folder(spark, "current_listings_stream", data_dir))
+
+
 def monthly_sales_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_sales_stream(spark, table_stream_path(data_dir, "home_sales"),
                                 job_folder(spark, "monthly_sales_stream", data_dir))

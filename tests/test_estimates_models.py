@@ -3,6 +3,7 @@ import os
 import statistics
 
 import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from homeledger.plans import estimates as ES
@@ -104,14 +105,15 @@ def test_price_model_quality_and_reuse(spark, scratch_dir):
     assert again.count() == pred.count()
 
 
-def test_sale_likelihood_scores_open_listings(spark, scratch_dir):
+def test_sale_likelihood_beats_chance_on_held_out_listings(spark, scratch_dir):
     db = open_tables(spark, _path("sf0.01"))
     out = MO.sale_likelihood_model(db, model_path=scratch_dir + "/s")
-    n_open = db["listings"].where(F.col("status") == "available").where(F.col("listing_date").isNotNull()
-                                                                         & F.col("property_id").isNotNull()).select(
-        "listing_id").distinct().count()
+    n_open = db["listings"].where(F.col("status") == "available").select("listing_id").distinct().count()
     assert out.count() == n_open
-    assert out.where((F.col("sale_probability") < 0) | (F.col("sale_probability") > 1)).count() == 0
+    assert out.where("sale_probability IS NULL OR sale_probability NOT BETWEEN 0 AND 1").isEmpty()
+    held = MO.observed_listings(db, MO.AS_OF).where(F.col("listing_id") % MO.HOLDOUT_MOD == 0)
+    scored = MO.saved_model(spark, scratch_dir + "/s").transform(held)
+    assert BinaryClassificationEvaluator(labelCol="label").evaluate(scored) > 0.7
 
 
 def test_similar_homes_with_other_parameters(spark, duck):

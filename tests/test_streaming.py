@@ -83,3 +83,16 @@ def test_desk_request_stream_restart_drops_resubmissions(spark, scratch_dir):
     totals = {r["kind"]: r["n_requests"] for r in got.collect()}
     want = {r[0]: r[1] for r in db["desk_requests"].dropDuplicates(["request_id"]).groupBy("kind").count().collect()}
     assert totals == want
+
+
+def test_current_listings_with_late_changes_and_restart(spark, duck, scratch_dir):
+    folder = _path("odd")
+    # Files arrive newest first, so every later file holds older changes.
+    parts = _split(spark, folder, "listing_changes", scratch_dir + "/src", 3, [F.desc("changed_at"), F.desc("change_id")])
+    feed = scratch_dir + "/feed"
+    os.makedirs(feed)
+    listings = open_tables(spark, folder)["listings"]
+    for part in parts:
+        os.symlink(part, f"{feed}/{os.path.basename(part)}")
+        current = S.current_listings_stream(listings, feed + "/*", scratch_dir + "/out", files_per_batch=1)
+    assert_matches_sql(current, duck(folder), S.CURRENT_LISTINGS_STREAM_SQL)
