@@ -110,6 +110,8 @@ def write_archives(pages: DataFrame, path: str, chunk_chars: int = CHUNK_CHARS,
             F.collect_set(F.struct("payload_digest", "_first"))).alias("_refers")), "repeated-payloads")
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Small segments leave together, about a chunk's worth at a time.
+        ready, length = [], 0
         for batch in batches:
             for row in range(batch.num_rows):
                 page = {name: batch.column(name)[row].as_py() for name in ("page_id", "url")}
@@ -120,9 +122,14 @@ def write_archives(pages: DataFrame, path: str, chunk_chars: int = CHUNK_CHARS,
                 chunk, number = next(body), 1
                 while chunk is not None:
                     following = next(body, None)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([_segment(page, number, following is None, chunk)], pa.string())], ["value"])
+                    ready.append(_segment(page, number, following is None, chunk))
+                    length += len(ready[-1])
+                    if length >= chunk_chars:
+                        yield pa.RecordBatch.from_arrays([pa.array(ready, pa.string())], ["value"])
+                        ready, length = [], 0
                     chunk, number = following, number + 1
+        if ready:
+            yield pa.RecordBatch.from_arrays([pa.array(ready, pa.string())], ["value"])
 
     joined = pages.select(F.col("page_id").cast("long"), "url", "html").join(
         repeats, F.col("page_id") == F.col("_page"), "left").drop("_page")
