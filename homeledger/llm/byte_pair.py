@@ -8,8 +8,9 @@ position (see ``word_blocks``). Decoding joins the table of every token's bytes.
 The rule is applied to whole batches of characters at once: a pre-token starts where the sort of
 character changes, with three exceptions for spaces and contractions.
 
-A null text is empty and has no tokens. Rows that repeat an id are encoded separately. An empty
-table gives an empty result; extra columns are ignored. Special tokens have no meaning in texts.
+A null text is empty and has no tokens. A row without an id keeps its null. Rows that repeat an id
+are encoded separately. An empty table gives an empty result; extra columns are ignored. Special
+tokens have no meaning in texts.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ from pyspark.sql import functions as F
 
 from .shingles import mix, slices, utf8_parts
 from .storage import read_table
-from .word_blocks import SCHEMA, ask_words, block_rows, bucket_count, distinct_words, join_answers, pack, put_back, unpack
+from .word_blocks import (SCHEMA, ask_words, block_ids, block_rows, bucket_count, distinct_words, join_answers, pack,
+                          put_back, unpack)
 
 # The split pattern that the vocabularies are made for.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -95,7 +97,7 @@ def _cut(buckets: int, only: str):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, starts = utf8_parts(batch.column("text"))
-            doc_ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            doc_ids = batch.column("doc_id")
             for first, end in slices(starts):
                 own = data[starts[first]:starts[end]]
                 leads = np.flatnonzero((own & 0xC0) != 0x80)
@@ -157,11 +159,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             tokens.append(flat[_spans(first[positions], each)].astype(np.int32))
             before = np.append(0, np.cumsum(unpack(row["counts"], "<i8")))
             lengths.append(np.diff(np.append(0, np.cumsum(each))[before]))
-            ids.append(unpack(row["doc_ids"], "<i8"))
+            ids.append(block_ids(row))
         if not ids:
             raise RuntimeError("the documents changed between two readings: write them to a table first")
         offsets = np.append(0, np.cumsum(np.concatenate(lengths)))
-        return pa.table({"doc_id": pa.array(np.concatenate(ids)), "token_ids": pa.ListArray.from_arrays(
+        return pa.table({"doc_id": pa.concat_arrays(ids), "token_ids": pa.ListArray.from_arrays(
             pa.array(offsets, pa.int32()), pa.array(np.concatenate(tokens), pa.int32()))})
 
     answers = ask_words(words, encode_words, "block long, numbers binary, sizes binary, token_ids binary")

@@ -13,9 +13,9 @@ its share is what the tree leaves to spellings other than the known words'. Word
 the whole training corpus, each distinct word once (see ``word_blocks``).
 
 Texts are lower-cased (A to Z) and cut at ASCII white space; every text ends with an end token. A
-null text is empty: the end token alone. Rows that repeat an id are scored separately. Without any
-training text all scores come from equally likely bytes. An empty table gives an empty result;
-extra columns are ignored.
+null text is empty: the end token alone. A row without an id keeps its null. Rows that repeat an id
+are scored separately. Without any training text all scores come from equally likely bytes. An empty
+table gives an empty result; extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from .shingles import slices, utf8_parts, word_hashes
 from .storage import materialize, read_table
-from .word_blocks import ask_words, block_rows, bucket_count, distinct_words, pack, put_back, unpack, write_blocks
+from .word_blocks import ask_words, block_ids, block_rows, bucket_count, distinct_words, pack, put_back, unpack, write_blocks
 
 DEPTH = 6
 END = b"\n"
@@ -240,7 +240,7 @@ def score_texts(docs: DataFrame, training: Column, least_share: float = 2e-5) ->
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            ids = batch.column("doc_id")
             train = batch.column("_train").to_numpy(zero_copy_only=False)
             for first, end, texts in _texts(batch):
                 stream, starts = _stream(texts)
@@ -290,7 +290,7 @@ def score_texts(docs: DataFrame, training: Column, least_share: float = 2e-5) ->
         blended = np.log10((uses + imagined * spelling) / (total + imagined))
         firsts = np.cumsum(counts) - counts
         return pa.table({
-            "doc_id": pa.array(unpack(row["doc_ids"], "<i8")), "n_tokens": pa.array(counts),
+            "doc_id": block_ids(row), "n_tokens": pa.array(counts),
             "n_known": pa.array(np.add.reduceat((uses > 0).astype(np.int64), firsts)),
             "base_score": pa.array(np.add.reduceat(np.log10(uses + 1), firsts) - counts * np.log10(total + distinct + 1)),
             "score": pa.array(np.add.reduceat(blended, firsts))})

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from .storage import materialize
 
 # Columns of a block's own row (bucket -1), and of its rows of distinct words.
-SCHEMA = ("block long, bucket long, doc_ids binary, counts binary, positions binary, weights binary, "
+SCHEMA = ("block long, bucket long, doc_ids binary, no_id binary, counts binary, positions binary, weights binary, "
           "numbers binary, lengths binary, words binary, tallies binary")
 NAMES = [field.split()[0] for field in SCHEMA.split(", ")]
 
@@ -41,14 +41,19 @@ def unpack(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).reshape(-1).view(kind)
 
 
-def block_rows(doc_ids: np.ndarray, counts: np.ndarray, hashes: np.ndarray, word: Callable[[int], bytes],
+def block_ids(row: dict) -> pa.Array:
+    """The document ids of a block's own row, null where the document has none."""
+    return pa.array(unpack(row["doc_ids"], "<i8"), pa.int64(), mask=unpack(row["no_id"], "?"))
+
+
+def block_rows(doc_ids: pa.Array, counts: np.ndarray, hashes: np.ndarray, word: Callable[[int], bytes],
                buckets: int, tallied: np.ndarray | None = None, weights: np.ndarray | None = None,
                only: str | None = None) -> pa.RecordBatch:
     """The rows of one block; ``only`` its "words" or its "positions" if the other half isn't wanted.
 
-    ``counts`` are words per document, ``hashes`` has one entry per word by position, and ``word``
-    gives the bytes of the word at a position. ``tallied`` marks the positions that a word's tally
-    counts; ``weights`` are further numbers kept by position.
+    ``doc_ids`` are 64-bit integers or null, ``counts`` are words per document, ``hashes`` has one
+    entry per word by position, and ``word`` gives the bytes of the word at a position. ``tallied``
+    marks the positions that a word's tally counts; ``weights`` are further numbers kept by position.
     """
     distinct, first, number, uses = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
     # Frequent words get small numbers, which compress best.
@@ -62,19 +67,22 @@ def block_rows(doc_ids: np.ndarray, counts: np.ndarray, hashes: np.ndarray, word
     bucket = (distinct % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    name = hashlib.blake2b(doc_ids.tobytes() + counts.tobytes() + positions.tobytes() + distinct.tobytes(), digest_size=8)
+    # Nulls are kept apart: an integer column that has one turns into floats in NumPy.
+    no_id = doc_ids.is_null().to_numpy(zero_copy_only=False)
+    ids = doc_ids.fill_null(0).to_numpy(zero_copy_only=False)
+    name = hashlib.blake2b(ids.tobytes() + no_id.tobytes() + counts.tobytes() + positions.tobytes() + distinct.tobytes(), digest_size=8)
     block = int.from_bytes(name.digest(), "little") >> 1
     rows = []
     if only != "words":
-        rows.append((block, -1, pack(doc_ids), pack(counts), pack(positions), b"" if weights is None else pack(weights),
-                     b"", b"", b"", b""))
+        rows.append((block, -1, pack(ids), pack(no_id), pack(counts), pack(positions),
+                     b"" if weights is None else pack(weights), b"", b"", b"", b""))
     for b in np.flatnonzero(np.diff(ends)) if only != "positions" else ():
         own = order[ends[b]:ends[b + 1]]
         words = [word(i) for i in first[own].tolist()]
-        rows.append((block, int(b), b"", b"", b"", b"", pack(own.astype(np.uint32)),
+        rows.append((block, int(b), b"", b"", b"", b"", b"", pack(own.astype(np.uint32)),
                      pack(np.array([len(w) for w in words], dtype=np.uint32)),
                      zstandard.compress(b"".join(words), 3), pack(tallies[own])))
-    kinds = [pa.int64()] * 2 + [pa.binary()] * 8
+    kinds = [pa.int64()] * 2 + [pa.binary()] * 9
     columns = zip(*rows) if rows else [()] * len(kinds)
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], NAMES)
 
@@ -120,5 +128,5 @@ def join_answers(parts: list[np.ndarray], numbers: np.ndarray) -> np.ndarray:
 def put_back(blocks: DataFrame, answers: DataFrame, combine: Callable[[pa.Table, pa.Table], pa.Table],
              schema: str) -> DataFrame:
     """Give each block's own row and its answers to ``combine``."""
-    own = blocks.filter("bucket = -1").select("block", "doc_ids", "counts", "positions", "weights")
+    own = blocks.filter("bucket = -1").select("block", "doc_ids", "no_id", "counts", "positions", "weights")
     return own.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(combine, schema)
