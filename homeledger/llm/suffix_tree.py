@@ -279,12 +279,15 @@ def score_texts(docs: DataFrame, training: Column, least_share: float = 2e-5) ->
     imagined = max(1, distinct)
 
     def add_scores(block: pa.Table, answers: pa.Table) -> pa.Table:
-        row = block.to_pylist()[0]
-        positions, counts = unpack(row["positions"], "<u4"), unpack(row["counts"], "<i8")
         numbers = np.concatenate([unpack(x, "<u4") for x in answers.column("numbers").to_pylist()])
-        uses = np.zeros(len(numbers))
-        uses[numbers] = np.concatenate([unpack(x, "<i8") for x in answers.column("uses").to_pylist()])
-        uses = uses[positions]
+        by_number = np.zeros(len(numbers))
+        by_number[numbers] = np.concatenate([unpack(x, "<i8") for x in answers.column("uses").to_pylist()])
+        # Blocks with equal contents share a name; each has a row of its own.
+        return pa.concat_tables([score_block(row, by_number) for row in block.to_pylist()])
+
+    def score_block(row: dict, by_number: np.ndarray) -> pa.Table:
+        positions, counts = unpack(row["positions"], "<u4"), unpack(row["counts"], "<i8")
+        uses = by_number[positions]
         spelling = 10.0 ** unpack(row["weights"], "<f2").astype(np.float64)
         spelling[uses == 0] = max(1e-6, 1 - spelt)
         blended = np.log10((uses + imagined * spelling) / (total + imagined))
