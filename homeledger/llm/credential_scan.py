@@ -5,10 +5,11 @@ identifiers, and long hexadecimal strings.
 
 Other strings are credentials only in company. A bare random-looking token, a login name or a
 service address says little; a token near an identifier or an address is a usable credential set.
-These weak candidates are linked by an interval join: positions are cut into bins as wide as the
-linking distance, and each candidate meets its own and the two neighbouring bins of the same
-document. A bin keeps only its first and last part of each sort, which is all that the distance
-test needs, so a document with any number of parts never forms pairs.
+These weak candidates are linked by an interval join on the gap between them, from one's end to the
+other's start. Positions are cut into bins, every part stands in all bins that it covers, and each
+candidate meets its own and the neighbouring bins of the same document. A bin keeps only the first
+start and the last end of each sort, which is all that the distance test needs, so a document with
+any number of parts never forms pairs.
 
 Positions count code points, ends are exclusive. A null text is empty and has no spans. Rows that
 repeat an id with different texts share their linked parts. An empty table gives an empty result;
@@ -70,22 +71,23 @@ def find_parts(docs: DataFrame) -> DataFrame:
 
 
 def link_parts(parts: DataFrame, distance: int = 200) -> DataFrame:
-    """Weak spans that start within ``distance`` of a complementary part: doc_id and array ``linked``.
+    """Weak spans at most ``distance`` characters away from a complementary part: doc_id and array ``linked``.
 
     A weak secret needs an identifier or an endpoint, a weak identifier or endpoint needs a secret.
     """
     roles = F.array(*[F.lit(ROLES[k]) for k in KINDS])
+    # One wider than the distance: parts that are near enough never have a whole bin between them.
+    width = distance + 1
     placed = parts.filter(F.size("weak") > 0).select(
         "doc_id", F.explode(F.concat("strong", "weak")).alias("span")).select(
         "doc_id", "span", (F.element_at(roles, F.col("span.kind") + 1) == "secret").alias("_secret"),
-        F.floor(F.col("span.start") / distance).alias("_bin"))
+        F.explode(F.sequence(F.floor(F.col("span.start") / width), F.floor((F.col("span.end") - 1) / width))).alias("_bin"))
     ends = placed.groupBy("doc_id", "_bin", "_secret").agg(
-        F.min("span.start").alias("_first"), F.max("span.start").alias("_last"))
+        F.min("span.start").alias("_first"), F.max("span.end").alias("_last"))
     # Each bin's ends are offered to the candidates of the bin itself and of both neighbours.
     offered = ends.select("doc_id", (~F.col("_secret")).alias("_secret"), "_first", "_last",
                           F.explode(F.array(*[F.col("_bin") + d for d in (-1, 0, 1)])).alias("_bin"))
-    start = F.col("span.start")
-    near = (F.abs(F.col("_first") - start) <= distance) | (F.abs(F.col("_last") - start) <= distance)
+    near = (F.col("span.start") - F.col("_last") <= distance) & (F.col("_first") - F.col("span.end") <= distance)
     weak = placed.filter(F.col("span.kind") >= len(STRONG))
     return weak.join(offered, ["doc_id", "_bin", "_secret"]).filter(near).groupBy("doc_id").agg(
         F.collect_set("span").alias("linked"))
