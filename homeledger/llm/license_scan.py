@@ -2,19 +2,22 @@ r"""Finding license notices in documents.
 
 Exact phrases are counted where their words stand one after another, whatever separates them.
 
-Reworded notices are found by an exact set-similarity join between every line of every text and
-the notice templates. All templates' words are ordered by how often the whole corpus uses them,
-rarest first. A line holds at least ``containment`` of a template's distinct words only if
+Reworded notices are found by an exact set-similarity join between runs of consecutive words and the
+notice templates, whatever line breaks or comment signs stand between the words. A run is at most
+``SPREAD`` times as long as the template, so words scattered over a long text are no notice. Texts
+are cut into passages that overlap by the longest run, so every run lies in one of them. All
+templates' words are ordered by how many texts hold them, rarest first. A passage can have a run
+with at least ``containment`` of a template's distinct words only if
 
 * it has that many of the templates' words at all (length filter),
 * one of the template's rarest words, its prefix, is among them (prefix filter), and
 * enough words follow that first common word on both sides (positional filter).
 
-Lines that pass are checked word for word, so nothing is missed and nothing is approximate.
+In passages that pass, every run is checked word for word, so nothing is missed and nothing is
+approximate.
 
 Words are ASCII letters (lower-cased), digits and all non-ASCII characters. A null text is empty
-and has no words. Equal lines of one document count once. An empty table gives an empty result;
-extra columns are ignored.
+and has no words. An empty table gives an empty result; extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -54,10 +57,14 @@ TEMPLATES = (
     ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mpl-2"),
 )
 
+# Length of the longest run that can be a notice, in lengths of its template.
+SPREAD = 1.5
+# Words from the start of one passage to the start of the next.
+STEP = 64
+
 
 def _template_words(text: str) -> list[str]:
-    kept = "".join(c if c.isalnum() else " " for c in text.lower())
-    return sorted(set(kept.split()))
+    return "".join(c if c.isalnum() else " " for c in text.lower()).split()
 
 
 def _lowered(text: Column) -> Column:
@@ -98,56 +105,69 @@ def phrase_places(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFra
         F.coalesce(if_hit(labels), F.array().cast("array<string>")).alias("_base_labels"))
 
 
-def matching_lines(docs: DataFrame, templates=TEMPLATES, containment: float = 0.85) -> DataFrame:
-    """Every (doc_id, line, label, score) whose line holds at least ``containment`` of a template's words."""
-    sets = [(_template_words(text), label) for text, label in templates]
-    vocabulary = sorted({w for words, _ in sets for w in words})
-    lines = docs.select("doc_id", F.explode(F.split(_lowered(F.col("text")), "\n")).alias("_line"))
+def _passages(text: Column, longest: int) -> Column:
+    """The words of a text in passages, such that any ``longest`` consecutive words share one."""
+    # The array of one element has the text cut into words once, not once a passage.
+    return F.flatten(F.transform(F.array(split_words(text, GAP)), lambda words: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.lit(0), F.floor((F.size(words) - 1) / STEP)).cast("int")),
+        lambda k: F.slice(words, k * STEP + 1, STEP + longest - 1))))
+
 
-    def held(ordered: list[str]) -> Column:
-        return F.array_intersect(F.array(*[F.lit(w) for w in ordered]), split_words(F.col("_line"), GAP))
+def matching_runs(docs: DataFrame, templates=TEMPLATES, containment: float = 0.85) -> DataFrame:
+    """Every (doc_id, label, score) where a run of words holds at least ``containment`` of a template's words."""
+    sets = [(sorted(set(words)), math.ceil(SPREAD * len(words)), label)
+            for words, label in ((_template_words(text), label) for text, label in templates)]
+    vocabulary = sorted({w for words, _, _ in sets for w in words})
+    texts = docs.select("doc_id", _lowered(F.col("text")).alias("_text"))
 
-    # One row per template word: the corpus-wide count of lines that use it sets the order.
-    uses = dict(lines.select(F.explode(held(vocabulary)).alias("word")).groupBy("word").count().collect())
-    order = sorted(vocabulary, key=lambda w: (uses.get(w, 0), w))
-    rank = {w: i for i, w in enumerate(order)}
-    prefix_rows = []
-    for words, label in sets:
+    # The number of texts that hold each template word sets the order.
+    uses = texts.agg(*[F.count_if(F.contains("_text", F.lit(w))) for w in vocabulary]).first()
+    rank = {w: i for i, (_, w) in enumerate(sorted(zip(uses, vocabulary)))}
+    order = sorted(vocabulary, key=rank.get)
+    prefix_rows, likely = [], []
+    for words, reach, label in sets:
         words = sorted(words, key=rank.get)
         need = math.ceil(containment * len(words) - 1e-9)
-        prefix_rows += [(w, i, need, label, words) for i, w in enumerate(words[:len(words) - need + 1])]
-    columns = ("_word", "_at", "_need", "label", "_words")
+        prefix = words[:len(words) - need + 1]
+        prefix_rows += [(w, i, need, reach, label, words) for i, w in enumerate(prefix)]
+        held = [F.contains("_text", F.lit(w)) for w in words]
+        likely.append(reduce(or_, held[:len(prefix)]) & (sum((h.cast("int") for h in held), F.lit(0)) >= need))
+    columns = ("_word", "_at", "_need", "_reach", "label", "_words")
     prefixes = docs.sparkSession.range(1).select(F.inline(F.array(*[
         F.struct(*[F.lit(v).alias(c) for c, v in zip(columns, row)]) for row in prefix_rows])))
-    rare = sorted({r[0] for r in prefix_rows})
-    shortest = min(r[2] for r in prefix_rows)
-    # Most lines lack every rare word; a plain search finds that out before they are cut into words.
-    likely = lines.filter(reduce(or_, [F.contains(F.col("_line"), F.lit(w)) for w in rare]))
-    # The line's template words, in the same global order.
-    candidates = likely.select("doc_id", "_line", held(order).alias("_held")).filter(F.size("_held") >= shortest)
-    placed = candidates.select("doc_id", "_line", "_held", F.posexplode("_held").alias("_pos", "_word"))
+    shortest, longest = min(r[2] for r in prefix_rows), max(r[3] for r in prefix_rows)
+    # Most texts lack a template's words; a plain search finds that out before they are cut into words.
+    passages = texts.filter(reduce(or_, likely)).select(
+        "doc_id", F.explode(_passages(F.col("_text"), longest)).alias("_passage"))
+    # The passage's template words, in the same global order.
+    candidates = passages.select("doc_id", "_passage", F.array_intersect(
+        F.array(*[F.lit(w) for w in order]), "_passage").alias("_held")).filter(F.size("_held") >= shortest)
+    placed = candidates.select("doc_id", "_passage", "_held", F.posexplode("_held").alias("_pos", "_word"))
     # The prefix table has a few dozen rows, fixed by the templates.
     met = placed.join(F.broadcast(prefixes), "_word").filter(
         (F.size("_held") - F.col("_pos") >= F.col("_need")) & (F.size("_words") - F.col("_at") >= F.col("_need")))
-    common = F.size(F.array_intersect("_words", "_held"))
-    return met.filter(common >= F.col("_need")).select(
-        "doc_id", F.col("_line").alias("line"), "label", (common / F.size("_words")).alias("score")).distinct()
+    near = met.filter(F.size(F.array_intersect("_words", "_held")) >= F.col("_need"))
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("_passage") - F.col("_reach") + 1))
+    common = F.array_max(F.transform(starts, lambda i: F.size(
+        F.array_intersect("_words", F.slice("_passage", i, F.col("_reach"))))))
+    return near.select("doc_id", "label", "_need", F.size("_words").alias("_size"), common.alias("_common")).filter(
+        "_common >= _need").select("doc_id", "label", (F.col("_common") / F.col("_size")).alias("score")).distinct()
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates=TEMPLATES,
                   containment: float = 0.85) -> DataFrame:
-    """Per document its word count, phrase places, and the labels of phrases and matching lines."""
-    lines = matching_lines(docs, templates, containment).groupBy("doc_id").agg(
-        F.collect_set("label").alias("_line_labels"), F.max("score").alias("_line_score"))
+    """Per document its word count, phrase places, and the labels of phrases and reworded notices."""
+    runs = matching_runs(docs, templates, containment).groupBy("doc_id").agg(
+        F.collect_set("label").alias("_run_labels"), F.max("score").alias("_run_score"))
     # Few documents carry a notice; written first, their labels join without moving the rest.
-    lines = materialize(lines, "license-lines")
+    runs = materialize(runs, "license-runs")
     merged = F.array_distinct(F.concat("_base_labels", F.coalesce(
-        F.col("_line_labels"), F.array().cast("array<string>"))))
-    return phrase_places(docs, phrases).join(lines, "doc_id", "left").select(
+        F.col("_run_labels"), F.array().cast("array<string>"))))
+    return phrase_places(docs, phrases).join(runs, "doc_id", "left").select(
         "doc_id", "n_words", "n_base", "first_word", "last_word",
         F.array_join(F.array_sort(F.array_distinct("_base_labels")), ",").alias("base_labels"),
         F.array_join(F.array_sort(merged), ",").alias("labels"),
-        F.greatest(F.when(F.col("n_base") > 0, 1.0).otherwise(0.0), F.coalesce("_line_score", F.lit(0.0))).alias("score"))
+        F.greatest(F.when(F.col("n_base") > 0, 1.0).otherwise(0.0), F.coalesce("_run_score", F.lit(0.0))).alias("score"))
 
 
 def license_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
