@@ -3,7 +3,9 @@
 In each pass the vectors are ordered by a key of concatenated random hashes: the signs of random
 projections. Vectors at a small angle share most signs and tend to stand close together, so each is
 compared with a bounded window of those before it. Pairs whose cosine reaches the threshold are
-links, and the links of all passes form components. A window ends where a task's range of keys
+links, and the links of all passes form components. The more vectors a label has, the more of them
+stand between two similar ones, so the number of passes follows from the size of the largest label
+and the share of similar pairs that is to be found (see ``passes_needed``). A window ends where a task's range of keys
 does; the other passes, ordered by other keys, cover such borders.
 
 A window can't show all links of a dense spot. So the links themselves are counted inside the
@@ -18,6 +20,7 @@ extra columns are ignored.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +31,9 @@ from pyspark.sql import functions as F
 from .components import connected_components
 from .storage import materialize, read_table
 
-PASSES = 16
+# Share of the pairs right at the threshold that some pass is to find; closer pairs are found more often.
+RECALL = 0.999
+LEAST_PASSES = 16
 # Signs in a key; vectors that share them all are ordered by id.
 KEY_BITS = 32
 WINDOW = 24
@@ -49,7 +54,21 @@ def distinct_vectors(vectors: DataFrame) -> DataFrame:
         F.min("vec_id").cast("long").alias("node"), F.count(F.lit(1)).alias("copies"))
 
 
-def projection_keys(vectors: DataFrame, passes: int = PASSES, seed: int = 7) -> DataFrame:
+def passes_needed(size: int, threshold: float, recall: float = RECALL, window: int = WINDOW) -> int:
+    """Passes that find about ``recall`` of the pairs at ``threshold`` among ``size`` evenly spread vectors.
+
+    A pass finds a pair if it shares the leading signs that leave about ``window`` vectors together.
+    Each sign is shared with a probability of one minus the pair's angle over a half turn.
+    """
+    if size <= window:
+        return LEAST_PASSES
+    same_sign = 1 - math.acos(max(-1.0, min(1.0, threshold))) / math.pi
+    found = same_sign ** math.log2(size / window)
+    return LEAST_PASSES if found >= recall else max(
+        LEAST_PASSES, math.ceil(math.log(1 - recall) / math.log(1 - found)))
+
+
+def projection_keys(vectors: DataFrame, passes: int, seed: int = 7) -> DataFrame:
     """Each vector once a pass, with its key in that pass.
 
     Vectors keep their own number type, as single precision takes half the room in the shuffle.
@@ -144,10 +163,13 @@ def count_links(members: DataFrame, threshold: float) -> DataFrame:
         count, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
 
 
-def find_near_vectors(vectors: DataFrame, threshold: float = 0.93, passes: int = PASSES) -> DataFrame:
+def find_near_vectors(vectors: DataFrame, threshold: float = 0.93, recall: float = RECALL,
+                      window: int = WINDOW) -> DataFrame:
     """Per vector: vec_id, n_links, component_id (the smallest vec_id that links reach) and kept."""
     distinct = materialize(distinct_vectors(vectors), "distinct-vectors")
-    edges = materialize(window_links(projection_keys(distinct, passes), threshold), "vector-links")
+    largest = distinct.groupBy("label", F.size("vector")).count().agg(F.max("count")).first()[0] or 0
+    passes = passes_needed(largest, threshold, recall, window)
+    edges = materialize(window_links(projection_keys(distinct, passes), threshold, window), "vector-links")
     components = connected_components(edges)
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     members = materialize(distinct.join(components, "node").join(sizes, "component").select(

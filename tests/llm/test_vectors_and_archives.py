@@ -57,6 +57,22 @@ def test_near_vectors(spark, monkeypatch):
     assert vector_dedup.find_near_vectors(vectors.limit(0)).count() == 0
 
 
+def test_passes_grow_with_the_largest_label(spark):
+    # A narrow window on few vectors hides as many pairs as the usual one does on many.
+    rng = np.random.default_rng(17)
+    first, other = rng.standard_normal((2, 3000, 32))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    other -= (other * first).sum(axis=1, keepdims=True) * first
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    second = 0.931 * first + (1 - 0.931 ** 2) ** 0.5 * other
+    rows = [(2 * i + k, v.tolist(), 1) for i, pair in enumerate(zip(first, second)) for k, v in enumerate(pair)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = vector_dedup.find_near_vectors(vectors, window=1)
+    assert got.filter("n_links > 0").count() >= 0.995 * len(rows)
+    sizes = [vector_dedup.passes_needed(n, 0.93) for n in (0, 10, 10 ** 4, 10 ** 6, 10 ** 8)]
+    assert sizes == sorted(sizes) and sizes[-1] > 4 * sizes[2]
+
+
 def test_archives_return_what_was_written(spark, scratch_dir):
     border = warc_archive.BORDER
     pages = {5: "<p>café</p>" * 30, 2: "<p>café</p>" * 30, 9: None, 7: "", 3: "x" + border + "y", 4: border[4:] + "z",
