@@ -8,14 +8,15 @@ mistaken for one that is; such newcomers are grouped among themselves.
 
 Equal texts meet in partial aggregates, so a text with any number of copies costs one row a task.
 A null text equals an empty one. Of equal texts the row with the largest doc_id stays; rows that
-repeat an id count as copies and are kept or dropped together. An empty table gives an empty
-result. Extra columns are ignored.
+repeat an id count as copies and are kept or dropped together. A row without an id is a copy of any
+equal text that has one. Where no equal text has an id, ``keep_id`` is null and the rows stay. An
+empty table gives an empty result. Extra columns are ignored.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from .storage import materialize, read_table
 BUCKET_DIGESTS = 512
 # Digests that share a pilot, on average.
 PILOT_DIGESTS = 4
-INDEX_SCHEMA = "bucket long, pilots binary, digests binary, keep_ids binary, sizes binary"
+INDEX_SCHEMA = "bucket long, pilots binary, digests binary, keep_ids binary, no_id binary, sizes binary"
 
 
 def _words(digests: list[bytes]) -> np.ndarray:
@@ -77,34 +78,36 @@ def find_pilots(words: np.ndarray) -> np.ndarray:
     return pilots
 
 
-def _build_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
-    words = _words(list(pdf["digest"]))
+def _build_bucket(table: pa.Table) -> pa.Table:
+    words = _words(table.column("digest").to_pylist())
     pilots = find_pilots(words)
     slot = _slots(words, pilots[_pilot_groups(words, len(pilots))], len(words))
     place = np.argsort(slot)
-    return pd.DataFrame({
-        "bucket": [int(pdf["bucket"].iloc[0])], "pilots": [pilots.tobytes()], "digests": [words[place].tobytes()],
-        "keep_ids": [pdf["keep_id"].to_numpy("int64")[place].tobytes()],
-        "sizes": [pdf["group_size"].to_numpy("int64")[place].tobytes()]})
+    # Null ids are kept apart, as an integer column that has one turns into floats in NumPy.
+    keep_ids = table.column("keep_id")
+    return pa.table({
+        "bucket": table.column("bucket")[:1], "pilots": [pilots.tobytes()], "digests": [words[place].tobytes()],
+        "keep_ids": [keep_ids.fill_null(0).to_numpy()[place].tobytes()],
+        "no_id": [keep_ids.is_null().to_numpy()[place].tobytes()],
+        "sizes": [table.column("group_size").to_numpy()[place].tobytes()]})
 
 
-def _look_up_bucket(index: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+def _look_up_bucket(index: pa.Table, asked: pa.Table) -> pa.Table:
     """Winner and group size of each asked digest; null where the slot holds another digest."""
-    out = pd.DataFrame({"digest": asked["digest"], "keep_id": pd.array([None] * len(asked), dtype="Int64"),
-                        "group_size": pd.array([None] * len(asked), dtype="Int64")})
+    digests = asked.column("digest")
     if len(asked) == 0 or len(index) == 0:
-        return out
-    row = index.iloc[0]
+        none = pa.nulls(len(asked), pa.int64())
+        return pa.table({"digest": digests, "keep_id": none, "group_size": none})
+    row = index.to_pylist()[0]
     held = np.frombuffer(row["digests"], dtype="<u8").reshape(-1, 4)
     pilots = np.frombuffer(row["pilots"], dtype=np.uint32)
-    words = _words(list(asked["digest"]))
+    words = _words(digests.to_pylist())
     slot = _slots(words, pilots[_pilot_groups(words, len(pilots))], len(held))
-    hit = (held[slot] == words).all(axis=1)
-    for column, blob in (("keep_id", "keep_ids"), ("group_size", "sizes")):
-        values = np.frombuffer(row[blob], dtype="int64")[slot]
-        out[column] = pd.array(np.where(hit, values, 0), dtype="Int64")
-        out.loc[~hit, column] = pd.NA
-    return out
+    miss = (held[slot] != words).any(axis=1)
+    keep_ids, sizes = (np.frombuffer(row[blob], dtype=np.int64)[slot] for blob in ("keep_ids", "sizes"))
+    no_id = np.frombuffer(row["no_id"], dtype=bool)[slot]
+    return pa.table({"digest": digests, "keep_id": pa.array(keep_ids, mask=miss | no_id),
+                     "group_size": pa.array(sizes, mask=miss)})
 
 
 def _bucket_of(digest, buckets: int):
@@ -114,7 +117,7 @@ def _bucket_of(digest, buckets: int):
 
 def text_digests(docs: DataFrame) -> DataFrame:
     """doc_id and the SHA-256 of the whole text as UTF-8 bytes."""
-    return docs.select("doc_id", F.unhex(F.sha2(F.coalesce(F.col("text"), F.lit("")), 256)).alias("digest"))
+    return docs.select(F.col("doc_id").cast("long"), F.unhex(F.sha2(F.coalesce(F.col("text"), F.lit("")), 256)).alias("digest"))
 
 
 def build_index(digests: DataFrame) -> tuple[DataFrame, int]:
@@ -122,7 +125,7 @@ def build_index(digests: DataFrame) -> tuple[DataFrame, int]:
     history = materialize(digests.groupBy("digest").agg(
         F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")), "digest-history")
     buckets = max(1, history.count() // BUCKET_DIGESTS)
-    index = history.withColumn("bucket", _bucket_of(F.col("digest"), buckets)).groupBy("bucket").applyInPandas(
+    index = history.withColumn("bucket", _bucket_of(F.col("digest"), buckets)).groupBy("bucket").applyInArrow(
         _build_bucket, INDEX_SCHEMA)
     return materialize(index, "digest-index"), buckets
 
@@ -131,10 +134,10 @@ def look_up(digests: DataFrame, index: DataFrame, buckets: int) -> DataFrame:
     """Per distinct digest: keep_id and group_size from the index, or from its own group if it is new."""
     groups = digests.groupBy("digest").agg(F.max("doc_id").alias("_own_keep"), F.count(F.lit(1)).alias("_own_size"))
     asked = groups.withColumn("bucket", _bucket_of(F.col("digest"), buckets))
-    found = index.groupBy("bucket").cogroup(asked.select("bucket", "digest").groupBy("bucket")).applyInPandas(
+    found = index.groupBy("bucket").cogroup(asked.select("bucket", "digest").groupBy("bucket")).applyInArrow(
         _look_up_bucket, "digest binary, keep_id long, group_size long")
     return groups.join(found, "digest").select(
-        "digest", F.coalesce("keep_id", "_own_keep").alias("keep_id"),
+        "digest", F.when(F.col("group_size").isNull(), F.col("_own_keep")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", "_own_size").alias("group_size"))
 
 
@@ -144,15 +147,21 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
     index, buckets = build_index(digests)
     resolved = look_up(digests, index, buckets)
     return digests.join(resolved, "digest").select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text no row with a larger doc_id repeats."""
     # Written first: Spark then knows how few ids there are and can leave the texts where they lie.
-    dropped = materialize(mark_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct(), "dropped-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    dropped = materialize(mark_duplicates(docs).filter(~F.col("kept")).select("doc_id", "text_sha256").distinct(),
+                          "dropped-copies")
+    named = docs.join(dropped.select("doc_id").dropna().distinct(), "doc_id", "left_anti").filter(F.col("doc_id").isNotNull())
+    # Rows without an id can only be told by their texts.
+    copied = dropped.filter(F.col("doc_id").isNull()).select(F.col("text_sha256").alias("_copied"))
+    unnamed = docs.filter(F.col("doc_id").isNull()).join(
+        copied, F.sha2(F.coalesce(F.col("text"), F.lit("")), 256) == F.col("_copied"), "left_anti")
+    return named.select(*docs.columns).union(unnamed.select(*docs.columns))
 
 
 def exact_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:

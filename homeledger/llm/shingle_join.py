@@ -25,7 +25,9 @@ pairs nor gathered in one task.
 
 Sets are named by 64-bit digests, and documents with equal sets are handled as one. Null texts and
 texts without words have empty sets and link with nothing. Rows that repeat an id are documents of
-their own with the same id. An empty table gives an empty result; extra columns are ignored.
+their own with the same id. Rows without an id are compared like all others; they never name a
+group, so a group of such rows alone has a null component. An empty table gives an empty result;
+extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -41,7 +43,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .membership import may_be_among
-from .shingles import mix, shingle_sets
+from .shingles import mix, shingle_sets, text_slices
 from .storage import materialize, read_table
 
 # Cost of one entry in an inverted list, which must be scanned and verified, in enumerated subsets.
@@ -50,8 +52,8 @@ LIST_ENTRY_COST = 8
 LEVEL_RATIO = 1.5
 # Runs in at least this share of all documents, and in this many, are left out of the parts.
 COMMON_SHARE, COMMON_LEAST = 0.001, 50
-# Documents whose keys are sorted together before they leave a task.
-EMIT_ROWS = 2500
+# Bytes of text whose sets, or whose keys, are held and sorted together in a task.
+SLICE_BYTES = 4 << 20
 # Sets per block of a comparison.
 BLOCK_SETS = 256
 
@@ -145,7 +147,7 @@ def profile_sets(docs: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
     """(doc_id, n_shingles, set_id) of every document, and (shingle, n) counted where it repeats."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, SLICE_BYTES):
             sizes, names, runs = [], [], [np.zeros(0, np.uint64)]
             for elements in shingle_sets(batch.column("text"), words):
                 sizes.append(len(elements))
@@ -180,7 +182,7 @@ def candidate_edges(docs: DataFrame, words: int, percent: int, common: np.ndarra
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, EMIT_ROWS) for b in batches for i in range(0, len(b), EMIT_ROWS)):
+        for batch in text_slices(batches, SLICE_BYTES):
             seen, keys, ids = set(), [], []
             for elements in shingle_sets(batch.column("text"), words):
                 if len(elements) and (name := _set_id(elements)) not in seen:
@@ -364,25 +366,36 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     common = np.sort(np.array([r[0] for r in repeated.groupBy("shingle").agg(F.sum("n").alias("n")).filter(
         F.col("n") >= least).select("shingle").collect()], dtype=np.int64).view(np.uint64))
     clusters = connected_components(candidate_edges(docs, words, percent, common))
+    # The first id is null where only rows without an id have the set.
     stands = profiles.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("_first"))
     sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     wanted = materialize(clusters.join(sizes, "component").join(stands, F.col("node") == F.col("set_id")).select(
         F.col("_first").alias("_doc"), F.col("component").alias("cluster"), "size", "set_id"), "clustered-sets")
 
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, SLICE_BYTES):
             sets = list(shingle_sets(batch.column("text"), words))
+            names = [_set_id(s) if len(s) else None for s in sets]
             # Another text with the same doc_id isn't the set that was asked for.
-            own = pa.array([len(s) > 0 and _set_id(s) == i for s, i in zip(sets, batch.column("set_id").to_pylist())], pa.bool_())
+            own = pa.array([name is not None and asked in (None, name)
+                            for asked, name in zip(batch.column("set_id").to_pylist(), names)], pa.bool_())
             yield pa.RecordBatch.from_arrays(
-                [*[batch.column(c) for c in ("cluster", "size", "set_id")], pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["cluster", "size", "set_id", "elements"]).filter(own)
+                [*[batch.column(c) for c in ("cluster", "size")], pa.array(names, pa.int64()),
+                 pa.array([s.tobytes() for s in sets], pa.binary())], ["cluster", "size", "set_id", "elements"]).filter(own)
+
+    def sets_of(texts: DataFrame) -> DataFrame:
+        return texts.select("cluster", "size", "set_id", "text").mapInArrow(
+            collect_sets, "cluster long, size long, set_id long, elements binary")
 
     # Most documents are in no cluster: they are left out before the texts are shuffled.
-    likely = docs.filter(may_be_among(wanted.select("_doc"), F.col("doc_id")))
-    texts = likely.select(F.col("doc_id").alias("_id"), "text").join(wanted, F.col("_id") == F.col("_doc"))
-    sets = materialize(texts.select("cluster", "size", "set_id", "text").mapInArrow(
-        collect_sets, "cluster long, size long, set_id long, elements binary"), "sets")
+    likely = docs.filter(may_be_among(wanted.select("_doc").dropna(), F.col("doc_id")))
+    found = sets_of(likely.select(F.col("doc_id").alias("_id"), "text").join(wanted, F.col("_id") == F.col("_doc")))
+    # Texts without an id can only be told by their sets.
+    unnamed = sets_of(docs.filter(F.col("doc_id").isNull()).select(
+        "text", *[F.lit(None).cast("long").alias(c) for c in ("cluster", "size", "set_id")])).select("set_id", "elements")
+    asked = wanted.filter(F.col("_doc").isNull()).select("cluster", "size", "set_id")
+    sets = materialize(found.unionByName(
+        unnamed.join(asked, "set_id").dropDuplicates(["set_id"])), "sets")
     linked = _linked_sets(split_large(sets, percent), percent)
     named = stands.join(linked, F.col("set_id") == F.col("node"), "left").select(
         "set_id", "_first", F.coalesce("component", "set_id").alias("component"))
@@ -393,7 +406,7 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
 
 
 def drop_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` that have the smallest id of their group of similar documents."""
+    """The rows of ``docs`` that have the smallest id of their group of similar documents, and those without an id."""
     dropped = materialize(join_similar(docs, words, percent).filter(
         F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(), "similar-documents")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

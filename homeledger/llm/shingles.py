@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACES = b" \t\n\x0b\x0c\r"
 # Texts are hashed in slices of about this many bytes, which bounds the memory of the arrays.
@@ -48,6 +49,18 @@ def slices(starts: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, i
         first = end
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], size: int, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices whose texts take about ``size`` bytes together.
+
+    However many rows a batch has, what is computed from a slice then fits in bounded memory. A
+    longer text is a slice of its own.
+    """
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        for first, end in slices(np.append(0, np.cumsum(lengths, dtype=np.int64)), size):
+            yield batch.slice(first, end - first)
+
+
 def word_starts(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First byte of each word in ``data``, and how many words precede each value and the end.
 
