@@ -75,7 +75,8 @@ def kth_in_ranges(ranked: DataFrame, size: int, asked: DataFrame) -> DataFrame:
             ranked.withColumn("_head", F.floor(F.col("number") / (unit * BASE))), ["_head", "place"],
             F.floor(F.col("number") / unit) % BASE)
         # Numbers have no gaps, so where the rows with a head begin, and all counts before them, follow from the head.
-        looked_up = state.select("query", "k", "_head", F.explode("bounds").alias("_bound")).withColumn(
+        # The outer form, as for the plain one Spark would work out all bounds twice to see whether there are any.
+        looked_up = state.select("query", "k", "_head", F.explode_outer("bounds").alias("_bound")).withColumn(
             "place", F.col("_head") * (unit * BASE) + F.col("_bound.place")).join(table, "place", "left")
         counts = F.when(F.col("_bound.place") > 0, F.transform("counts", lambda n: n - F.col("_head") * unit)).otherwise(
             F.array_repeat(F.lit(0).cast("long"), BASE))

@@ -111,6 +111,30 @@ FROM o FULL JOIN s USING (neighborhood_id, month)
 """
 
 
+AS_OF = dt.date(2025, 7, 1)
+
+
+def time_to_sale_curves(homes: DataFrame, listings: DataFrame, changes: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per neighborhood the share of stays on the market that are still unsold after so many days.
+
+    Stays that are still open count among those at risk for as long as they have lasted, and not as
+    unsold for good: the product-limit estimate.  The windows run over one neighborhood's distinct
+    lengths in days, which the calendar bounds.
+    """
+    start = F.timestamp_micros(F.unix_date(F.lit(as_of)).cast("long") * 86_400_000_000)
+    stays = listing_status_history(changes.where(F.col("changed_at") < start))
+    placed = homes.where(F.col("neighborhood_id").isNotNull()).select("property_id", "neighborhood_id")
+    homes_of = listings.select("listing_id", "property_id").distinct().join(placed, "property_id")
+    so_far = F.datediff(F.lit(as_of), utc_date("available_at"))
+    lengths = stays.join(homes_of, "listing_id").groupBy(
+        "neighborhood_id", F.coalesce("days_on_market", so_far).cast("int").alias("days")).agg(
+        F.count(F.lit(1)).alias("_stays"), F.count_if(F.col("sold_at").isNotNull()).alias("sold"))
+    longest_first = Window.partitionBy("neighborhood_id").orderBy(F.desc("days"))
+    ended = lengths.withColumn("at_risk", F.sum("_stays").over(longest_first)).where("sold > 0")
+    return ended.select("neighborhood_id", "days", "at_risk", "sold", F.product(1 - F.col("sold") / F.col("at_risk")).over(
+        Window.partitionBy("neighborhood_id").orderBy("days")).alias("share_unsold"))
+
+
 def listing_status_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_status_history(spark.read.parquet(f"{data_dir}/listing_changes.parquet"))
 
@@ -119,3 +143,8 @@ def months_of_supply_job(spark: SparkSession, data_dir: str) -> DataFrame:
     db = open_tables(spark, data_dir)
     changes = spark.read.parquet(f"{data_dir}/listing_changes.parquet")
     return months_of_supply(db["homes"], db["listings"], changes, db["home_sales"])
+
+
+def time_to_sale_curves_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    db = open_tables(spark, data_dir)
+    return time_to_sale_curves(db["homes"], db["listings"], spark.read.parquet(f"{data_dir}/listing_changes.parquet"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.numbering import global_positions
-from ..schema import AVAILABLE, DOMAIN_RULES, FOREIGN_KEYS, LISTING_STATUSES, PRIMARY_KEYS, RATING_RANGE, SOLD, UNIQUE_COLUMNS
+from ..schema import AVAILABLE, DOMAIN_RULES, FOREIGN_KEYS, LISTING_STATUSES, PRIMARY_KEYS, RATING_RANGE, SCHEMAS, SOLD, UNIQUE_COLUMNS
 from ..session import job_folder
 from ..sources.store import publish
 from ..sources.tables import Tables, open_tables
@@ -24,6 +24,9 @@ from ..operators.ranking import first_per_group
 from .analytics import AS_OF, distinct_favorites, expensive_neighborhoods
 
 
+SALE_NOTE = "Sale recorded for property "
+
+
 def _published(df: DataFrame, folder: str | None, name: str, extra: dict | None = None) -> DataFrame:
     if folder is None:
         return df
@@ -206,14 +209,33 @@ FROM req r LEFT JOIN num ON num.property_id = r.property_id
 
 # --------------------------------------------------------------------------- insert_rows
 
-def insert_rows(db: Tables, table: str, rows: DataFrame, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Append ``rows`` to ``table`` after the table's constraint checks.
+def audit_table(db: Tables) -> DataFrame:
+    if "transaction_audit" in db:
+        return db["transaction_audit"]
+    return db.spark.createDataFrame([], SCHEMAS["transaction_audit"])
+
+
+def audit_sales(db: Tables, sales: DataFrame) -> DataFrame:
+    """The audit with a row for each of the new ``sales``, numbered in transaction order above the existing ids."""
+    numbered = global_positions(sales.select("transaction_id", "property_id"), [F.asc("transaction_id")], "_n")
+    stored = audit_table(db)
+    return stored.unionByName(numbered.select(
+        (max_id(stored, "id") + F.col("_n")).cast("long").alias("id"), F.col("transaction_id").alias("tx_id"),
+        F.concat(F.lit(SALE_NOTE), F.coalesce(F.col("property_id").cast("string"), F.lit("unknown"))).alias("note"),
+        F.current_timestamp().alias("logged_at")))
+
+
+def insert_rows(db: Tables, table: str, rows: DataFrame,
+                folder: str | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Append ``rows`` to ``table`` after the table's constraint checks and the brokerage's own rules.
 
     A row is refused (first rule broken) for a null key part, a key already
     present, a key repeated among the new rows, a value outside its domain, a
     unique value already used or repeated, or a reference to a missing parent.
-    Null values pass every rule but the key.  Returns (resulting table, refused
-    rows with ``reason``); with ``folder`` both are published together.
+    Null values pass every rule but the key.  A second available listing of a home
+    is refused too (see ``one_active_listing``), and every new sale gets an audit
+    row.  Returns (the changed tables by name, the refused rows with ``reason``); with
+    ``folder`` all are published together.
     """
     current = db[table]
     new = rows.select(*current.columns)
@@ -251,11 +273,32 @@ def insert_rows(db: Tables, table: str, rows: DataFrame, folder: str | None = No
     judged = judged.withColumn("reason", reason)
     accepted = judged.where(F.col("reason").isNull()).select(*current.columns)
     refused = judged.where(F.col("reason").isNotNull()).select(*current.columns, "reason")
-    result = current.unionByName(accepted)
+    if table == "listings":
+        ruled = one_active_listing(db, accepted)
+        accepted = ruled.where("accepted").select(*current.columns)
+        refused = refused.unionByName(ruled.where("NOT accepted").select(*current.columns, "reason"))
+    changed = {table: current.unionByName(accepted)}
+    if table == "home_sales":
+        changed["transaction_audit"] = audit_sales(db, accepted)
     if folder is not None:
-        out = publish(current.sparkSession, folder, {table: result, "refused": refused})
-        return out[table], out["refused"]
-    return result, refused
+        out = publish(current.sparkSession, folder, {**changed, "refused": refused})
+        return {name: out[name] for name in changed}, out["refused"]
+    return changed, refused
+
+
+def update_listings(db: Tables, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Replace stored listings by the ``rows`` with their ids, unless a home would get a second available listing.
+
+    Returns (the resulting table, the refused rows with ``reason``); rows whose id is not stored are refused.
+    """
+    current = db["listings"].dropDuplicates(["listing_id"])
+    new = rows.select(*current.columns)
+    known = new.join(current, "listing_id", "left_semi")
+    ruled = one_active_listing(db, known)
+    accepted = ruled.where("accepted").select(*current.columns)
+    refused = ruled.where("NOT accepted").select(*current.columns, "reason").unionByName(
+        new.join(current, "listing_id", "left_anti").withColumn("reason", F.lit("unknown listing")))
+    return current.join(accepted, "listing_id", "left_anti").unionByName(accepted), refused
 
 
 # --------------------------------------------------------------------------- insert_neighborhoods
@@ -271,28 +314,10 @@ def insert_neighborhoods(db: Tables, rows: DataFrame | None = None,
                          folder: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Append new neighborhoods after key and rating checks.
 
-    Returns (the resulting table, the refused rows with the rule each broke).
-    A row is refused for a null id, an id already present, an id repeated among
-    the new rows, or a rating outside 1-10 (null passes).
+    Returns (the resulting table, the refused rows with the rule each broke); see ``insert_rows``.
     """
-    current = db["neighborhoods"]
-    new = (rows if rows is not None else default_new_neighborhood(db)).select(*current.columns)
-    present = current.select("neighborhood_id").distinct().withColumn("_present", F.lit(True))
-    repeats = new.groupBy("neighborhood_id").agg(F.count(F.lit(1)).alias("_copies"))
-    checked = new.join(present, "neighborhood_id", "left").join(repeats, "neighborhood_id", "left")
-    lo, hi = RATING_RANGE
-    reason = (F.when(F.col("neighborhood_id").isNull(), "null id")
-              .when(F.col("_present"), "id already present")
-              .when(F.col("_copies") > 1, "id repeated in new rows")
-              .when(F.col("school_rating").isNotNull() & ~F.col("school_rating").between(lo, hi), "rating out of range"))
-    judged = checked.withColumn("reason", reason)
-    accepted = judged.where(F.col("reason").isNull()).select(*current.columns)
-    refused = judged.where(F.col("reason").isNotNull()).select(*current.columns, "reason")
-    table = current.unionByName(accepted)
-    if folder is not None:
-        out = publish(current.sparkSession, folder, {"neighborhoods": table, "refused": refused})
-        return out["neighborhoods"], out["refused"]
-    return table, refused
+    changed, refused = insert_rows(db, "neighborhoods", rows if rows is not None else default_new_neighborhood(db), folder)
+    return changed["neighborhoods"], refused
 
 
 INSERT_NEIGHBORHOODS_SQL = """

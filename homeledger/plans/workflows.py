@@ -25,9 +25,7 @@ from ..session import job_folder
 from ..sources.store import publish, published
 from ..sources.tables import Tables, open_tables
 from .addresses import detected_neighborhoods
-from .mutations import max_id
-
-SALE_NOTE = "Sale recorded for property "
+from .mutations import SALE_NOTE, audit_table, max_id
 
 
 def requests_of(db: Tables, kind: str) -> DataFrame:
@@ -39,12 +37,6 @@ def _ids(df: DataFrame, column: str, flag: str) -> DataFrame:
     return df.select(column).where(F.col(column).isNotNull()).distinct().withColumn(flag, F.lit(True))
 
 
-def _audit_table(db: Tables) -> DataFrame:
-    if "transaction_audit" in db:
-        return db["transaction_audit"]
-    return db["homes"].sparkSession.createDataFrame([], SCHEMAS["transaction_audit"])
-
-
 # --------------------------------------------------------------------------- sales
 
 def judge_sales(db: Tables, requests: DataFrame | None = None) -> DataFrame:
@@ -104,13 +96,13 @@ def sale_changes(db: Tables, judged: DataFrame) -> dict[str, DataFrame]:
         "home_sales": db["home_sales"].unionByName(sales),
         "mortgages": db["mortgages"].unionByName(morts),
         "listings": listings,
-        "transaction_audit": _audit_table(db).unionByName(audit),
+        "transaction_audit": audit_table(db).unionByName(audit),
     }
 
 
 def audit_rows(db: Tables, accepted: DataFrame) -> DataFrame:
     """One audit row per accepted sale, numbered in transaction order above the existing audit ids."""
-    base = max_id(_audit_table(db), "id")
+    base = max_id(audit_table(db), "id")
     return accepted.select(
         (base + F.col("_n")).cast("long").alias("id"), F.col("transaction_id").alias("tx_id"),
         F.concat(F.lit(SALE_NOTE), F.col("_home").cast("string")).alias("note"),
@@ -161,7 +153,7 @@ def sale_audit_log(db: Tables, folder: str | None = None) -> DataFrame:
     if folder is not None:
         process_sale_requests(db, folder)
         audit = published(db["homes"].sparkSession, folder)["transaction_audit"]
-        return audit.join(_audit_table(db).select("id"), "id", "left_anti")
+        return audit.join(audit_table(db).select("id"), "id", "left_anti")
     judged = judge_sales(db)
     return audit_rows(db, judged.where(F.col("accepted")))
 

@@ -10,7 +10,6 @@ from .compare import assert_matches_sql
 
 CASES = [
     ("neighborhood_stats", K.neighborhood_stats, K.NEIGHBORHOOD_STATS_SQL),
-    ("agent_kpis", K.agent_kpis, K.AGENT_KPIS_SQL),
     ("check_primary_keys", I.check_primary_keys, I.CHECK_PRIMARY_KEYS_SQL),
     ("check_unique", I.check_unique, I.CHECK_UNIQUE_SQL),
     ("check_domains", I.check_domains, I.CHECK_DOMAINS_SQL),

@@ -81,8 +81,8 @@ def test_relist_and_insert_refusals(spark):
     table, refused = MU.insert_neighborhoods(from_frames(spark, neighborhoods=hoods), new)
     assert sorted(r["neighborhood_id"] for r in table.collect()) == [1, 9]
     reasons = sorted((r["name"], r["reason"]) for r in refused.collect())
-    assert reasons == [("bad", "rating out of range"), ("dup", "id already present"), ("null", "null id"),
-                       ("x", "id repeated in new rows"), ("y", "id repeated in new rows")]
+    assert reasons == [("bad", "domain:school_rating"), ("dup", "key already present"), ("null", "null key"),
+                       ("x", "key repeated in new rows"), ("y", "key repeated in new rows")]
 
 
 def test_csv_round_trip_keeps_empty_and_null(spark, scratch_dir):
