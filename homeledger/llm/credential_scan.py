@@ -11,9 +11,9 @@ candidate meets its own and the neighbouring bins of the same document. A bin ke
 start and the last end of each sort, which is all that the distance test needs, so a document with
 any number of parts never forms pairs.
 
-Positions count code points, ends are exclusive. A null text is empty and has no spans. Rows that
-repeat an id with different texts share their linked parts. An empty table gives an empty result;
-extra columns are ignored.
+Positions count code points, ends are exclusive. A null text is empty and has no spans. Parts are linked
+within texts, not ids: rows without an id or with a repeated one have the results of their own texts. An
+empty table gives an empty result; extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .storage import materialize, read_table
+from .words import text_keys
 
 # kind: pattern, group whose length counts, least length. The order breaks ties between spans.
 STRONG = {
@@ -31,7 +32,7 @@ STRONG = {
 }
 # Weak parts: a token of mixed upper case, lower case and digits; a named login; a service address.
 WEAK = {
-    "token": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}[0-9])(?=[a-z0-9+/_-]{0,64}[A-Z])(?=[A-Z0-9+/_-]{0,64}[a-z])"
+    "token": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])"
               r"[A-Za-z0-9+/_-]{20,}", 0, 20),
     "login": (r"""(?i)(?<![a-z])(?:user(?:name)?|login|client_id|account)["']?\x20*[:=]\x20*["']?[a-z0-9_.@-]{3,}""", 0, 0),
     "endpoint": (r"(?i)(?:https?|s3|jdbc:[a-z]+|mongodb|redis|amqp)://[a-z0-9.-]+[^\s\"'<>]*", 0, 0),
@@ -41,6 +42,7 @@ KINDS = [*STRONG, *WEAK]
 ROLES = {"assign": "secret", "access": "identifier", "hex": "secret",
          "token": "secret", "login": "identifier", "endpoint": "endpoint"}
 SPAN = "struct<start:int,kind:int,end:int>"
+TEXT = ["_key_1", "_key_2"]
 
 
 def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -64,32 +66,32 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
 
 
 def find_parts(docs: DataFrame) -> DataFrame:
-    """doc_id, and per document the spans of every kind, strong (``strong``) and weak (``weak``)."""
+    """doc_id, the key of its text, and the spans of every kind, strong (``strong``) and weak (``weak``)."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    each = docs.select("doc_id", *[_spans(text, k, *rule).alias(k) for k, rule in (STRONG | WEAK).items()])
-    return each.select("doc_id", F.concat(*STRONG).alias("strong"), F.concat(*WEAK).alias("weak"))
+    each = docs.select("doc_id", *text_keys(), *[_spans(text, k, *rule).alias(k) for k, rule in (STRONG | WEAK).items()])
+    return each.select("doc_id", *TEXT, F.concat(*STRONG).alias("strong"), F.concat(*WEAK).alias("weak"))
 
 
 def link_parts(parts: DataFrame, distance: int = 200) -> DataFrame:
-    """Weak spans at most ``distance`` characters away from a complementary part: doc_id and array ``linked``.
+    """Weak spans at most ``distance`` characters away from a complementary part: a text's key and array ``linked``.
 
     A weak secret needs an identifier or an endpoint, a weak identifier or endpoint needs a secret.
     """
     roles = F.array(*[F.lit(ROLES[k]) for k in KINDS])
     # One wider than the distance: parts that are near enough never have a whole bin between them.
     width = distance + 1
-    placed = parts.filter(F.size("weak") > 0).select(
-        "doc_id", F.explode(F.concat("strong", "weak")).alias("span")).select(
-        "doc_id", "span", (F.element_at(roles, F.col("span.kind") + 1) == "secret").alias("_secret"),
+    placed = parts.filter(F.size("weak") > 0).select(*TEXT, "strong", "weak").dropDuplicates(TEXT).select(
+        *TEXT, F.explode(F.concat("strong", "weak")).alias("span")).select(
+        *TEXT, "span", (F.element_at(roles, F.col("span.kind") + 1) == "secret").alias("_secret"),
         F.explode(F.sequence(F.floor(F.col("span.start") / width), F.floor((F.col("span.end") - 1) / width))).alias("_bin"))
-    ends = placed.groupBy("doc_id", "_bin", "_secret").agg(
+    ends = placed.groupBy(*TEXT, "_bin", "_secret").agg(
         F.min("span.start").alias("_first"), F.max("span.end").alias("_last"))
     # Each bin's ends are offered to the candidates of the bin itself and of both neighbours.
-    offered = ends.select("doc_id", (~F.col("_secret")).alias("_secret"), "_first", "_last",
+    offered = ends.select(*TEXT, (~F.col("_secret")).alias("_secret"), "_first", "_last",
                           F.explode(F.array(*[F.col("_bin") + d for d in (-1, 0, 1)])).alias("_bin"))
     near = (F.col("span.start") - F.col("_last") <= distance) & (F.col("_first") - F.col("span.end") <= distance)
     weak = placed.filter(F.col("span.kind") >= len(STRONG))
-    return weak.join(offered, ["doc_id", "_bin", "_secret"]).filter(near).groupBy("doc_id").agg(
+    return weak.join(offered, [*TEXT, "_bin", "_secret"]).filter(near).groupBy(*TEXT).agg(
         F.collect_set("span").alias("linked"))
 
 
@@ -108,7 +110,7 @@ def scan_credentials(docs: DataFrame, distance: int = 200) -> DataFrame:
     parts = materialize(find_parts(docs), "credential-parts")
     linked = link_parts(parts, distance)
     strong = F.col("strong")
-    return parts.join(linked, "doc_id", "left").select(
+    return parts.join(linked, TEXT, "left").select(
         "doc_id", *[_count_kind(strong, k).alias(f"n_{k}") for k in STRONG],
         F.sha2(_listed(strong), 256).alias("base_sha256"),
         _listed(F.concat(strong, F.coalesce("linked", F.array().cast(f"array<{SPAN}>")))).alias("spans"))

@@ -3,8 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from homeledger.llm import (byte_pair, credential_scan, exact_dedup, license_scan, shingle_join, source_mix, suffix_tree,
-                            vector_dedup, warc_archive)
+from homeledger.llm import (byte_pair, credential_scan, exact_dedup, license_scan, shingle_join, suffix_tree, vector_dedup)
 
 BIG = 1 << 60
 TEXTS = [
@@ -62,3 +61,14 @@ def test_slices_of_any_size_find_the_same(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "SLICE_BYTES", 1000)
     assert sorted(map(tuple, shingle_join.join_similar(docs, 2).collect())) == large
     assert len({r[2] for r in large}) < 200
+
+
+def test_repeated_and_missing_ids_keep_their_own_texts(spark):
+    # Made-up credentials and notices.
+    texts = ["Released under the MIT License", "user = maria q7RkPz0LmVt93XwYbN4sD2", "plain", None]
+    docs = spark.createDataFrame([(i, t) for i in (None, 5) for t in texts], "doc_id long, text string")
+    labels = sorted((r["doc_id"] or 0, r["labels"]) for r in license_scan.scan_licenses(docs).collect())
+    assert labels == [(0, ""), (0, ""), (0, ""), (0, "mit"), (5, ""), (5, ""), (5, ""), (5, "mit")]
+    spans = sorted((r["doc_id"] or 0, r["spans"]) for r in credential_scan.scan_credentials(docs).collect())
+    linked = "login:0:12,token:13:35"
+    assert spans == [(0, ""), (0, ""), (0, ""), (0, linked), (5, ""), (5, ""), (5, ""), (5, linked)]
