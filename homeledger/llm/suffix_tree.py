@@ -1,16 +1,17 @@
 r"""Scoring texts with a probabilistic suffix tree.
 
 The tree predicts the next byte of a text from the longest suffix of what came before that is one of
-its states. A context becomes a state if it makes up at least ``least_share`` of the training bytes
-and if a divergence test finds that what follows it differs from what follows its own longest
-suffix by more than its size explains. That share bounds the tree, whatever the corpus. Each
-state's distribution is smoothed with its suffix's. Longest suffixes are kept track of by a table
-of transitions, so scoring reads every byte once.
-
-A word's probability blends its share of all training words with what the tree makes of its
-spelling after the text so far. Words that no training text has are one class, as in the base score;
-its share is what the tree leaves to spellings other than the known words'. Words are counted over
-the whole training corpus, each distinct word once (see ``word_blocks``).
+its states. A context becomes a state if it occurs often enough to be worth its memory and if a
+divergence test finds that what follows it differs from what follows its own longest suffix by more
+than its size explains. The count asked for grows with the root of the corpus, and so does the tree:
+more text gives more and longer contexts. Each state's distribution is smoothed with its suffix's.
+Longest suffixes are kept track of by a table of transitions, so scoring reads every byte once.
+
+A word's probability is what the tree makes of its spelling after the text so far, mixed in a fixed
+proportion with the word's share of all training words, so the tree counts for as much in a large
+corpus as in a small one. Words that no training text has are one class, as in the base score; the
+tree gives it what it leaves to spellings other than the known words'. Words are counted over the
+whole training corpus, each distinct word once (see ``word_blocks``).
 
 Texts are lower-cased (A to Z) and cut at ASCII white space; every text ends with an end token. A
 null text is empty: the end token alone. A row without an id keeps its null. Rows that repeat an id
@@ -32,7 +33,8 @@ from .shingles import slices, utf8_parts, word_hashes
 from .storage import materialize, read_table
 from .word_blocks import ask_words, block_ids, block_rows, bucket_count, distinct_words, pack, put_back, unpack, write_blocks
 
-DEPTH = 6
+# With the byte that follows it, a context fills one 64-bit number.
+DEPTH = 7
 END = b"\n"
 # Bytes of a text that are scored side by side with those of others.
 STRIDE = 256
@@ -66,13 +68,13 @@ def count_contexts(docs: DataFrame, least: int) -> DataFrame:
     """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, uses = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        kept, uses = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
         for batch in batches:
             for _, _, texts in _texts(batch):
                 stream, starts = _stream(texts)
-                found = np.zeros(len(stream) - DEPTH, dtype=np.int64)
+                found = np.zeros(len(stream) - DEPTH, dtype=np.uint64)
                 for k in range(DEPTH + 1):
-                    found = (found << 8) | stream[k:len(stream) - DEPTH + k]
+                    found = (found << np.uint64(8)) | stream[k:len(stream) - DEPTH + k]
                 inside = np.ones(len(found), dtype=bool)
                 # Windows that end in the next text's leading end bytes belong to no text.
                 inside[(starts[1:-1, None] - DEPTH + np.arange(DEPTH)).ravel()] = False
@@ -80,7 +82,7 @@ def count_contexts(docs: DataFrame, least: int) -> DataFrame:
                 kept, place = np.unique(np.concatenate([kept, found]), return_inverse=True)
                 uses = np.bincount(place, weights=np.concatenate([uses, n]), minlength=len(kept)).astype(np.int64)
         # Windows whose contexts end alike go to one place, where all those contexts can be counted.
-        tail = (kept >> 8) & 0xFFFF
+        tail = ((kept >> np.uint64(8)) & np.uint64(0xFFFF)).astype(np.int64)
         order = np.argsort(tail, kind="stable")
         tails, first = np.unique(tail[order], return_index=True)
         ends = np.append(first[1:], len(order))
@@ -90,17 +92,18 @@ def count_contexts(docs: DataFrame, least: int) -> DataFrame:
                 pa.array([pack(uses[order[a:b]]) for a, b in zip(first, ends)], pa.binary())], ["tail", "windows", "uses"])
 
     def add_up(table: pa.Table) -> pa.Table:
-        found = np.concatenate([unpack(x, "<i8") for x in table.column("windows").to_pylist()])
+        found = np.concatenate([unpack(x, "<u8") for x in table.column("windows").to_pylist()])
         n = np.concatenate([unpack(x, "<i8") for x in table.column("uses").to_pylist()])
         out = []
         for length in range(DEPTH, 1, -1):
-            found, place = np.unique(found & ((1 << 8 * (length + 1)) - 1), return_inverse=True)
+            found, place = np.unique(found & np.uint64((1 << 8 * (length + 1)) - 1), return_inverse=True)
             n = np.bincount(place, weights=n).astype(np.int64)
-            _, context = np.unique(found >> 8, return_inverse=True)
+            _, context = np.unique(found >> np.uint64(8), return_inverse=True)
             often = np.bincount(context, weights=n)[context] >= least
             # The shortest contexts here also make up the shorter ones, so all of them are needed.
             often |= length == 2
-            out.append((np.full(often.sum(), length), found[often] >> 8, found[often] & 255, n[often]))
+            out.append((np.full(often.sum(), length), (found[often] >> np.uint64(8)).astype(np.int64),
+                        (found[often] & np.uint64(255)).astype(np.int64), n[often]))
         return pa.table({name: pa.array(np.concatenate([o[k] for o in out]), pa.int64())
                          for k, name in enumerate(("length", "context", "next", "n"))})
 
@@ -219,23 +222,27 @@ def build_tree(rows: np.ndarray, least: int) -> SuffixTree:
     return SuffixTree(symbols, follows, np.log10(np.maximum(chance, 1e-30)).astype(np.float32))
 
 
-def fit_suffix_tree(docs: DataFrame, least_share: float = 2e-5) -> SuffixTree:
-    """A tree fitted on the whole texts of ``docs``."""
+def fit_suffix_tree(docs: DataFrame, rarity: float = 0.1) -> SuffixTree:
+    """A tree fitted on the whole texts of ``docs``.
+
+    A context must occur ``rarity`` times the root of the corpus' bytes, twice at least.
+    """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    least = max(2, int(least_share * size))
-    # At most DEPTH / least_share contexts, whatever the corpus.
+    least = max(2, int(rarity * size ** 0.5))
+    # At most DEPTH / rarity times the root of the corpus' bytes are contexts.
     rows = count_contexts(docs, least).toPandas().to_numpy("int64")
     return build_tree(rows[np.lexsort(rows.T[::-1])], least)
 
 
-def score_texts(docs: DataFrame, training: Column, least_share: float = 2e-5) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, rarity: float = 0.1, word_share: float = 0.5) -> DataFrame:
     """Score every row of ``docs``, learning from those where ``training`` is true.
 
     Columns: doc_id, held_out, n_tokens, n_known (tokens that training texts have), train_tokens,
-    base_score (log10 by word counts alone, each plus one) and score (by the blend with the tree).
+    base_score (log10 by word counts alone, each plus one) and score (log10 by the tree, with
+    ``word_share`` of the probability left to the words' own counts).
     """
     marked = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("_train"))
-    tree = docs.sparkSession.sparkContext.broadcast(fit_suffix_tree(marked.filter("_train"), least_share))
+    tree = docs.sparkSession.sparkContext.broadcast(fit_suffix_tree(marked.filter("_train"), rarity))
     buckets = bucket_count(docs)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -275,8 +282,8 @@ def score_texts(docs: DataFrame, training: Column, least_share: float = 2e-5) ->
     counted = materialize(ask_words(
         blocks, count, "block long, numbers binary, uses binary, distinct long, total long, spelt double"), "word-counts")
     distinct, total, spelt = (x or 0 for x in counted.agg(F.sum("distinct"), F.sum("total"), F.sum("spelt")).first())
-    # As many imagined words as there are distinct ones follow the tree alone.
-    imagined = max(1, distinct)
+    # Without any training word the tree has all of the probability.
+    by_words = word_share if total else 0.0
 
     def add_scores(block: pa.Table, answers: pa.Table) -> pa.Table:
         numbers = np.concatenate([unpack(x, "<u4") for x in answers.column("numbers").to_pylist()])
@@ -290,7 +297,7 @@ def score_texts(docs: DataFrame, training: Column, least_share: float = 2e-5) ->
         uses = by_number[positions]
         spelling = 10.0 ** unpack(row["weights"], "<f2").astype(np.float64)
         spelling[uses == 0] = max(1e-6, 1 - spelt)
-        blended = np.log10((uses + imagined * spelling) / (total + imagined))
+        blended = np.log10((1 - by_words) * spelling + by_words * uses / max(1, total))
         firsts = np.cumsum(counts) - counts
         return pa.table({
             "doc_id": block_ids(row), "n_tokens": pa.array(counts),
