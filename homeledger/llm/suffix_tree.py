@@ -61,10 +61,29 @@ def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, int, list[bytes]]]:
         yield first, end, [data[a:b].tobytes() for a, b in zip(starts[first:end], starts[first + 1:end + 1])]
 
 
+def tell_more(level: tuple[np.ndarray, ...], shorter: tuple[np.ndarray, ...], size: int, least: int) -> np.ndarray:
+    """The contexts of ``size`` bytes that pass the divergence test against their own longest suffixes.
+
+    A level holds (context, next, n), sorted. A context passes if its own distribution fits its
+    followers better than the suffix's does, by more than a distribution of that size always would.
+    """
+    contexts, byte, uses = level
+    names, place = np.unique(contexts, return_inverse=True)
+    total = np.bincount(place, weights=uses, minlength=len(names))
+    suffixes, own = np.unique(shorter[0], return_inverse=True)
+    share = shorter[2] / np.bincount(own, weights=shorter[2], minlength=len(suffixes))[own]
+    wanted = (contexts & ((1 << 8 * (size - 1)) - 1)) << 8 | byte
+    expected = share[np.searchsorted(shorter[0] << 8 | shorter[1], wanted)]
+    gain = np.bincount(place, weights=uses * np.log(uses / total[place] / expected), minlength=len(names))
+    followers = np.bincount(place, minlength=len(names))
+    return names[(total >= least) & (gain > 0.5 * followers * np.log(total))]
+
+
 def count_contexts(docs: DataFrame, least: int) -> DataFrame:
-    """(length, context, next, n): how often each byte follows each context that occurs ``least`` times.
+    """(length, context, next, n): how often each byte follows each context that tells more than its suffix.
 
-    A context is a number whose bytes are its own, the latest lowest.
+    Contexts of two bytes are all there, as the shorter ones are made up of them. A context is a
+    number whose bytes are its own, the latest lowest.
     """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,16 +113,16 @@ def count_contexts(docs: DataFrame, least: int) -> DataFrame:
     def add_up(table: pa.Table) -> pa.Table:
         found = np.concatenate([unpack(x, "<u8") for x in table.column("windows").to_pylist()])
         n = np.concatenate([unpack(x, "<i8") for x in table.column("uses").to_pylist()])
-        out = []
+        levels = {}
         for length in range(DEPTH, 1, -1):
             found, place = np.unique(found & np.uint64((1 << 8 * (length + 1)) - 1), return_inverse=True)
             n = np.bincount(place, weights=n).astype(np.int64)
-            _, context = np.unique(found >> np.uint64(8), return_inverse=True)
-            often = np.bincount(context, weights=n)[context] >= least
-            # The shortest contexts here also make up the shorter ones, so all of them are needed.
-            often |= length == 2
-            out.append((np.full(often.sum(), length), (found[often] >> np.uint64(8)).astype(np.int64),
-                        (found[often] & np.uint64(255)).astype(np.int64), n[often]))
+            levels[length] = ((found >> np.uint64(8)).astype(np.int64), (found & np.uint64(255)).astype(np.int64), n)
+        out = [(np.full(len(n), 2), *levels[2])]
+        # A context's suffixes of two bytes and more end alike, so they are all here.
+        for length in range(3, DEPTH + 1):
+            kept = np.isin(levels[length][0], tell_more(levels[length], levels[length - 1], length, least))
+            out.append((np.full(kept.sum(), length), *(x[kept] for x in levels[length])))
         return pa.table({name: pa.array(np.concatenate([o[k] for o in out]), pa.int64())
                          for k, name in enumerate(("length", "context", "next", "n"))})
 
@@ -173,23 +192,11 @@ def build_tree(rows: np.ndarray, least: int) -> SuffixTree:
             own = length == size
             order = np.argsort(context[own], kind="stable")
             levels.append(tuple(x[own][order] for x in (context, following, n)))
-    # The divergence test: by how much a context's own distribution fits its followers better.
-    states = [np.zeros(1, dtype=np.int64)]
-    for size in range(1, DEPTH + 1):
-        contexts, byte, uses = levels[size]
-        names, place = np.unique(contexts, return_inverse=True)
-        total = np.bincount(place, weights=uses, minlength=len(names))
-        suffix, suffix_byte, suffix_uses = levels[size - 1]
-        suffix_names, suffix_place = np.unique(suffix, return_inverse=True)
-        suffix_total = np.bincount(suffix_place, weights=suffix_uses, minlength=len(suffix_names))
-        shorter = contexts & ((1 << 8 * (size - 1)) - 1)
-        pair_order = np.argsort(suffix << 8 | suffix_byte)
-        found = pair_order[np.searchsorted((suffix << 8 | suffix_byte)[pair_order], shorter << 8 | byte)]
-        expected = suffix_uses[found] / suffix_total[np.searchsorted(suffix_names, shorter)]
-        gain = np.bincount(place, weights=uses * np.log(uses / total[place] / expected), minlength=len(names))
-        followers = np.bincount(place, minlength=len(names))
-        states.append(names[(total >= least) & (gain > 0.5 * followers * np.log(total))])
-    # Every state's longest suffix and prefix are states too, which the transitions rely on.
+    # Longer contexts are only here if they passed the test.
+    states = [np.zeros(1, dtype=np.int64), *(tell_more(levels[k], levels[k - 1], k, least) for k in (1, 2)),
+              *(np.unique(levels[k][0]) for k in range(3, DEPTH + 1))]
+    tested = list(states)
+    # The transitions need every state's longest suffix and prefix. Those that didn't pass predict as their suffixes do.
     for size in range(DEPTH, 1, -1):
         states[size - 1] = np.unique(np.concatenate(
             [states[size - 1], states[size] & ((1 << 8 * (size - 1)) - 1), states[size] >> 8]))
@@ -206,11 +213,12 @@ def build_tree(rows: np.ndarray, least: int) -> SuffixTree:
         else:
             before = np.full((1, width), 1 / 256)
             before[0, -1] = (256 - len(seen)) / 256
-        contexts, byte, uses = levels[size]
+        contexts, byte, uses = (x[np.isin(levels[size][0], tested[size])] for x in levels[size])
         place = np.minimum(np.searchsorted(names, contexts), len(names) - 1)
         known = names[place] == contexts
         counts = np.zeros((len(names), width))
         np.add.at(counts, (place[known], symbols[byte[known]]), uses[known])
+        # Without counts of its own a state has its suffix's distribution.
         spread = np.maximum((counts > 0).sum(axis=1, keepdims=True), 1)
         chance[own] = (counts + spread * before) / (counts.sum(axis=1, keepdims=True) + spread)
         if size < DEPTH and len(states[size + 1]):
@@ -222,7 +230,7 @@ def build_tree(rows: np.ndarray, least: int) -> SuffixTree:
     return SuffixTree(symbols, follows, np.log10(np.maximum(chance, 1e-30)).astype(np.float32))
 
 
-def fit_suffix_tree(docs: DataFrame, rarity: float = 0.1) -> SuffixTree:
+def fit_suffix_tree(docs: DataFrame, rarity: float = 0.2) -> SuffixTree:
     """A tree fitted on the whole texts of ``docs``.
 
     A context must occur ``rarity`` times the root of the corpus' bytes, twice at least.
@@ -234,7 +242,7 @@ def fit_suffix_tree(docs: DataFrame, rarity: float = 0.1) -> SuffixTree:
     return build_tree(rows[np.lexsort(rows.T[::-1])], least)
 
 
-def score_texts(docs: DataFrame, training: Column, rarity: float = 0.1, word_share: float = 0.5) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, rarity: float = 0.2, word_share: float = 0.5) -> DataFrame:
     """Score every row of ``docs``, learning from those where ``training`` is true.
 
     Columns: doc_id, held_out, n_tokens, n_known (tokens that training texts have), train_tokens,
