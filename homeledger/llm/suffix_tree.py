@@ -88,6 +88,14 @@ def count_contexts(docs: DataFrame, least: int) -> DataFrame:
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, uses = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+        fresh: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def merge() -> tuple[np.ndarray, np.ndarray]:
+            every, place = np.unique(np.concatenate([kept, *(f for f, _ in fresh)]), return_inverse=True)
+            n = np.bincount(place, weights=np.concatenate([uses, *(n for _, n in fresh)]), minlength=len(every))
+            fresh.clear()
+            return every, n.astype(np.int64)
+
         for batch in batches:
             for _, _, texts in _texts(batch):
                 stream, starts = _stream(texts)
@@ -97,9 +105,11 @@ def count_contexts(docs: DataFrame, least: int) -> DataFrame:
                 inside = np.ones(len(found), dtype=bool)
                 # Windows that end in the next text's leading end bytes belong to no text.
                 inside[(starts[1:-1, None] - DEPTH + np.arange(DEPTH)).ravel()] = False
-                found, n = np.unique(found[inside], return_counts=True)
-                kept, place = np.unique(np.concatenate([kept, found]), return_inverse=True)
-                uses = np.bincount(place, weights=np.concatenate([uses, n]), minlength=len(kept)).astype(np.int64)
+                fresh.append(np.unique(found[inside], return_counts=True))
+                # Merging only once there is as much again sorts each window a few times, not once a slice.
+                if sum(len(f) for f, _ in fresh) >= len(kept):
+                    kept, uses = merge()
+        kept, uses = merge()
         # Windows whose contexts end alike go to one place, where all those contexts can be counted.
         tail = ((kept >> np.uint64(8)) & np.uint64(0xFFFF)).astype(np.int64)
         order = np.argsort(tail, kind="stable")
