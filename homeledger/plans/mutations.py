@@ -221,7 +221,7 @@ def audit_sales(db: Tables, sales: DataFrame) -> DataFrame:
     stored = audit_table(db)
     return stored.unionByName(numbered.select(
         (max_id(stored, "id") + F.col("_n")).cast("long").alias("id"), F.col("transaction_id").alias("tx_id"),
-        F.concat(F.lit(SALE_NOTE), F.coalesce(F.col("property_id").cast("string"), F.lit("unknown"))).alias("note"),
+        F.concat(F.lit(SALE_NOTE), F.coalesce(F.col("property_id").cast("string"), F.lit(""))).alias("note"),
         F.current_timestamp().alias("logged_at")))
 
 
