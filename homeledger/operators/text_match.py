@@ -13,13 +13,15 @@ wildcards) match every text long enough and are handled apart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.store import staged
 from .ranking import first_per_group
 
 GRAM = 4
+SMALL_KEYS = 8 << 20  # Keys of up to so many bytes are sent to every task.
+ROW_BYTES = 32
 
 
 def _prepared_patterns(patterns: DataFrame, pid: str, pat: str, wildcards: bool) -> DataFrame:
@@ -41,21 +43,13 @@ def _pattern_keys(p: DataFrame) -> DataFrame:
     ranked = pieces.join(freq, "_key")
     chosen = first_per_group(ranked, ["_p"], [F.col("_f"), F.col("_key")], ["_key"])
     short = distinct.where((F.col("_len") > 0) & (F.col("_len") < GRAM)).select("_p", F.col("_seg").alias("_key"))
-    return chosen.select("_p", "_key").unionByName(short).withColumn("_klen", F.length("_key"))
+    keyed = chosen.select("_p", "_key").unionByName(short).withColumn("_klen", F.length("_key"))
+    return keyed.join(distinct.select("_p", "_seg"), "_p")
 
 
-def _text_pieces(texts: DataFrame, lengths: list[int]) -> DataFrame:
-    """Distinct pieces (_tid, _key) of each text for every key length in use."""
-    frames = []
-    for n in lengths:
-        pieces = F.array_distinct(F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length("_t") - n + 1, F.lit(1))),
-            lambda i: F.substring(F.col("_t"), i, n)))
-        frames.append(texts.where(F.length("_t") >= n).select("_tid", F.explode(pieces).alias("_key")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def _pieces(lengths: list[int]) -> Column:
+    """Every piece of the text ``_t`` in the key lengths in use; a piece that occurs twice comes twice."""
+    return F.explode(F.concat(*[F.regexp_extract_all("_t", F.lit(f"(?s)(?=(.{{{n}}}))"), F.lit(1)) for n in lengths]))
 
 
 def _confirm(wildcards: bool):
@@ -65,17 +59,25 @@ def _confirm(wildcards: bool):
         wild = F.col("_p").contains("%") | F.col("_p").contains("_")
         # A backslash in a name stands for itself, so it is doubled for LIKE.
         literal = F.replace(F.col("_p"), F.lit("\\"), F.lit("\\\\"))
-        return F.when(wild, F.like(F.col("_t"), F.concat(F.lit("%"), literal, F.lit("%")))).otherwise(plain)
+        like = F.like(F.col("_t"), F.concat(F.lit("%"), literal, F.lit("%")))
+        # Patterns are compiled row by row, so only for texts that hold the name's longest literal part.
+        return F.when(~wild, plain).when(F.contains(F.col("_t"), F.col("_seg")), like).otherwise(False)
     return plain
 
 
 def _keyed_matches(t: DataFrame, p: DataFrame, wildcards: bool) -> DataFrame:
-    """(_tid, _p) for patterns with at least one literal character."""
-    # Read back from storage: Spark broadcasts the keys only if their size is below its own limit.
+    """(_tid, _p) for patterns with at least one literal character; a pair may come more than once."""
     keys = staged(_pattern_keys(p), "pattern-keys")
-    lengths = sorted({GRAM} | {r["_klen"] for r in keys.select("_klen").distinct().collect()})
-    # Pieces carry only the text id; candidates (a few per text) fetch the text back by id.
-    cands = _text_pieces(t, lengths).join(keys.drop("_klen"), "_key").select("_tid", "_p").distinct()
+    sizes = keys.groupBy("_klen").agg(F.sum(2 * F.octet_length("_p") + F.octet_length("_key") + ROW_BYTES).alias("_size")).collect()
+    lengths = sorted({GRAM} | {r["_klen"] for r in sizes})
+    keys = keys.drop("_klen")
+    key = _pieces(lengths).alias("_key")
+    if sum(r["_size"] for r in sizes) <= SMALL_KEYS:
+        # Few keys go to the texts: a candidate is confirmed where its text lies, and only matches move.
+        return t.select("_tid", "_t", key).join(F.broadcast(keys), "_key").where(
+            _confirm(wildcards)).select("_tid", "_p")
+    # Many keys: pieces move with the text's id alone, and candidates (a few per text) fetch the text back.
+    cands = t.select("_tid", key).distinct().join(keys, "_key").select("_tid", "_p", "_seg").distinct()
     return cands.join(t, "_tid").where(_confirm(wildcards)).select("_tid", "_p")
 
 
@@ -102,7 +104,7 @@ def matching_pairs(texts: DataFrame, tid: str, text: str, patterns: DataFrame, p
     """Every (text id, pattern id) pair where the pattern occurs in the text: (tid, match_id)."""
     t = _texts(texts, tid, text)
     p = _prepared_patterns(patterns, pid, pat, wildcards)
-    keyed = _keyed_matches(t, p, wildcards).join(p.select("_p", "_pid"), "_p").select("_tid", "_pid")
+    keyed = _keyed_matches(t, p, wildcards).distinct().join(p.select("_p", "_pid"), "_p").select("_tid", "_pid")
     universal = p.where(F.col("_len") == 0).select("_pid", "_under")
     loose = t.join(universal, F.length("_t") >= F.col("_under")).select("_tid", "_pid")
     return keyed.unionByName(loose).select(F.col("_tid").alias(tid), F.col("_pid").alias("match_id"))

@@ -396,10 +396,10 @@ def property_card(db: Tables, address: str | None = None, default_home: int = 7)
         found = homes.join(wanted, homes["address"] == wanted["_a"], "left_semi")
     else:
         found = homes.where(F.col("address") == address)
-    listings = db["listings"].dropDuplicates(["listing_id"]).select(
-        "listing_id", "property_id", "status", "listing_date")
+    listings = db["listings"].select("listing_id", "property_id", "status", "listing_date")
     hoods = db["neighborhoods"].select("neighborhood_id", F.col("name").alias("neighborhood"))
-    out = found.join(listings, "property_id").join(hoods, "neighborhood_id", "left")
+    # Copies are removed among the found homes' listings only.
+    out = found.join(listings, "property_id").dropDuplicates(["listing_id"]).join(hoods, "neighborhood_id", "left")
     return out.select("property_id", "price", "bedrooms", "bathrooms", "neighborhood",
                       "listing_id", "status", "listing_date")
 

@@ -2,61 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..functions.numeric import money
+from ..functions.numeric import exact_mean
 from ..schema import AVAILABLE
 from ..session import job_folder
 from ..sources.store import staged, write_parquet
 from ..sources.tables import open_tables
 from .feeds import _exists, _read_epochs, _run, read_stream, table_stream_path
 
-STANDING = "changed bigint, change_id bigint, is_open boolean, price double"
-MOVES = "neighborhood_id bigint, price double, n bigint"
 PRICES = "neighborhood_id bigint, open_listings bigint, min_price double, max_price double, avg_price double"
-BEFORE_ALL = -2**63
-
-
-def _moves(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a listing's new changes take from and add to its neighborhood's open asking prices."""
-    before = state.get if state.exists else (BEFORE_ALL, BEFORE_ALL, False, 0.0)
-    now = tuple(before)
-    for pdf in batches:
-        for row in zip(pdf["changed"], pdf["change_id"], pdf["is_open"], pdf["price"]):
-            now = max(now, (int(row[0]), int(row[1]), bool(row[2]), float(row[3])))
-    state.update(now)
-    rows = [(key[1], price, n) for (_, _, is_open, price), n in ((before, -1), (now, 1)) if is_open]
-    yield pd.DataFrame(rows, columns=["neighborhood_id", "price", "n"]).astype(
-        {"neighborhood_id": "int64", "price": "float64", "n": "int64"})
 
 
-def _keep_current(spark: SparkSession, out_dir: str):
-    """Writes the price counts, then the figures, of the neighborhoods that a batch touches."""
-    moves_path, counts_path, prices_path = (f"{out_dir}/{part}" for part in ("moves", "counts", "prices"))
+def _keep_current(places: DataFrame, out_dir: str):
+    """Writes the listings as they stand, then the figures, of the neighborhoods that a batch touches."""
+    spark = places.sparkSession
+    standing_path, prices_path = f"{out_dir}/standing", f"{out_dir}/prices"
+    latest = F.max(F.struct("changed_at", "change_id", "status", "list_price")).alias("_last")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        # Stored first, so that the stateful batch is computed once.
-        moves = write_parquet(batch.groupBy("neighborhood_id", "price").agg(F.sum("n").alias("n")),
-                              f"{moves_path}/epoch={epoch_id}", "overwrite")
-        earlier = F.col("epoch") < epoch_id
+        changed = batch.join(places, "listing_id").select(
+            "neighborhood_id", "listing_id", "changed_at", "change_id", "status", "list_price")
+        rows, earlier = changed, F.col("epoch") < epoch_id
         if _exists(spark, prices_path):
             newest = spark.read.parquet(prices_path).where(earlier).groupBy("neighborhood_id").agg(F.max("epoch").alias("epoch"))
-            touched = newest.join(moves.select("neighborhood_id").distinct(), "neighborhood_id")
-            stored = spark.read.parquet(counts_path).where(earlier & (F.col("n") != 0))
-            moves = moves.unionByName(stored.join(touched, ["epoch", "neighborhood_id"]).select("neighborhood_id", "price", "n"))
-        # A price that nobody asks any more stays with a count of 0, so that its neighborhood gets a row below.
-        counts = write_parquet(moves.groupBy("neighborhood_id", "price").agg(F.sum("n").alias("n")),
-                               f"{counts_path}/epoch={epoch_id}", "overwrite")
-        asked = F.when(F.col("n") > 0, F.col("price"))
-        total = F.sum(money("price") * F.col("n").cast("decimal(12,0)")).cast("double")
-        write_parquet(counts.groupBy("neighborhood_id").agg(
-            F.sum("n").alias("open_listings"), F.min(asked).alias("min_price"), F.max(asked).alias("max_price"),
-            F.try_divide(total, F.sum("n")).alias("avg_price")), f"{prices_path}/epoch={epoch_id}", "overwrite")
+            touched = newest.join(changed.select("neighborhood_id").distinct(), "neighborhood_id")
+            stored = spark.read.parquet(standing_path).where(earlier)
+            rows = changed.unionByName(stored.join(touched, ["epoch", "neighborhood_id"]).drop("epoch"))
+        standing = write_parquet(rows.groupBy("neighborhood_id", "listing_id").agg(latest).select(
+            "neighborhood_id", "listing_id", "_last.*"), f"{standing_path}/epoch={epoch_id}", "overwrite")
+        asked = F.when(F.col("status") == AVAILABLE, F.col("list_price"))
+        write_parquet(standing.groupBy("neighborhood_id").agg(
+            F.count(asked).alias("open_listings"), F.min(asked).alias("min_price"), F.max(asked).alias("max_price"),
+            exact_mean(asked).alias("avg_price")), f"{prices_path}/epoch={epoch_id}", "overwrite")
     return write
 
 
@@ -64,22 +43,17 @@ def neighborhood_prices_stream(homes: DataFrame, listings: DataFrame, source: st
                                files_per_batch: int | None = None) -> DataFrame:
     """Open listings per neighborhood with their lowest, highest and mean asking price, as changes stream in.
 
-    The stream's state holds each listing's latest change.  A newer one takes the listing's old price out of its
-    neighborhood and puts the new one in; a late or repeated one does nothing.  How many listings ask each price is a plain
-    sum, from which a lowest or highest price can also be taken back.  Each batch reads and writes only the
-    neighborhoods it touches, and a neighborhood's newest row holds.
+    A lowest or highest price can't be taken back from a running figure when its listing closes.  So each batch
+    reads how the listings of the neighborhoods it touches stood, and writes them and their figures anew; other
+    neighborhoods are neither read nor written.  A listing's latest change counts, however late others arrive, and a
+    neighborhood's newest row holds.
     """
-    spark = listings.sparkSession
     places = staged(listings.select("listing_id", "property_id").distinct().join(
         homes.where(F.col("neighborhood_id").isNotNull()).select("property_id", "neighborhood_id"), "property_id").select(
         "listing_id", "neighborhood_id"), "listing-neighborhoods")
-    is_open = F.col("status").eqNullSafe(AVAILABLE) & F.col("list_price").isNotNull()
-    changes = read_stream(spark, source, "listing_changes", files_per_batch).select(
-        "listing_id", F.coalesce(F.unix_micros("changed_at"), F.lit(BEFORE_ALL)).alias("changed"), "change_id",
-        is_open.alias("is_open"), F.when(is_open, F.col("list_price")).otherwise(0.0).alias("price"))
-    moves = changes.join(places, "listing_id").groupBy("listing_id", "neighborhood_id").applyInPandasWithState(
-        _moves, MOVES, STANDING, "update", GroupStateTimeout.NoTimeout)
-    _run(moves, "update", _keep_current(spark, out_dir), f"{out_dir}/checkpoint")
+    spark = places.sparkSession
+    _run(read_stream(spark, source, "listing_changes", files_per_batch), "append", _keep_current(places, out_dir),
+         f"{out_dir}/checkpoint")
     written = _read_epochs(spark, f"{out_dir}/prices", PRICES)
     figures = F.struct("epoch", "open_listings", "min_price", "max_price", "avg_price")
     return written.groupBy("neighborhood_id").agg(F.max(figures).alias("now")).where(F.col("now.open_listings") > 0).select(
