@@ -96,42 +96,93 @@ def _levels(percent: int, size: int) -> list[tuple[int, int]]:
     return found
 
 
-def set_keys(elements: np.ndarray, common: np.ndarray, percent: int, limit: int) -> np.ndarray:
-    """The keys of a set of sorted hashes; two similar, different sets have at least one in common."""
-    size = len(elements)
-    if _differences(percent, size) == 0:
-        return np.zeros(0, dtype=np.uint64)
+def _subset_keys(elements: np.ndarray, percent: int) -> np.ndarray:
+    """One row per set (a row of ``elements``, all of one size): keys of its subsets of the sizes two similar sets have in common."""
+    size = elements.shape[1]
+    stirred = mix(elements)
+    total = stirred.sum(axis=1, dtype=np.uint64)[:, None]
     keys = []
-    if size <= limit:
-        stirred = mix(elements)
-        total = stirred.sum()
-        for k in _subset_sizes(percent, size):
-            left_out = np.array(list(combinations(range(size), size - k)), dtype=np.int64).reshape(math.comb(size, k), size - k)
-            keys.append(mix(total - stirred[left_out].sum(axis=1, dtype=np.uint64) + np.uint64(k)))
-    if 100 * size >= percent * (limit + 1):
-        if len(common):
-            elements = elements[common[np.minimum(np.searchsorted(common, elements), len(common) - 1)] != elements]
+    for k in _subset_sizes(percent, size):
+        left_out = np.array(list(combinations(range(size), size - k)), dtype=np.int64).reshape(math.comb(size, k), size - k)
+        lost = np.zeros((len(elements), len(left_out)), dtype=np.uint64)
+        for column in left_out.T:
+            lost += stirred[:, column]
+        keys.append(mix(total - lost + np.uint64(k)))
+    return np.concatenate(keys, axis=1)
+
+
+def _part_keys(elements: np.ndarray, sizes: np.ndarray, parts: np.ndarray, spare: np.ndarray,
+               tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the contents of each set's ``parts`` of the hash range, and the number of each key's set."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    part = ((elements >> np.uint64(32)) * parts[owner]) >> np.uint64(32)
+    first = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (part[1:] != part[:-1]))[:len(part)])
+    keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    if len(first):
         stirred = mix(elements ^ np.uint64(0x5BD1E995))
-        for level, largest in _levels(percent, size):
-            differences = _differences(percent, largest)
-            # A few parts to spare, as some parts of any set are empty.
-            spare = 2 + differences // 16
-            parts = differences + 1 + spare
-            part = ((elements >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-            first = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
-            tag = np.uint64(level << 32)
-            if len(first):
-                keys.append(mix(np.add.reduceat(stirred, first) + mix(part[first] + tag)))
-            if parts - len(first) > spare:
-                # So many parts are empty that the equal ones may all be: emptiness is a content too.
-                empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part[first])
-                keys.append(mix(mix(empty + tag) ^ np.uint64(0xE1)))
-    return np.concatenate(keys) if keys else np.zeros(0, dtype=np.uint64)
-
-
-def _set_id(elements: np.ndarray) -> int:
-    """64-bit digest of a set, as a signed number."""
-    return int((mix(mix(elements ^ np.uint64(0xA5A5)).sum(keepdims=True) + np.uint64(len(elements)))).view(np.int64)[0])
+        keys.append(mix(np.add.reduceat(stirred, first) + mix(part[first] + tags[owner[first]])))
+        owners.append(owner[first])
+    filled = np.bincount(owner[first], minlength=len(sizes))
+    ends = np.cumsum(filled)
+    for i in np.flatnonzero(parts.astype(np.int64) - filled > spare):
+        # So many parts are empty that the equal ones may all be: emptiness is a content too.
+        empty = np.setdiff1d(np.arange(parts[i], dtype=np.uint64), part[first[ends[i] - filled[i]:ends[i]]])
+        keys.append(mix(mix(empty + tags[i]) ^ np.uint64(0xE1)))
+        owners.append(np.full(len(empty), i))
+    return np.concatenate(keys), np.concatenate(owners)
+
+
+def set_keys(elements: np.ndarray, sizes: np.ndarray, common: np.ndarray, percent: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of many sets and the number of each key's set; two similar, different sets have a key in common.
+
+    ``elements`` holds the sets' sorted hashes one set after the other, ``sizes`` how many each has. All sets are
+    worked on together, as most have few elements.
+    """
+    keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    starts = np.cumsum(sizes) - sizes
+    for size in range(1, limit + 1):
+        if _differences(percent, size):
+            own = np.flatnonzero(sizes == size)
+            for few in np.array_split(own, -(-len(own) // 1024)) if len(own) else ():
+                found = _subset_keys(elements[starts[few][:, None] + np.arange(size)], percent)
+                keys.append(found.ravel())
+                owners.append(np.repeat(few, found.shape[1]))
+    levels = {n: _levels(percent, n) for n in np.unique(sizes).tolist()
+              if 100 * n >= percent * (limit + 1) and _differences(percent, n)}
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    if len(common):
+        rare = common[np.minimum(np.searchsorted(common, elements), len(common) - 1)] != elements
+        elements, owner = elements[rare], owner[rare]
+    left = np.bincount(owner, minlength=len(sizes))
+    for step in range(max(map(len, levels.values()), default=0)):
+        at = {n: found[step] for n, found in levels.items() if len(found) > step}
+        # A few parts to spare, as some parts of any set are empty.
+        differences = {n: _differences(percent, largest) for n, (_, largest) in at.items()}
+        own = np.flatnonzero(np.isin(sizes, list(at)))
+        taken = np.zeros(len(sizes), dtype=bool)
+        taken[own] = True
+        differ = np.array([differences[n] for n in sizes[own].tolist()], dtype=np.int64)
+        spare = 2 + differ // 16
+        tags = np.array([at[n][0] << 32 for n in sizes[own].tolist()], dtype=np.uint64)
+        found, whose = _part_keys(elements[taken[owner]], left[own], (differ + 1 + spare).astype(np.uint64), spare, tags)
+        keys.append(found)
+        owners.append(own[whose])
+    return np.concatenate(keys), np.concatenate(owners)
+
+
+def set_ids(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """64-bit digests of the sets that stand one after the other in ``elements``, as signed numbers."""
+    sums = np.zeros(len(sizes), dtype=np.uint64)
+    filled = np.flatnonzero(sizes)
+    if len(filled):
+        sums[filled] = np.add.reduceat(mix(elements ^ np.uint64(0xA5A5)), (np.cumsum(sizes) - sizes)[filled])
+    return mix(sums + sizes.astype(np.uint64)).view(np.int64)
+
+
+def _flat_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingle sets of all texts, one after the other, and their sizes."""
+    sets = list(shingle_sets(column, words))
+    return np.concatenate([np.zeros(0, np.uint64), *sets]), np.array([len(s) for s in sets], dtype=np.int64)
 
 
 def _group_pairs(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -148,12 +199,8 @@ def profile_sets(docs: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
-            sizes, names, runs = [], [], [np.zeros(0, np.uint64)]
-            for elements in shingle_sets(batch.column("text"), words):
-                sizes.append(len(elements))
-                names.append(_set_id(elements))
-                runs.append(elements)
-            runs = np.concatenate(runs)
+            runs, sizes = _flat_sets(batch.column("text"), words)
+            names = set_ids(runs, sizes)
             runs.sort()
             # A sorted run that equals the one ``least`` - 1 places on is there so many times.
             least = max(2, math.ceil(COMMON_SHARE * len(sizes)))
@@ -183,16 +230,15 @@ def candidate_edges(docs: DataFrame, words: int, percent: int, common: np.ndarra
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
-            seen, keys, ids = set(), [], []
-            for elements in shingle_sets(batch.column("text"), words):
-                if len(elements) and (name := _set_id(elements)) not in seen:
-                    seen.add(name)
-                    own = set_keys(elements, common, percent, limit)
-                    keys.append(own)
-                    ids.append(np.full(len(own), name, dtype=np.int64))
-            if not keys:
+            elements, sizes = _flat_sets(batch.column("text"), words)
+            names = set_ids(elements, sizes)
+            once = np.zeros(len(sizes), dtype=bool)
+            once[np.unique(names, return_index=True)[1]] = True
+            once &= sizes > 0
+            keys, owners = set_keys(elements[np.repeat(once, sizes)], sizes[once], common, percent, limit)
+            if not len(keys):
                 continue
-            keys, ids = np.concatenate(keys), np.concatenate(ids)
+            ids = names[once][owners]
             # One entry a key leaves the batch; the others are tied to it under a key of its own.
             order, first, lowest = _group_pairs(keys, ids)
             tied = np.unique(np.stack([lowest, ids[order]]), axis=1)
@@ -374,8 +420,9 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
 
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
-            sets = list(shingle_sets(batch.column("text"), words))
-            names = [_set_id(s) if len(s) else None for s in sets]
+            elements, sizes = _flat_sets(batch.column("text"), words)
+            names = [name if size else None for name, size in zip(set_ids(elements, sizes).tolist(), sizes.tolist())]
+            sets = np.split(elements, np.cumsum(sizes)[:-1])
             # Another text with the same doc_id isn't the set that was asked for.
             own = pa.array([name is not None and asked in (None, name)
                             for asked, name in zip(batch.column("set_id").to_pylist(), names)], pa.bool_())

@@ -79,12 +79,17 @@ def word_hashes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Hash of each word of ``data``, given the words' first bytes; equal words hash alike anywhere."""
     if not len(at):
         return np.zeros(0, dtype=np.uint64)
+    lengths = np.diff(np.append(at, len(data)))
     place = np.arange(len(data), dtype=np.int64)
     place[:at[0]] = 0
-    place[at[0]:] -= np.repeat(at, np.diff(np.append(at, len(data))))
+    place[at[0]:] -= np.repeat(at, lengths)
     # A byte's weight depends on its place in the word; words beyond the table reuse it shifted.
-    weights = _PLACE_WEIGHTS[place & 1023] + (place >> 10).astype(np.uint64)
-    return mix(np.add.reduceat(_BYTE_VALUES[data] * weights, at))
+    if lengths.max() <= len(_PLACE_WEIGHTS):
+        weights = _PLACE_WEIGHTS.take(place)
+    else:
+        weights = _PLACE_WEIGHTS[place & 1023] + (place >> 10).astype(np.uint64)
+    weights *= _BYTE_VALUES.take(data)
+    return mix(np.add.reduceat(weights, at))
 
 
 _PLACE_WEIGHTS = mix(np.arange(1024, dtype=np.uint64) + np.uint64(77)) | np.uint64(1)
@@ -105,10 +110,16 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
         for k in range(words):
             runs += hashes[k:k + len(runs)] * _PLACE_WEIGHTS[k]
         runs = mix(runs)
-        for i in range(end - first):
-            lo, hi = int(before[i]), int(before[i + 1])
+        spans = list(zip(before[:-1].tolist(), before[1:].tolist()))
+        for lo, hi in spans:
             if hi - lo >= words:
-                yield np.unique(runs[lo:hi - words + 1])
+                runs[lo:hi - words + 1].sort()
+        again = np.append(False, runs[1:] == runs[:-1])
+        for lo, hi in spans:
+            if hi - lo >= words:
+                repeats = again[lo:hi - words + 1]
+                repeats[0] = False
+                yield runs[lo:hi - words + 1][~repeats]
             elif hi > lo:
                 yield mix(np.sum(hashes[lo:hi] * _PLACE_WEIGHTS[:hi - lo], keepdims=True) + np.uint64(hi - lo))
             else:
