@@ -2,64 +2,60 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..schema import AVAILABLE
 from ..session import job_folder
-from ..sources.store import staged
+from ..sources.store import staged, write_parquet
 from ..sources.tables import open_tables
-from .feeds import _epoch_writer, _read_epochs, _run, read_stream, table_stream_path
+from .feeds import _exists, _read_epochs, _run, read_stream, table_stream_path
 
-CUTS = "listing_id bigint, change_id bigint, changed bigint, old_price double, new_price double"
 ALERTS = ("listing_id bigint, change_id bigint, buyer_id bigint, property_id bigint, changed_at timestamp, "
           "old_price double, new_price double")
 
 
-def _find_cuts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a listing's new changes to those it had, and report all its price cuts as they now stand.
+def price_cuts(changes: DataFrame) -> DataFrame:
+    """The changes that ask less than the one before.  The window runs over one listing's changes, which a listing has few of."""
+    in_time = Window.partitionBy("listing_id").orderBy("changed_at", "change_id")
+    return changes.dropDuplicates(["listing_id", "change_id"]).withColumn("old_price", F.lag("list_price").over(in_time)).where(
+        F.col("list_price") < F.col("old_price"))
 
-    The first row has no change: it tells that the rows of earlier batches are out of date.
-    """
-    known = {change: (at, price) for change, at, price in json.loads(state.get[0])} if state.exists else {}
-    for pdf in batches:
-        known |= {int(c): (int(at), float(p)) for c, at, p in zip(pdf["change_id"], pdf["changed"], pdf["list_price"])}
-    in_time = sorted((at, change, price) for change, (at, price) in known.items())
-    state.update((json.dumps([(change, at, price) for at, change, price in in_time]),))
-    rows = [(key[0], None, None, None, None)]
-    rows += [(key[0], change, at, old, new) for (_, _, old), (at, change, new) in zip(in_time, in_time[1:]) if new < old]
-    columns = [c.split()[0] for c in CUTS.split(", ")]
-    yield pd.DataFrame(rows, columns=columns).astype({"change_id": "Int64", "changed": "Int64"})
+
+def _keep_alerts(savers: DataFrame, out_dir: str):
+    """Adds a batch's changes to the log, then writes the alerts of the listings that it touches."""
+    spark = savers.sparkSession
+    log, alerts = f"{out_dir}/changes", f"{out_dir}/alerts"
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        known = _exists(spark, log)
+        changes = write_parquet(batch, f"{log}/epoch={epoch_id}", "overwrite")
+        touched = changes.select("listing_id").distinct()
+        if known:
+            earlier = spark.read.parquet(log).where(F.col("epoch") < epoch_id).drop("epoch")
+            changes = changes.unionByName(earlier.join(touched, "listing_id", "left_semi"))
+        found = price_cuts(changes).join(savers, "listing_id").select(
+            "listing_id", "change_id", "buyer_id", "property_id", "changed_at", "old_price", F.col("list_price").alias("new_price"))
+        # A row without a change tells that a listing's alerts of earlier batches are out of date.
+        found.unionByName(touched, allowMissingColumns=True).write.mode("overwrite").parquet(f"{alerts}/epoch={epoch_id}")
+    return write
 
 
 def price_cut_alerts(listings: DataFrame, favorites: DataFrame, source: str, out_dir: str,
                      files_per_batch: int | None = None) -> DataFrame:
     """One alert per price cut of a listing and buyer who saved its home.
 
-    The stream's state holds each listing's own changes.  A late change can make, correct or undo a cut, so every
-    batch writes the alerts of the listings it touches anew, and a listing's alerts are those of the newest batch that wrote any.
+    A late change can make, correct or undo a cut.  So every batch reads the earlier changes of the listings it touches
+    and writes their alerts anew, and a listing's alerts are those of the newest batch that touched it.
     """
     spark = listings.sparkSession
     saved = favorites.where(F.col("buyer_id").isNotNull()).select("buyer_id", "property_id").distinct()
     savers = staged(listings.select("listing_id", "property_id").distinct().join(saved, "property_id"), "listing-savers")
     changes = read_stream(spark, source, "listing_changes", files_per_batch).where(
-        (F.col("status") == AVAILABLE) & F.col("list_price").isNotNull() & F.col("listing_id").isNotNull())
-    cuts = changes.select("listing_id", "change_id", F.unix_micros("changed_at").alias("changed"), "list_price").groupBy(
-        "listing_id").applyInPandasWithState(_find_cuts, CUTS, "changes string", "update", GroupStateTimeout.NoTimeout)
-
-    def addressed(batch: DataFrame) -> DataFrame:
-        b, s = batch.alias("b"), savers.alias("s")
-        return b.join(s, (F.col("b.listing_id") == F.col("s.listing_id")) & F.col("b.change_id").isNotNull(), "left").select(
-            "b.listing_id", "change_id", "buyer_id", "property_id", F.timestamp_micros("changed").alias("changed_at"), "old_price", "new_price")
-
-    written = f"{out_dir}/alerts"
-    _run(cuts, "update", _epoch_writer(written, addressed), f"{out_dir}/checkpoint")
-    alerts = _read_epochs(spark, written, ALERTS)
+        (F.col("status") == AVAILABLE) & F.col("list_price").isNotNull() & F.col("listing_id").isNotNull()).select(
+        "listing_id", "change_id", "changed_at", "list_price")
+    _run(changes, "append", _keep_alerts(savers, out_dir), f"{out_dir}/checkpoint")
+    alerts = _read_epochs(spark, f"{out_dir}/alerts", ALERTS)
     newest = alerts.where(F.col("change_id").isNull()).groupBy("listing_id").agg(F.max("epoch").alias("epoch"))
     return alerts.where(F.col("buyer_id").isNotNull()).join(newest, ["listing_id", "epoch"]).select(
         "change_id", "buyer_id", "listing_id", "property_id", "changed_at", "old_price", "new_price")

@@ -98,3 +98,10 @@ def test_price_cut_alerts_with_late_changes_and_restart(spark, duck, scratch_dir
     assert 0 < counts[0] < counts[2] == counts[3]
     assert_matches_sql(found, duck(folder), alerts.PRICE_CUT_ALERTS_SQL)
     assert max(collections.Counter((r["change_id"], r["buyer_id"]) for r in found.collect()).values()) == 1
+
+
+def test_price_cuts_follow_time_and_ties(spark):
+    log = [(1, 7, 5, 90.0), (2, 7, 1, 100.0), (3, 7, 5, 80.0), (3, 7, 5, 80.0), (4, 7, 9, 80.0), (5, 8, 9, 10.0), (6, 7, 12, 95.0)]
+    changes = spark.createDataFrame(log, "change_id long, listing_id long, day long, list_price double").selectExpr(
+        "change_id", "listing_id", "timestamp_seconds(day * 86400) AS changed_at", "list_price")
+    assert rows(alerts.price_cuts(changes), "change_id", "old_price", "list_price") == [(1, 100.0, 90.0), (3, 90.0, 80.0)]
