@@ -93,3 +93,11 @@ def test_dependencies_of_small_tables(spark):
     assert found["empty"] == found["one"] == {("", "a", True), ("", "b", True), ("", "c", True)}
     assert found["steps"] == {("", "c", False), ("a", "b", True)}
     assert found["city"] == {("a", "b", False)}
+
+
+def test_one_pair_of_rows_among_many_breaks_a_dependency(spark, monkeypatch):
+    monkeypatch.setattr(normal_form, "TELLING_ROWS", 100)
+    # Only the first and the last row agree on b; they differ in a and c.
+    rows = spark.range(20_000).selectExpr("id AS a", "IF(id = 19999, 0, id) AS b", "id % 3 AS c")
+    assert normal_form.telling_rows(rows).count() < 1000
+    assert set(normal_form.minimal_dependencies(rows)) == {(frozenset("a"), "b"), (frozenset("a"), "c"), (frozenset("bc"), "a")}
