@@ -1,8 +1,11 @@
+import itertools
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from homeledger.plans.linkage import learn_weights, probable_duplicate_buyers
+from homeledger.plans.linkage import (agreeing_pairs, agreement_patterns, compare, learn_weights, name_words, near_names,
+                                      probable_duplicate_buyers)
 
 COLUMNS = "buyer_id bigint, name string, email string, budget double, preferred_neighborhood_id bigint"
 
@@ -53,6 +56,23 @@ def test_a_name_that_thousands_share_still_links_its_twins(spark):
     assert not any(30000 < a for a, _ in pairs)
 
 
+def test_pairs_that_agree_on_nothing_but_a_common_name_are_counted_and_not_listed(spark):
+    # Made up: three names that 60 buyers share, hardly any of whom agree on more.
+    names = ["Ana Silva", "Silva Anna", "Rui Costa"]
+    rows = [(i, names[i % 3], f"m{i // 2}@mail.example" if i < 10 else None, None if i % 7 == 0 else float(i // 2 * 2),
+             None if i % 5 == 0 else i) for i in range(60)]
+    people = spark.createDataFrame(rows, COLUMNS).withColumn("words", name_words(F.col("name"))).drop("name")
+    near, groups = near_names(people, 200)
+    compared = compare(agreeing_pairs(people, groups, 200), people)
+    assert 0 < compared.count() < 60
+    same = lambda a, b: None if a is None or b is None else a == b
+    wanted = Counter()
+    for (_, n, e, *x), (_, m, f, *y) in itertools.combinations(rows, 2):
+        if ("Costa" in n) == ("Costa" in m) and not same(e, f):
+            wanted[n == m, *map(same, x, y)] += 1
+    assert agreement_patterns(compared, people, near) == wanted
+
+
 def test_agreement_by_chance_is_no_evidence():
     weights = learn_weights({(True, True, True): 50, (True, False, False): 900, (False, False, True): 40}, [None, 0.001, 0.02])
     assert weights[True, True, True] > 0.99 > 0.05 > weights[True, False, False]
