@@ -21,20 +21,44 @@ SIZE = "decimal(30,6)"
 
 # --------------------------------------------------------------------------- comparable_sales
 
-def comparable_sales(homes: DataFrame, sales: DataFrame, as_of: dt.date = AS_OF, months: int = 12) -> DataFrame:
+GROUP = ["neighborhood_id", "bedrooms"]
+
+
+def comparable_sales(homes: DataFrame, sales: DataFrame, as_of: dt.date = AS_OF, months: int = 12, most: int = 500) -> DataFrame:
     """What similar homes sold for in the last ``months``, beside each home's asking price.
 
     Similar homes have the same neighborhood and bedrooms and an area within a fifth of the home's own.
-    All sales stand in one order by neighborhood, bedrooms and area, in which a home's comparable sales are a range of places,
-    less the home's own sales. Homes that ask for the same range are answered once. Ranges are
-    looked up, never gathered (see ``range_select``), so a crowded neighborhood needs no task of its own.
+    A home meets the sales of its neighborhood and bedrooms as one list. Where they are more than
+    ``most``, its comparable sales are looked up instead (see ``sales_in_crowds``).
     """
-    group = ["neighborhood_id", "bedrooms"]
-    valued = homes.where(F.col("neighborhood_id").isNotNull() & F.col("bedrooms").isNotNull() & (F.col("area_sqft") > 0))
+    valued = homes.where(F.col("neighborhood_id").isNotNull() & F.col("bedrooms").isNotNull() & (F.col("area_sqft") > 0)).select(
+        "property_id", "price", *GROUP, "area_sqft")
     size = F.col("area_sqft").cast(SIZE)
     recent = sales.where((F.col("amount") > 0) & (F.col("date") >= F.add_months(F.lit(as_of), -months)) & (F.col("date") < as_of))
     sold = staged(recent.join(valued, "property_id").select(
-        *group, (5 * size).alias("_size"), "property_id", "transaction_id", "amount"), "recent-sales")
+        *GROUP, (5 * size).alias("_size"), "property_id", "transaction_id", "amount"), "recent-sales")
+    crowds = staged(sold.groupBy(*GROUP).count().where(F.col("count") > most).select(*GROUP), "crowds")
+    lists = sold.join(crowds, GROUP, "left_anti").groupBy(*GROUP).agg(
+        F.sort_array(F.collect_list(F.struct("amount", "_size", F.col("property_id").alias("home")))).alias("_sales"))
+    similar = F.filter("_sales", lambda s: s["_size"].between(4 * size, 6 * size) & ~s["home"].eqNullSafe(F.col("property_id")))
+    found = valued.join(lists, GROUP).select("property_id", "price", F.transform(similar, lambda s: s["amount"]).alias("_amounts")).where(
+        F.size("_amounts") > 0)
+    n = F.size("_amounts")
+    values = found.select("property_id", "price", n.cast("long").alias("comps"), F.get("_amounts", F.lit(0)).alias("low_amount"),
+                          F.get("_amounts", F.ceil(n / 2).cast("int") - 1).alias("median_amount"), F.get("_amounts", n - 1).alias("high_amount"))
+    if not crowds.isEmpty():
+        values = values.unionByName(sales_in_crowds(valued.join(crowds, GROUP, "left_semi"), sold.join(crowds, GROUP, "left_semi")))
+    return values.withColumn("price_ratio", F.col("price") / F.col("median_amount"))
+
+
+def sales_in_crowds(valued: DataFrame, sold: DataFrame) -> DataFrame:
+    """The comparable sales of homes in neighborhoods with very many.
+
+    All sales stand in one order by neighborhood, bedrooms and area, in which a home's comparable sales are a range of places,
+    less the home's own sales. Homes that ask for the same range are answered once. Ranges are
+    looked up, never gathered (see ``range_select``), so a crowded neighborhood needs no task of its own.
+    """
+    group, size = GROUP, F.col("area_sqft").cast(SIZE)
     n_sales = sold.count()
     # Only homes with sales of their own need a range of their own.
     seller = sold.select("property_id").distinct().withColumn("_sold", F.lit(True))
@@ -78,8 +102,7 @@ def comparable_sales(homes: DataFrame, sales: DataFrame, as_of: dt.date = AS_OF,
         *group, "area_sqft", "_own", "comps", "low_amount", median.alias("median_amount"), "high_amount")
     same = [asking[c].eqNullSafe(values[c]) if c == "_own" else asking[c] == values[c] for c in (*group, "area_sqft", "_own")]
     return asking.join(values, same).select(
-        "property_id", "price", "comps", "low_amount", "median_amount", "high_amount",
-        (F.col("price") / F.col("median_amount")).alias("price_ratio"))
+        "property_id", "price", "comps", "low_amount", "median_amount", "high_amount")
 
 
 COMPARABLE_SALES_SQL = """

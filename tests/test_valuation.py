@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from homeledger.operators.range_select import kth_in_ranges
 from homeledger.plans import valuation
+from homeledger.sources.tables import open_tables
 
 from .compare import assert_matches_sql
 
@@ -46,6 +47,15 @@ def test_a_home_is_not_compared_with_itself(spark):
     assert valuation.comparable_sales(homes, sales.limit(0)).count() == 0
 
 
+def test_only_crowded_neighborhoods_need_their_sales_looked_up(spark, duck, sf001, monkeypatch):
+    db = open_tables(spark, sf001)
+    everything = valuation.comparable_sales(db["homes"], db["home_sales"], most=3)
+    assert_matches_sql(everything, duck(sf001), valuation.COMPARABLE_SALES_SQL)
+    seen = []
+    monkeypatch.setattr(valuation, "sales_in_crowds", lambda *rows: seen.append(rows))
+    assert valuation.comparable_sales(db["homes"], db["home_sales"]).count() == everything.count() and not seen
+
+
 def plain_split(levels):
     n = len(levels)
     fee = 3 * (np.mean(np.diff(levels) ** 2) / 2 if n > 1 else 0) * math.log(n)
