@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..schema import (
@@ -39,13 +39,13 @@ def _domain_ok(column: str, kind: str):
 
 def tag_rows(table: str, raw: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     """Distinct rows of ``raw`` with ``rule``: null when clean, else the first rule broken."""
-    rows = raw.distinct()
     key = PRIMARY_KEYS[table]
+    # Dealt out by key once, both equal rows and rows of one key lie together.
+    rows = raw.repartition(*key).distinct()
     null_key = F.lit(False)
     for c in key:
         null_key = null_key | F.col(c).isNull()
-    copies = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_copies"))
-    tagged = rows.join(copies, key, "left")
+    tagged = rows.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(*key)))
     checks = [(null_key, "null_key"), (F.col("_copies") > 1, "duplicate_key")]
     for t, column, kind in DOMAIN_RULES:
         if t == table:

@@ -25,3 +25,14 @@ def test_schema_mismatch_is_refused(spark, scratch_dir):
     bad.write.parquet(scratch_dir + "/agents.parquet")
     with pytest.raises(SchemaMismatch):
         read_table(spark, scratch_dir, "agents", check=True)
+
+
+def test_rows_are_shuffled_once_to_find_copies_and_shared_keys(spark, capsys):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (2, "c"), (None, "d")], "neighborhood_id long, name string").selectExpr(
+        "*", "5 AS school_rating", "1D AS air_quality_index", "1D AS crime_float")
+    tagged = LD.tag_rows("neighborhoods", rows, {})
+    capsys.readouterr()
+    tagged.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert sorted((r["name"], r["rule"]) for r in tagged.collect()) == [
+        ("a", None), ("b", "duplicate_key"), ("c", "duplicate_key"), ("d", "null_key")]
