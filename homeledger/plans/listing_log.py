@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import utc_date
@@ -55,6 +55,21 @@ FROM ends
 """
 
 
+def open_month_ranges(changes: DataFrame, first_month: dt.date = FIRST_MONTH,
+                      last_month: dt.date = LAST_MONTH) -> DataFrame:
+    """(listing_id, list_price, _from, _until): the months at whose ends a listing is available, as ranges.
+
+    A listing stands as in its latest change.  A change holds from its own month until the month before
+    the next change, which is no month at all if both fall in one.  The window runs over one listing's
+    changes, which a listing has few of.
+    """
+    following = F.lead("_from").over(Window.partitionBy("listing_id").orderBy("changed_at", "change_id"))
+    held = changes.withColumn("_from", F.trunc(utc_date("changed_at"), "month")).withColumn("_next", following)
+    return held.where(F.col("status") == AVAILABLE).select(
+        "listing_id", "list_price", F.greatest("_from", F.lit(first_month)).alias("_from"),
+        F.least(F.add_months("_next", -1), F.lit(last_month)).alias("_until")).where("_from <= _until")
+
+
 def open_at_month_ends(changes: DataFrame, first_month: dt.date = FIRST_MONTH,
                        last_month: dt.date = LAST_MONTH) -> DataFrame:
     """(listing_id, month, list_price) of every listing that is available at the end of a month.
@@ -73,19 +88,41 @@ def open_at_month_ends(changes: DataFrame, first_month: dt.date = FIRST_MONTH,
         F.col("_last.list_price").alias("list_price"))
 
 
+def months_between(first: str, last: str) -> Column:
+    """One row per month from ``first`` to ``last``."""
+    return F.explode(F.sequence(first, last, F.expr("interval 1 month")))
+
+
 def months_of_supply(homes: DataFrame, listings: DataFrame, changes: DataFrame, sales: DataFrame,
                      first_month: dt.date = FIRST_MONTH, last_month: dt.date = LAST_MONTH) -> DataFrame:
-    """Per neighborhood and month: homes open at its end, sales in it, and how long the open homes would last."""
+    """Per neighborhood and month: homes open at its end, sales in it, and how long the open homes would last.
+
+    Homes are counted by the months in which they become open or stop being so.  Single months appear only
+    in the counts per neighborhood.
+    """
     placed = homes.where(F.col("neighborhood_id").isNotNull()).select("property_id", "neighborhood_id")
     homes_of = listings.select("listing_id", "property_id").distinct()
-    supply = open_at_month_ends(changes, first_month, last_month).join(homes_of, "listing_id").select(
-        "property_id", "month").distinct().join(placed, "property_id").select(
-        "neighborhood_id", "month", F.lit(1).alias("_open"), F.lit(0).alias("_sold"))
+    # A home with several open listings is open once: each range starts after the ones before it.
+    earlier = Window.partitionBy("property_id").orderBy("_from", "_until").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = open_month_ranges(changes, first_month, last_month).join(homes_of, "listing_id").select(
+        "property_id", "_from", "_until", F.max("_until").over(earlier).alias("_covered")).withColumn(
+        "_from", F.greatest("_from", F.add_months("_covered", 1))).where("_from <= _until")
+    turns = ranges.join(placed, "property_id").select("neighborhood_id", F.inline(F.array(
+        F.struct(F.col("_from").alias("month"), F.lit(1).alias("_change")),
+        F.struct(F.add_months("_until", 1).alias("month"), F.lit(-1).alias("_change"))))).withColumn("_sold", F.lit(0))
     sold = sales.select("property_id", F.trunc("date", "month").alias("month")).where(
-        F.col("month").between(first_month, last_month)).join(placed, "property_id").select(
-        "neighborhood_id", "month", F.lit(0).alias("_open"), F.lit(1).alias("_sold"))
-    counts = supply.unionByName(sold).groupBy("neighborhood_id", "month").agg(
-        F.sum("_open").alias("open_homes"), F.sum("_sold").alias("sales_cnt"))
+        F.col("month") >= first_month).join(placed, "property_id").select(
+        "neighborhood_id", "month", F.lit(0).alias("_change"), F.lit(1).alias("_sold"))
+    months = turns.unionByName(sold).where(F.col("month") <= last_month).groupBy("neighborhood_id", "month").agg(
+        F.sum("_change").alias("_change"), F.sum("_sold").alias("_sold"))
+    in_time = Window.partitionBy("neighborhood_id").orderBy("month")
+    held = months.select(
+        "neighborhood_id", F.col("month").alias("_from"), "_sold", F.sum("_change").over(in_time).alias("open_homes"),
+        F.least(F.add_months(F.lead("month").over(in_time), -1), F.lit(last_month)).alias("_until"))
+    counts = held.select("*", months_between("_from", "_until").alias("month")).select(
+        "neighborhood_id", "month", "open_homes",
+        F.when(F.col("month") == F.col("_from"), F.col("_sold")).otherwise(0).alias("sales_cnt")).where(
+        "open_homes > 0 OR sales_cnt > 0")
     return counts.withColumn("months_of_supply", F.when(
         F.col("sales_cnt") > 0, F.col("open_homes") / F.col("sales_cnt")))
 
