@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..session import job_folder
 from ..sources.store import publish, published, staged
 from ..sources.tables import Tables, open_tables
-from .listing_log import open_at_month_ends
+from .listing_log import months_between, open_month_ranges
 
 # Tables whose rows name a buyer, with the count that reports how many a merge moved.
 BUYER_TABLES = {"home_sales": "sales_moved", "mortgages": "mortgages_moved", "inspections": "inspections_moved",
@@ -67,21 +67,35 @@ FROM m
 """
 
 
+def cheapest_open_homes(db: Tables) -> DataFrame:
+    """(neighborhood_id, month, list_price, property_id): the cheapest home open at each month's end, ties by id.
+
+    The lowest prices come first, as plain minima.  The homes are then looked up by price among the months'
+    ranges, so no month of a listing is ever sorted.  Ranges of one neighborhood are kept together, so a task
+    holds the months of few neighborhoods.
+    """
+    homes = db["homes"].where(F.col("neighborhood_id").isNotNull()).select("property_id", "neighborhood_id")
+    home_of = db["listings"].select("listing_id", "property_id").distinct()
+    ranges = staged(open_month_ranges(db["listing_changes"]).where(F.col("list_price").isNotNull()).join(
+        home_of, "listing_id").join(homes, "property_id").select(
+        "neighborhood_id", "property_id", "list_price", "_from", "_until").hint("rebalance", F.col("neighborhood_id")),
+        "open-homes")
+    lowest = ranges.select("neighborhood_id", "list_price", months_between("_from", "_until").alias("month")).groupBy(
+        "neighborhood_id", "month").agg(F.min("list_price").alias("list_price"))
+    return lowest.join(ranges, ["neighborhood_id", "list_price"]).where("month BETWEEN _from AND _until").groupBy(
+        "neighborhood_id", "month", "list_price").agg(F.min("property_id").alias("property_id"))
+
+
 def buyer_budget_gap(db: Tables) -> DataFrame:
     """Per buyer and month: the cheapest open home in the preferred neighborhood at its end, and budget less price.
 
     Prices are reduced to one home per neighborhood and month before any buyer is joined.
     """
-    homes = db["homes"].where(F.col("neighborhood_id").isNotNull()).select("property_id", "neighborhood_id")
-    home_of = db["listings"].select("listing_id", "property_id").distinct()
-    cheapest = open_at_month_ends(db["listing_changes"]).where(F.col("list_price").isNotNull()).join(
-        home_of, "listing_id").join(homes, "property_id").groupBy("neighborhood_id", "month").agg(
-        F.min(F.struct("list_price", "property_id")).alias("_best"))
     buyers = db["buyers"].where(F.col("budget").isNotNull()).select(
         "buyer_id", "budget", F.col("preferred_neighborhood_id").alias("neighborhood_id"))
-    return buyers.join(cheapest, "neighborhood_id").select(
-        "buyer_id", "month", F.col("_best.property_id").alias("cheapest_property_id"),
-        F.col("_best.list_price").alias("cheapest_price"), (F.col("budget") - F.col("_best.list_price")).alias("gap"))
+    return buyers.join(cheapest_open_homes(db), "neighborhood_id").select(
+        "buyer_id", "month", F.col("property_id").alias("cheapest_property_id"),
+        F.col("list_price").alias("cheapest_price"), (F.col("budget") - F.col("list_price")).alias("gap"))
 
 
 BUYER_BUDGET_GAP_SQL = """

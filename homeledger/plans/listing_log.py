@@ -70,24 +70,6 @@ def open_month_ranges(changes: DataFrame, first_month: dt.date = FIRST_MONTH,
         F.least(F.add_months("_next", -1), F.lit(last_month)).alias("_until")).where("_from <= _until")
 
 
-def open_at_month_ends(changes: DataFrame, first_month: dt.date = FIRST_MONTH,
-                       last_month: dt.date = LAST_MONTH) -> DataFrame:
-    """(listing_id, month, list_price) of every listing that is available at the end of a month.
-
-    A listing stands as in its latest change.  That change is the last of its month, found by a
-    partial aggregate, and holds until the month of the listing's next one.
-    """
-    month = F.trunc(utc_date("changed_at"), "month")
-    last = changes.groupBy("listing_id", month.alias("_from")).agg(
-        F.max(F.struct("changed_at", "change_id", "status", "list_price")).alias("_last"))
-    following = F.lead("_from").over(Window.partitionBy("listing_id").orderBy("_from"))
-    held = last.withColumn("_until", F.least(F.add_months(following, -1), F.lit(last_month))).withColumn(
-        "_from", F.greatest("_from", F.lit(first_month)))
-    return held.where((F.col("_last.status") == AVAILABLE) & (F.col("_from") <= F.col("_until"))).select(
-        "listing_id", F.explode(F.expr("sequence(_from, _until, interval 1 month)")).alias("month"),
-        F.col("_last.list_price").alias("list_price"))
-
-
 def months_between(first: str, last: str) -> Column:
     """One row per month from ``first`` to ``last``."""
     return F.explode(F.sequence(first, last, F.expr("interval 1 month")))
