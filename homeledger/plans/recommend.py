@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,30 +14,44 @@ from .analytics import distinct_favorites, open_unsold_listings
 # Most saves of one buyer that one join key carries; a buyer with more saves is
 # split into blocks of this size, so no task handles one buyer's whole pair set.
 PAIR_BLOCK = 256
+# Pairs of homes that one task makes, give or take a join key.
+PAIRS_PER_TASK = 4_000_000
+
+
+def tasks_for(spark: SparkSession, pairs: float, pairs_per_task: int = PAIRS_PER_TASK) -> int:
+    """Over how many tasks to deal rows that will make ``pairs`` pairs: few rows can make many."""
+    return max(math.ceil(pairs / pairs_per_task), spark.sparkContext.defaultParallelism)
 
 
-def co_saved_counts(favorites: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
+def co_saved_counts(favorites: DataFrame, block: int = PAIR_BLOCK, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """(property_id, similar_property_id, common): buyers who saved both homes, for every pair with one.
 
     Each buyer's saves are cut into ceil(d / block) blocks; every block pair (i, j)
     of a buyer is one join key, so a key yields at most block x block pairs and a
-    buyer who saved a third of all homes is spread over many tasks.  Pair counts
-    are then combined per (home, home) with map-side aggregation.
+    buyer who saved a third of all homes is spread over many tasks.  The keys are dealt
+    over as many tasks as there are pairs to count, since few saves can make many pairs.
+    Pair counts are then combined per two homes, smaller id first, with map-side
+    aggregation, and given both ways round at the end.
     """
     pairs = distinct_favorites(favorites)
     deg = pairs.groupBy("buyer_id").agg(F.count(F.lit(1)).alias("_d"))
+    made = deg.agg(F.sum(F.col("_d").cast("double") * F.col("_d"))).first()[0] or 0
+    tasks = tasks_for(favorites.sparkSession, made, pairs_per_task)
     nb = F.greatest(F.ceil(F.col("_d") / block), F.lit(1)).cast("int")
     blocked = pairs.join(deg, "buyer_id").withColumn("_nb", nb).withColumn(
         "_blk", F.pmod(F.xxhash64("property_id"), F.col("_nb")).cast("int"))
+    key = ["buyer_id", "_i", "_j"]
     left = blocked.select("buyer_id", F.col("_blk").alias("_i"),
                           F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_j"),
-                          F.col("property_id").alias("a"))
+                          F.col("property_id").alias("a")).repartition(tasks, *key)
     right = blocked.select("buyer_id", F.col("_blk").alias("_j"),
                            F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_i"),
-                           F.col("property_id").alias("b"))
-    joined = left.join(right, ["buyer_id", "_i", "_j"]).where(F.col("a") != F.col("b"))
-    return joined.groupBy(F.col("a").alias("property_id"), F.col("b").alias("similar_property_id")).agg(
+                           F.col("property_id").alias("b")).repartition(tasks, *key)
+    counts = left.join(right, key).where(F.col("a") < F.col("b")).groupBy("a", "b").agg(
         F.count(F.lit(1)).alias("common"))
+    return counts.select(F.inline(F.array(
+        F.struct(F.col("a").alias("property_id"), F.col("b").alias("similar_property_id"), "common"),
+        F.struct(F.col("b").alias("property_id"), F.col("a").alias("similar_property_id"), "common"))))
 
 
 def similar_homes_by_favorites(db: Tables, k: int = 5, min_common: int = 2) -> DataFrame:

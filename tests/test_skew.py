@@ -43,3 +43,11 @@ def test_hot_home_and_hot_buyer(spark):
                     want[(a, c)] += 1
     got_pairs = {(r[0], r[1]): r[2] for r in RE.co_saved_counts(fav, block=64).collect()}
     assert got_pairs == dict(want)
+
+
+def test_pairs_of_saves_are_dealt_by_their_number(spark):
+    fav = spark.createDataFrame(_saves(), "buyer_id bigint, property_id bigint")
+    few, many = RE.co_saved_counts(fav), RE.co_saved_counts(fav, pairs_per_task=5_000)
+    # 600 buyers with 3 homes and one with 400 make 165,400 pairs.
+    assert "_j#" in (plan := many._jdf.queryExecution().toString()) and ", 34), REPARTITION_BY_NUM" in plan
+    assert sorted(few.collect()) == sorted(many.collect())
