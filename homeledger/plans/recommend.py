@@ -94,22 +94,28 @@ def buyer_home_recommendations(db: Tables, k: int = 5, min_common: int = 2) -> D
     common(a, home). Homes the buyer touched themself are skipped. In the list of a home's most
     co-saved open homes, everything ahead of an entry scores at least as high for the same buyer.
     So a buyer's k best lie within the first k + (homes they touched) entries of each list, and
-    reading only those loses nothing. ``within_budget`` tells whether the price fits; it is null
-    where the budget or the price is unknown.
+    reading only those loses nothing. The lists stay whole until the buyers' homes are dealt over
+    as many tasks as they have entries to score. ``within_budget`` tells whether the price fits; it
+    is null where the budget or the price is unknown.
     """
     inter = buyer_interactions(db)
     touched = inter.groupBy("buyer_id").agg(F.count(F.lit(1)).alias("_touched"))
-    longest = touched.agg(F.max("_touched")).first()[0] or 0
+    longest, entries = touched.agg(
+        F.max("_touched"), F.sum(F.col("_touched").cast("double") * (F.col("_touched") + k))).first()
+    longest, tasks = longest or 0, tasks_for(inter.sparkSession, entries or 0)
     homes = open_unsold_listings(db).select("property_id", "price").distinct()
     counts = co_saved_counts(db["favorites"]).where(F.col("common") >= min_common).join(
         homes.select(F.col("property_id").alias("similar_property_id")), "similar_property_id", "left_semi")
     lists = top_k_per_group(counts, ["property_id"], [F.desc("common"), F.asc("similar_property_id")],
-                            k + longest, "_place").select(
-        F.col("property_id").alias("_a"), F.col("similar_property_id").alias("property_id"), "common", "_place")
-    near = inter.join(touched, "buyer_id").withColumnRenamed("property_id", "_a").join(lists, "_a").where(
-        F.col("_place") <= F.col("_touched") + k)
-    scored = near.groupBy("buyer_id", "property_id").agg(F.max(F.col("weight") * F.col("common")).alias("score"))
-    scored = scored.join(inter.select("buyer_id", "property_id"), ["buyer_id", "property_id"], "left_anti")
+                            k + longest, "_place").groupBy(F.col("property_id").alias("_a")).agg(
+        F.collect_list(F.struct("_place", F.col("similar_property_id").alias("property_id"), "common")).alias("_list"))
+    near = inter.join(touched, "buyer_id").withColumnRenamed("property_id", "_a").join(lists, "_a").select(
+        "buyer_id", "_a", "weight", F.filter("_list", lambda x: x["_place"] <= F.col("_touched") + k).alias("_list")).repartition(
+        tasks, "buyer_id", "_a").select("buyer_id", "weight", F.inline("_list")).select(
+        "buyer_id", "property_id", (F.col("weight") * F.col("common")).alias("score"), F.lit(False).alias("_own"))
+    own = inter.select("buyer_id", "property_id", F.lit(None).cast("double").alias("score"), F.lit(True).alias("_own"))
+    scored = near.unionByName(own).groupBy("buyer_id", "property_id").agg(
+        F.max("score").alias("score"), F.max("_own").alias("_own")).where(~F.col("_own")).drop("_own")
     best = top_k_per_group(scored, ["buyer_id"], [F.desc("score"), F.asc("property_id")], k, "rank")
     return best.join(homes, "property_id").join(db["buyers"].select("buyer_id", "budget"), "buyer_id").select(
         "buyer_id", "property_id", F.col("score").cast("double"), "price", F.col("rank").cast("int"),
