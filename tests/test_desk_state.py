@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from homeledger.plans import desk_state
 from homeledger.plans import workflows as W
 from homeledger.plans.desk_state import CHANGING_TABLES, apply_desk_requests, state_after
 from homeledger.plans.integrity import check_primary_keys
@@ -57,3 +58,10 @@ def test_a_day_of_handovers_as_one_batch(spark, scratch_dir):
     row = W.apply_request_batch(db, day["day"], "reject", scratch_dir + "/batch", "handover").first()
     assert (row["n_requests"], row["committed"]) == (day["count"], True)
     assert {"homes", "agents", "verdicts"} <= set(published(spark, scratch_dir + "/batch"))
+
+
+def test_handovers_leave_homes_where_they_are_read(spark, sf0001):
+    db = open_tables(spark, sf0001)
+    _, tables, _ = desk_state._apply("handover", db, db)
+    plan = tables["homes"]._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
